@@ -223,3 +223,25 @@ def packs_without_draft(pack_versions: DataFrame, affected: DataFrame) -> DataFr
     return (add.join(headers, "pack_id", "left")
             .filter(F.col("_has").isNull() | F.col("effective_at").isNull())
             .select("file_id", "pack_id"))
+
+
+def reached_published_cells(cat, files: DataFrame) -> DataFrame:
+    """Published price cells each line of the files reaches, whether or not it would change.
+
+    Lines meet distinct mapping rows with their source key, codes resolve to
+    ids (several ids match each), current plan links give the pack, and the
+    pack's current published entries on current map versions give the cells.
+    Columns: file_id, service, destination, tariff, pack_id, zone_id,
+    time_band_id, rate_type_id, tier, value.
+    """
+    lines = (resolve.file_lines(cat.tariff_lines, files)
+             .select("file_id", "service", "destination", "tariff").distinct())
+    reach = lines.join(resolved_packs(cat), list(schemas.SOURCE_KEY))
+    entries = versions.on_current_maps(
+        versions.published_entries(cat.rate_entries, cat.pack_versions)
+        .join(reach.select("pack_id").distinct(), "pack_id", "left_semi"),
+        cat.map_versions)
+    cells = (versions.element_cells(entries, cat.rate_elements, cat.rate_params)
+             .select(*ENTRY_KEY, "tier", "value"))
+    return (reach.join(cells, ENTRY_KEY).filter(C.tier_matches(F.col("map_tier"), F.col("tier")))
+            .select("file_id", "service", "destination", "tariff", *ENTRY_KEY, "tier", "value"))

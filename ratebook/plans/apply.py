@@ -46,6 +46,7 @@ class ApplyResult:
     published: dict[str, DataFrame]
     patched_cells: DataFrame   # element_id, slot, tier, value of draft cells after the batch
     statuses: dict[int, int]
+    flags: DataFrame           # file_id, service, destination, code set on lines (20 and 30)
 
 
 def files_frame(cat: Catalogue, file_ids: list[int]) -> DataFrame:
@@ -182,4 +183,4 @@ def apply_files(cat: Catalogue, files: DataFrame, user: str = DEFAULT_USER,
         mismatches=mismatches, published=plan,
         patched_cells=draft.patch_cells(draft.draft_cells(cat).select(*schemas.CELL_KEY, "value"),
                                         pub_winners),
-        statuses=statuses)
+        statuses=statuses, flags=flags)
