@@ -146,7 +146,8 @@ def unmapped_lines(lines: DataFrame, mapping: DataFrame) -> DataFrame:
     """Lines with a file id whose source key has no mapping row; repeats kept."""
     keys = mapping.select(*schemas.SOURCE_KEY).distinct()
     return (lines.filter(F.col("file_id").isNotNull())
-            .join(keys, list(schemas.SOURCE_KEY), "left_anti"))
+            .join(keys, list(schemas.SOURCE_KEY), "left_anti")
+            .select(*lines.columns))
 
 
 def staged_services(lines: DataFrame) -> DataFrame:
