@@ -417,3 +417,80 @@ def apply_file(spark, root):
     validate.validated_file(cat.tariff_files, -1 if f is None else f)
     r = apply_plan.apply_files(cat, apply_plan.files_frame(cat, [f]), user=RUN_USER, now=RUN_TIME)
     return r.outcomes.select("file_id", "status", "packs", "new_versions")
+
+
+# Uploads, staging upkeep and table transfer -------------------------------------
+
+def conform_upload_records(spark, root):
+    from ratebook.sources import ingest
+    return ingest.conform_upload_records(tables.scan_table(spark, root, "tariff_uploads"))
+
+
+def ingest_tariff_uploads(spark, root):
+    """Type the uploads, register their files and stage the good lines in a fresh store."""
+    from ratebook.sources import ingest
+    uploads = tables.scan_table(spark, root, "tariff_uploads")
+    files = tables.scan_table(spark, root, "tariff_files")
+    accepted, quarantine = ingest.ingest_tariff_uploads(uploads)
+    registered = ingest.register_upload_files(uploads, files, publish.max_id(files, "file_id"))
+    store = store_mod.Store(spark, store_mod.new_work_folder(spark, "store"), base=root)
+    store.commit({
+        "upload_quarantine": (store_mod.APPEND, quarantine),
+        "tariff_lines": (store_mod.APPEND, ingest.staged_lines(accepted, registered)),
+        "tariff_files": (store_mod.APPEND, registered.withColumn("error_text", F.lit(None).cast("string"))),
+    })
+    return accepted
+
+
+def register_upload_files(spark, root):
+    from ratebook.sources import ingest
+    files = tables.scan_table(spark, root, "tariff_files")
+    return ingest.register_upload_files(tables.scan_table(spark, root, "tariff_uploads"), files,
+                                        publish.max_id(files, "file_id"))
+
+
+def archive_finished_lines(spark, root):
+    """Move lines of finished files to the history table of a fresh store; returns them."""
+    from ratebook.sources import ingest
+    history, remaining = ingest.archive_finished_lines(tables.scan_table(spark, root, "tariff_lines"),
+                                                       tables.scan_table(spark, root, "tariff_files"))
+    store = store_mod.Store(spark, store_mod.new_work_folder(spark, "store"), base=root)
+    store.commit({"tariff_lines_history": (store_mod.APPEND, history),
+                  "tariff_lines": (store_mod.REPLACE, remaining)})
+    return store.read("tariff_lines_history")
+
+
+def build_mapping(spark, root):
+    """Rebuild the mapping from the templates the stored mapping follows and store it."""
+    from ratebook.sources import mapping
+    codes = tables.scan_table(spark, root, "catalogue_codes")
+    templates = mapping.templates_from_mapping(tables.scan_table(spark, root, "tariff_mapping"))
+    built = mapping.build_mapping(templates, codes)
+    store = store_mod.Store(spark, store_mod.new_work_folder(spark, "store"), base=root)
+    store.commit({"tariff_mapping": (store_mod.REPLACE, built)})
+    return store.read("tariff_mapping")
+
+
+def reload_table(spark, root):
+    """Empty and reload the mapping in a fresh store with the given rows; returns what is stored."""
+    rows = tables.scan_table(spark, root, "tariff_mapping")
+    store = store_mod.Store(spark, store_mod.new_work_folder(spark, "store"), base=root)
+    store.commit({"tariff_mapping": (store_mod.REPLACE, rows)})
+    return store.read("tariff_mapping")
+
+
+def export_xml_tables(spark, root):
+    from ratebook.sources import xml
+    cat = catalogue(spark, root)
+    return xml.export_xml_tables(cat.frames(), store_mod.new_work_folder(spark, "xml"))
+
+
+def import_xml_tables(spark, root):
+    """Export the mapping as XML, read it back and store it; returns the rows read."""
+    from ratebook.sources import xml
+    folder = store_mod.new_work_folder(spark, "xml")
+    xml.export_xml_tables({"tariff_mapping": tables.scan_table(spark, root, "tariff_mapping")}, folder)
+    back = xml.import_xml_tables(spark, folder, ["tariff_mapping"])["tariff_mapping"]
+    store = store_mod.Store(spark, store_mod.new_work_folder(spark, "store"), base=root)
+    store.commit({"tariff_mapping": (store_mod.REPLACE, back)})
+    return store.read("tariff_mapping")
