@@ -25,10 +25,12 @@ def resolved_packs(cat) -> DataFrame:
     Columns: service, destination, pack_id, zone_id, time_band_id, rate_type_id, tier.
     A code with several ids matches each.
     """
-    resolved = resolve.resolve_codes(cat.tariff_mapping, cat.catalogue_codes)
-    return (resolve.link_packs(resolved, cat.plan_links, cat.map_versions)
-            .select("service", "destination", *ENTRY_KEY, F.col("tier").alias("map_tier"))
-            .distinct())
+    def build():
+        resolved = resolve.resolve_codes(cat.tariff_mapping, cat.catalogue_codes)
+        return (resolve.link_packs(resolved, cat.plan_links, cat.map_versions)
+                .select("service", "destination", *ENTRY_KEY, F.col("tier").alias("map_tier"))
+                .distinct())
+    return cat.derived("resolved_packs", build)
 
 
 def proposed_candidates(cat, files: DataFrame, add_packs: DataFrame) -> DataFrame:
@@ -45,7 +47,8 @@ def proposed_candidates(cat, files: DataFrame, add_packs: DataFrame) -> DataFram
              .select("file_id", "service", "destination", "tariff"))
     staged = (lines.join(targets, list(schemas.SOURCE_KEY))
               .join(add_packs, ["file_id", "pack_id"], "left_semi"))
-    unstaged = (targets.join(resolve.staged_services(cat.tariff_lines), "service", "left_anti")
+    staged_services = cat.derived("staged_services", lambda: resolve.staged_services(cat.tariff_lines))
+    unstaged = (targets.join(staged_services, "service", "left_anti")
                 .join(add_packs, "pack_id")
                 .withColumn("tariff", F.lit(None).cast(schemas.TARIFF)))
     rows = staged.unionByName(unstaged)

@@ -133,7 +133,7 @@ def affected_packs(cat, files: DataFrame) -> DataFrame:
     version drop out. action is 'ERR' when that version starts after the
     file's date, else 'ADD'.
     """
-    latest = versions.latest_version(cat.pack_versions).select(
+    latest = cat.derived("latest_version", lambda: versions.latest_version(cat.pack_versions)).select(
         "pack_id", F.col("latest_version").alias("version"), "valid_from")
     return (reached_packs(cat, files)
             .join(latest, "pack_id")

@@ -40,13 +40,14 @@ def next_file(cat: Catalogue, status: int = C.PENDING) -> int | None:
 
 
 def _one_file(cat: Catalogue, status: int = C.PENDING) -> DataFrame:
-    f = next_file(cat, status)
-    ids = [] if f is None else [f]
-    return apply_plan.files_frame(cat, ids)
+    def build():
+        f = next_file(cat, status)
+        return apply_plan.files_frame(cat, [] if f is None else [f])
+    return cat.derived(f"file_{status}", build)
 
 
 def _add_packs(cat, files):
-    affected = resolve.affected_packs(cat, files)
+    affected = cat.derived("affected", lambda: resolve.affected_packs(cat, files))
     return affected, affected.filter(F.col("action") == "ADD").select("file_id", "pack_id")
 
 
@@ -494,3 +495,12 @@ def import_xml_tables(spark, root):
     store = store_mod.Store(spark, store_mod.new_work_folder(spark, "store"), base=root)
     store.commit({"tariff_mapping": (store_mod.REPLACE, back)})
     return store.read("tariff_mapping")
+
+
+def poll_file_queue(spark, root):
+    """Judge every pending file of the registered-file stream once; returns file_id, status."""
+    from ratebook.streaming import file_queue
+    work = store_mod.new_work_folder(spark, "queue-stream")
+    return file_queue.poll_file_queue(spark, root, "tariff_files.parquet",
+                                      tables.scan_table(spark, root, "tariff_lines"),
+                                      tables.scan_table(spark, root, "tariff_mapping"), work)

@@ -83,6 +83,18 @@ class Catalogue:
     rate_entries: DataFrame
     rate_elements: DataFrame
     rate_params: DataFrame
+    _derived: dict = dataclasses.field(default_factory=dict, init=False, repr=False, compare=False)
+
+    def derived(self, key: str, build) -> DataFrame:
+        """A frame derived from this state, built once and cached.
+
+        Small shared pieces (the resolved mapping, current links and versions)
+        are used by several steps of one plan; caching them keeps the plan
+        from re-reading and re-joining their inputs at every use.
+        """
+        if key not in self._derived:
+            self._derived[key] = build().cache()
+        return self._derived[key]
 
     @property
     def spark(self) -> SparkSession:
@@ -92,7 +104,7 @@ class Catalogue:
         return dataclasses.replace(self, **frames)
 
     def frames(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in dataclasses.fields(self)}
+        return {f.name: getattr(self, f.name) for f in dataclasses.fields(self) if f.init}
 
 
 def load_catalogue(spark: SparkSession, root: str) -> Catalogue:
