@@ -47,6 +47,12 @@ class ApplyResult:
     patched_cells: DataFrame   # element_id, slot, tier, value of draft cells after the batch
     statuses: dict[int, int]
     flags: DataFrame           # file_id, service, destination, code set on lines (20 and 30)
+    cached: list = dataclasses.field(default_factory=list)
+
+    def release(self) -> None:
+        """Drop the frames this batch cached, once its results are saved or checkpointed."""
+        for df in self.cached:
+            df.unpersist()
 
 
 def files_frame(cat: Catalogue, file_ids: list[int]) -> DataFrame:
@@ -81,13 +87,14 @@ def trace_text(affected: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def apply_files(cat: Catalogue, files: DataFrame, user: str = DEFAULT_USER,
                 now: dt.datetime | None = None, entry_base: int | None = None,
-                element_base: int | None = None) -> ApplyResult:
+                element_base: int | None = None, statuses_only: bool = False):
     """Patch, verify and publish a batch of validated files against ``cat``.
 
     ``files`` holds (file_id, effective_at). Status per file: 30 when the
     patched draft disagrees with an open line, else 60 without affected packs,
     else 20 with an ERR pack, else 50 with an ADD pack lacking a draft header
-    on the file's date, else 100 (published).
+    on the file's date, else 100 (published). With ``statuses_only`` only the
+    per-file statuses are returned, as a dict.
     """
     now = now or dt.datetime.now().replace(microsecond=0)
     spark = cat.spark
@@ -117,6 +124,10 @@ def apply_files(cat: Catalogue, files: DataFrame, user: str = DEFAULT_USER,
               .otherwise(F.lit(C.PUBLISHED)).cast("int"))
     verdict_rows = per_file.select("file_id", status.alias("status"), "packs").collect()
     statuses = {int(r.file_id): int(r.status) for r in verdict_rows}
+    if statuses_only:
+        for df in (files, affected, stale, winners, flagged):
+            df.unpersist()
+        return statuses
     publishing = [f for f, s in statuses.items() if s == C.PUBLISHED]
 
     pub_files = spark.createDataFrame([(f,) for f in publishing], "file_id bigint")
@@ -183,4 +194,5 @@ def apply_files(cat: Catalogue, files: DataFrame, user: str = DEFAULT_USER,
         mismatches=mismatches, published=plan,
         patched_cells=draft.patch_cells(draft.draft_cells(cat).select(*schemas.CELL_KEY, "value"),
                                         pub_winners),
-        statuses=statuses, flags=flags)
+        statuses=statuses, flags=flags,
+        cached=[files, affected, stale, winners, flagged, publish_packs])

@@ -96,6 +96,12 @@ class Catalogue:
             self._derived[key] = build().cache()
         return self._derived[key]
 
+    def release_derived(self) -> None:
+        """Drop the cached derived frames of this state."""
+        for df in self._derived.values():
+            df.unpersist()
+        self._derived.clear()
+
     @property
     def spark(self) -> SparkSession:
         return self.tariff_files.sparkSession
