@@ -504,3 +504,40 @@ def poll_file_queue(spark, root):
     return file_queue.poll_file_queue(spark, root, "tariff_files.parquet",
                                       tables.scan_table(spark, root, "tariff_lines"),
                                       tables.scan_table(spark, root, "tariff_mapping"), work)
+
+
+def _appended_counts(spark, published: dict) -> DataFrame:
+    """Rows a publish appends per table."""
+    names = {"headers": "pack_versions", "zones": "pack_zones", "entries": "rate_entries",
+             "elements": "rate_elements", "params": "rate_params"}
+    out = None
+    for step, table in names.items():
+        one = published[step].agg(F.count("*").alias("row_count")).select(
+            F.lit(table).alias("table_name"), "row_count")
+        out = one if out is None else out.unionByName(one)
+    return out
+
+
+def publish_file_versions(spark, root):
+    """Copy the drafts of the packs the next file reaches into new versions; rows per table."""
+    return _appended_counts(spark, _apply_next(catalogue(spark, root)).published)
+
+
+def write_result(spark, root):
+    """Apply the first validated file and save its result in a fresh store.
+
+    Published rows are appended, the patched drafts and statuses stored, the
+    file queue last. Returns the stored row count of every table written.
+    """
+    cat = catalogue(spark, root)
+    f = next_file(cat, C.OPEN)
+    validate.validated_file(cat.tariff_files, -1 if f is None else f)
+    result = apply_plan.apply_files(cat, apply_plan.files_frame(cat, [f]), user=RUN_USER, now=RUN_TIME)
+    store = store_mod.Store(spark, store_mod.new_work_folder(spark, "store"), base=root)
+    changes = {name: (store_mod.REPLACE, getattr(result.catalogue, name))
+               for name in ("tariff_lines", *queue.PACK_TABLES, "tariff_files")
+               if getattr(result.catalogue, name) is not getattr(cat, name)}
+    store.commit(changes)
+    rows = [(name, store.read(name).count()) for name in changes]
+    result.release()
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
