@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.llm import (decontamination, language_id, packing, pii, sharding, simhash, token_counts, url_filter)
+from ratebook.llm import (decontamination, language_id, lm_scoring, packing, pii, sharding, simhash, token_counts, url_filter)
 from ratebook.llm.common import saved, text_key
 from ratebook.sources.store import new_work_folder
 from ratebook.sources.tables import table_path
@@ -42,6 +42,12 @@ def filtered_urls(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.judge_urls(read(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
 
 
+def document_fluency(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document's tokens are, given their neighbours, by a model of all documents."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    return lm_scoring.with_pseudo_likelihood(documents, lm_scoring.train(documents)).select("doc_id", "fluency.*")
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
     documents = read(spark, folder, "documents")
