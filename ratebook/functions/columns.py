@@ -23,8 +23,6 @@ NO_DRAFT = 50
 NOTHING_TO_APPLY = 60
 PUBLISHED = 100
 PENDING = 0
-FINAL_STATUSES = (UNMAPPED, LATER_VERSION, DRAFT_MISMATCH, SEVERAL_TARIFFS, NO_DRAFT,
-                  NOTHING_TO_APPLY, PUBLISHED)
 
 
 def price_slot(module_id: Column | str = "module_id") -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratebook import schemas
 from ratebook.functions import columns as C
+from ratebook.functions.columns import null_safe_join
 from ratebook.operators import draft, resolve, versions
 
 
@@ -116,12 +117,13 @@ def draft_drift(cat) -> DataFrame:
                 .select(*key, F.col("value").alias(value_name)))
     published = cells(versions.published_entries(cat.rate_entries, cat.pack_versions), "published_value")
     drafts = cells(versions.draft_entries(cat.rate_entries), "draft_value")
-    both_sides = (published.select("pack_id").distinct()
-                  .join(drafts.select("pack_id").distinct(), "pack_id"))
-    joined = (published.join(both_sides, "pack_id", "left_semi")
-              .join(drafts.join(both_sides, "pack_id", "left_semi"), key, "full_outer"))
-    return (joined.filter(~F.col("published_value").eqNullSafe(F.col("draft_value")))
-            .select(*key, "published_value", "draft_value").distinct())
+    released = cat.pack_versions.filter("version > 0").select("pack_id").distinct()
+    a = published.join(drafts.select("pack_id").distinct(), "pack_id", "left_semi").alias("a")
+    b = drafts.join(released, "pack_id", "left_semi").alias("b")
+    same = null_safe_join([F.col(f"a.{k}") for k in key], [F.col(f"b.{k}") for k in key])
+    return (a.join(b, same, "full_outer")
+            .filter(~F.col("published_value").eqNullSafe(F.col("draft_value")))
+            .select(*[F.coalesce(f"a.{k}", f"b.{k}").alias(k) for k in key], "published_value", "draft_value").distinct())
 
 
 def catalogue_orphans(cat) -> DataFrame:

@@ -15,8 +15,8 @@ from ratebook.functions import columns as C
 from ratebook.operators import resolve
 
 TEXT_LIMIT = 256
-UNMAPPED_TEXT = "one or more lines have no mapping"
-SEVERAL_TARIFFS_TEXT = "a destination has more than one tariff"
+UNMAPPED_TEXT = "the catalogue has no place for some of the prices"
+SEVERAL_TARIFFS_TEXT = "the file gives one catalogue price different values"
 
 
 def open_lines(lines: DataFrame, file_id: int) -> DataFrame:
@@ -105,8 +105,7 @@ def validated_file(files: DataFrame, file_id: int) -> DataFrame:
             .select("file_id", "file_name", "effective_at").limit(2).collect())
     if len(rows) != 1:
         raise FileNotValidated(
-            f"file id {file_id} does not exist or does not have status 2 (validated); "
-            f"its tariffs cannot be applied")
+            f"expected one validated file with id {file_id}, found {'several' if rows else 'none'}")
     return files.sparkSession.createDataFrame(
         rows, "file_id bigint, file_name string, effective_at timestamp_ntz")
 

@@ -18,19 +18,18 @@ from pyspark.sql import functions as F
 from ratebook import schemas
 from ratebook.functions import columns as C
 from ratebook.operators import draft, publish, resolve, validate, versions
+from ratebook.sources.scratch import saved
 from ratebook.sources.tables import Catalogue
 
 DEFAULT_USER = "ratebook"
-# Leading text of a file's error_text per outcome; pack traces follow.
+# What a file's error_text says of each outcome, before the packs it reaches.
 OUTCOME_TEXT = {
-    C.DRAFT_MISMATCH: "Invalid entries in work versions ::",
-    C.LATER_VERSION: "There are later versions of rates ::",
-    C.NO_DRAFT: "No valid version to be copied ::",
-    C.NOTHING_TO_APPLY: "nothing to apply",
-    C.PUBLISHED: "published ::",
+    C.DRAFT_MISMATCH: "draft prices differ from the file",
+    C.LATER_VERSION: "a newer price version is in force",
+    C.NO_DRAFT: "a pack lacks a draft for the file's date",
+    C.NOTHING_TO_APPLY: "the file reaches no pack",
+    C.PUBLISHED: "new price versions created",
 }
-# Pack traces kept in the 256-character summary; the full list is the run report.
-TRACE_PACKS = 12
 PUBLISH_STEPS = ("headers", "zones", "entries", "elements", "params")
 
 
@@ -47,12 +46,6 @@ class ApplyResult:
     patched_cells: DataFrame   # element_id, slot, tier, value of draft cells after the batch
     statuses: dict[int, int]
     flags: DataFrame           # file_id, service, destination, code set on lines (20 and 30)
-    cached: list = dataclasses.field(default_factory=list)
-
-    def release(self) -> None:
-        """Drop the frames this batch cached, once its results are saved or checkpointed."""
-        for df in self.cached:
-            df.unpersist()
 
 
 def files_frame(cat: Catalogue, file_ids: list[int]) -> DataFrame:
@@ -66,48 +59,50 @@ def _count_by_file(df: DataFrame, name: str) -> DataFrame:
 
 
 def trace_text(affected: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Summary text per file: the outcome, then 'RI: pack|action|date' for its first packs."""
+    """Summary text per file: the outcome, then each pack with its action and present date.
+
+    Only the length of the text limits the packs it names.
+    """
     w = Window.partitionBy("file_id").orderBy("pack_id")
-    item = F.concat(F.lit("RI: "), F.col("pack_id").cast("string"), F.lit("|"), F.col("action"),
-                    F.lit("|"), F.coalesce(F.date_format("valid_from", "dd/MM/yy"), F.lit("")))
+    item = F.concat_ws(" ", F.col("pack_id").cast("string"), F.lower("action"), F.date_format("valid_from", "yyyy-MM-dd"))
+    # A text of n characters has no room for more than n packs.
     traces = (affected.withColumn("_n", F.row_number().over(w))
-              .filter(F.col("_n") <= TRACE_PACKS)
+              .filter(F.col("_n") <= validate.TEXT_LIMIT)
               .groupBy("file_id")
               .agg(F.array_join(F.array_sort(F.collect_list(F.struct("pack_id", item.alias("t"))))
-                                .getField("t"), " ").alias("_trace")))
+                                .getField("t"), ", ").alias("_trace")))
     prefix = F.lit(None).cast("string")
     for code, text in OUTCOME_TEXT.items():
         prefix = F.when(F.col("status") == code, F.lit(text)).otherwise(prefix)
     return (outcomes.join(traces, "file_id", "left")
             .withColumn("error_text", F.substring(
-                F.concat_ws("", prefix, F.coalesce(F.col("_trace"), F.lit(""))), 1,
+                F.concat_ws(": ", prefix, F.col("_trace")), 1,
                 validate.TEXT_LIMIT))
             .drop("_trace"))
 
 
 def apply_files(cat: Catalogue, files: DataFrame, user: str = DEFAULT_USER,
                 now: dt.datetime | None = None, entry_base: int | None = None,
-                element_base: int | None = None, statuses_only: bool = False):
+                element_base: int | None = None):
     """Patch, verify and publish a batch of validated files against ``cat``.
 
     ``files`` holds (file_id, effective_at). Status per file: 30 when the
     patched draft disagrees with an open line, else 60 without affected packs,
     else 20 with an ERR pack, else 50 with an ADD pack lacking a draft header
-    on the file's date, else 100 (published). With ``statuses_only`` only the
-    per-file statuses are returned, as a dict.
+    on the file's date, else 100 (published).
     """
     now = now or dt.datetime.now().replace(microsecond=0)
     spark = cat.spark
-    files = files.select("file_id", "effective_at").cache()
+    files = saved(files.select("file_id", "effective_at"), "files")
 
-    affected = resolve.affected_packs(cat, files).cache()
-    stale = draft.stale_lines(cat, files, affected).cache()
+    affected = saved(resolve.affected_packs(cat, files), "affected")
+    stale = saved(draft.stale_lines(cat, files, affected), "stale")
     add = affected.filter(F.col("action") == "ADD").select("file_id", "pack_id")
     candidates = draft.proposed_candidates(cat, files, add)
     targets = draft.target_candidates(cat, candidates)
-    winners = draft.winning_rates(targets).cache()
+    winners = saved(draft.winning_rates(targets), "winners")
     flagged, mismatches = draft.verify_draft(cat, files, stale, winners)
-    flagged = flagged.cache()
+    flagged = saved(flagged, "flagged")
     no_draft = draft.packs_without_draft(cat.pack_versions, affected)
 
     per_file = (files.select("file_id")
@@ -124,15 +119,11 @@ def apply_files(cat: Catalogue, files: DataFrame, user: str = DEFAULT_USER,
               .otherwise(F.lit(C.PUBLISHED)).cast("int"))
     verdict_rows = per_file.select("file_id", status.alias("status"), "packs").collect()
     statuses = {int(r.file_id): int(r.status) for r in verdict_rows}
-    if statuses_only:
-        for df in (files, affected, stale, winners, flagged):
-            df.unpersist()
-        return statuses
     publishing = [f for f, s in statuses.items() if s == C.PUBLISHED]
 
     pub_files = spark.createDataFrame([(f,) for f in publishing], "file_id bigint")
-    publish_packs = (affected.join(pub_files, "file_id", "left_semi")
-                     .select("file_id", "pack_id", "effective_at").cache())
+    publish_packs = saved(affected.join(pub_files, "file_id", "left_semi")
+                          .select("file_id", "pack_id", "effective_at"), "publishing")
     pub_winners = winners.join(pub_files, "file_id", "left_semi").drop("file_id")
 
     drafts_of_packs = draft.draft_cells(cat).join(publish_packs.select("pack_id"), "pack_id", "left_semi")
@@ -194,5 +185,4 @@ def apply_files(cat: Catalogue, files: DataFrame, user: str = DEFAULT_USER,
         mismatches=mismatches, published=plan,
         patched_cells=draft.patch_cells(draft.draft_cells(cat).select(*schemas.CELL_KEY, "value"),
                                         pub_winners),
-        statuses=statuses, flags=flags,
-        cached=[files, affected, stale, winners, flagged, publish_packs])
+        statuses=statuses, flags=flags)

@@ -501,7 +501,7 @@ def poll_file_queue(spark, root):
     """Judge every pending file of the registered-file stream once; returns file_id, status."""
     from ratebook.streaming import file_queue
     work = store_mod.new_work_folder(spark, "queue-stream")
-    return file_queue.poll_file_queue(spark, root, "tariff_files.parquet",
+    return file_queue.poll_file_queue(spark, tables.table_path(root, "tariff_files"),
                                       tables.scan_table(spark, root, "tariff_lines"),
                                       tables.scan_table(spark, root, "tariff_mapping"), work)
 
@@ -539,5 +539,4 @@ def write_result(spark, root):
                if getattr(result.catalogue, name) is not getattr(cat, name)}
     store.commit(changes)
     rows = [(name, store.read(name).count()) for name in changes]
-    result.release()
     return spark.createDataFrame(rows, "table_name string, row_count bigint")

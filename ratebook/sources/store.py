@@ -14,39 +14,19 @@ as it was and a retry redoes it. One writer at a time is assumed.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook import schemas
 from ratebook.sources import tables
+from ratebook.sources.scratch import ensure_checkpoint_dir, new_work_folder, scratch_root
 from ratebook.sources.tables import Catalogue
 
 APPEND = "append"
 REPLACE = "replace"
 
 
-def scratch_root(spark: SparkSession) -> str:
-    """The shared folder the session names for checkpoints; work folders go below it."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return root.rstrip("/")
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point DataFrame.checkpoint at spark.checkpoint.dir when the context has no folder yet."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(scratch_root(spark))
-
-
-def new_work_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder below the shared scratch root, unique to this run."""
-    return f"{scratch_root(spark)}/ratebook/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
 class Store:
     """Tables under ``root`` layered over read-only tables in ``base``."""
 

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from ratebook import schemas
+from ratebook.sources.scratch import saved
 
 
 class SchemaMismatch(ValueError):
@@ -86,22 +87,16 @@ class Catalogue:
     _derived: dict = dataclasses.field(default_factory=dict, init=False, repr=False, compare=False)
 
     def derived(self, key: str, build) -> DataFrame:
-        """A frame derived from this state, built once and cached.
+        """A frame derived from this state, built and saved once.
 
         Small shared pieces (the resolved mapping, current links and versions)
-        are used by several steps of one plan; caching them keeps the plan
+        are used by several steps of one plan; saving them keeps the plan
         from re-reading and re-joining their inputs at every use.
         """
         if key not in self._derived:
-            self._derived[key] = build().cache()
+            self._derived[key] = saved(build(), "derived")
         return self._derived[key]
 
-    def release_derived(self) -> None:
-        """Drop the cached derived frames of this state."""
-        for df in self._derived.values():
-            df.unpersist()
-        self._derived.clear()
-
     @property
     def spark(self) -> SparkSession:
         return self.tariff_files.sparkSession

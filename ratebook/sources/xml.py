@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ratebook import schemas
 
 ROW_TAG = "row"
+TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def chosen_tables(names, include=(), exclude=()) -> list[str]:
@@ -22,6 +23,7 @@ def export_xml_tables(tables: dict[str, DataFrame], path: str, include=(), exclu
     for name in chosen_tables(list(tables), include, exclude):
         df = tables[name]
         df.write.mode("overwrite").option("rootTag", name).option("rowTag", ROW_TAG) \
+            .option("timestampNTZFormat", TIMESTAMP) \
             .xml(f"{path}/{name}")
         written = read_xml_table(spark, path, name)
         counts.append((name, written.count()))
@@ -32,6 +34,7 @@ def read_xml_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read table ``name`` from ``<path>/<name>`` with its declared schema."""
     declared = schemas.TABLES[name]
     return (spark.read.schema(declared).option("rowTag", ROW_TAG)
+            .option("timestampNTZFormat", TIMESTAMP)
             .option("ignoreSurroundingSpaces", "false")
             .xml(f"{path}/{name}")
             .select(*declared.fieldNames()))

@@ -38,17 +38,17 @@ def judge_batch(batch: DataFrame, lines: DataFrame, mapping: DataFrame, sink: st
     verdicts.write.mode("append").parquet(sink)
 
 
-def poll_file_queue(spark: SparkSession, folder: str, name_glob: str, lines: DataFrame,
+def poll_file_queue(spark: SparkSession, files: str, lines: DataFrame,
                     mapping: DataFrame, work: str) -> DataFrame:
     """Run the stream over every file that has arrived, then return all verdicts.
 
-    New Parquet files in ``folder`` whose names match ``name_glob`` hold
-    tariff_files rows; ``work`` is a shared folder for the stream checkpoint and the
+    ``files`` is the table tariff_files, one Parquet file or a folder that gains more; ``work`` is a shared folder for the stream checkpoint and the
     verdict table. Rerunning with the same ``work`` resumes where it stopped.
     """
     sink = f"{work}/{VERDICTS}"
-    stream = (spark.readStream.schema(schemas.TARIFF_FILES)
-              .option("pathGlobFilter", name_glob).parquet(folder))
+    # As a pattern, the path may be a single file as well as a folder.
+    pattern = f"{files[:-1]}[{files[-1]}]"
+    stream = spark.readStream.schema(schemas.TARIFF_FILES).parquet(pattern)
     query = (stream.writeStream
              .foreachBatch(lambda batch, _: judge_batch(batch, lines, mapping, sink))
              .option("checkpointLocation", f"{work}/checkpoint")

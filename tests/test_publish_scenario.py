@@ -1,41 +1,13 @@
-"""A hand-built catalogue where one validated file publishes a new pack version."""
+"""One validated file publishes a new pack version."""
 
 import datetime as dt
-from decimal import Decimal
 
-from ratebook import schemas
 from ratebook.plans import apply as apply_plan
-from ratebook.sources.tables import Catalogue
+from small_catalogue import build
 
 D = dt.datetime
 
 
-def build(spark):
-    def t(name, rows):
-        return spark.createDataFrame(rows, schemas.TABLES[name])
-    entry = lambda eid, version: (eid, 10, version, 1, 1, 100, 1, 1, 1, 1, 1, "Y", Decimal("1"), False)
-    return Catalogue(
-        tariff_files=t("tariff_files", [(1, "f1", D(2024, 5, 1), D(2024, 6, 1), 2, None)]),
-        tariff_lines=t("tariff_lines", [(1, "Voice", "ALFA", Decimal("1.5"), None)]),
-        tariff_mapping=t("tariff_mapping", [("Voice", "ALFA", "PK", "SV", "ZN ALFA", "Any", "OUT", "BASE", 0)]),
-        catalogue_codes=t("catalogue_codes", [
-            ("package", 1, "PK"), ("service", 2, "SV"), ("usage", 3, "OUT"), ("zone", 100, "ZN ALFA"),
-            ("time_band", 1, "Any"), ("rate_type", 1, "BASE")]),
-        map_versions=t("map_versions", [("plan", 7, 1, None), ("zone_map", 1, 1, None), ("time_map", 1, 1, None)]),
-        plan_links=t("plan_links", [(7, 1, 1, 2, 3, 10)]),
-        pack_versions=t("pack_versions", [
-            (10, 1, D(2024, 1, 1), "P", "u", None, 5, 1, None, None),
-            (10, 0, D(2024, 1, 1), "W", "u", None, 5, 1, None, None)]),
-        pack_zones=t("pack_zones", [(10, 1, 1, 1, 100, "N", "S", "N"), (10, 0, 1, 1, 100, "N", "S", "N")]),
-        rate_entries=t("rate_entries", [entry(1000, 1), entry(2000, 0)]),
-        rate_elements=t("rate_elements", [
-            (1001, 1000, 1, 1, 10, Decimal("1"), "P", 1), (2001, 2000, 1, 1, 10, Decimal("1"), "P", 1)]),
-        rate_params=t("rate_params", [
-            (e, slot, tier, Decimal("1.0") if slot == 4 else Decimal("60"))
-            for e in (1001, 2001) for slot in (1, 4) for tier in (1, 2)]),
-    )
-
-
 def test_file_publishes_new_version_with_its_price(spark):
     cat = build(spark)
     files = apply_plan.files_frame(cat, [1])
