@@ -16,7 +16,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.llm.common import saved, slices, text_key
+from ratebook.llm.common import slices, text_key
+from ratebook.sources.scratch import saved
 
 CORE = re.compile(r"[^\W_](?:.*[^\W_])?", re.DOTALL)
 DIGIT = re.compile(r"\d")

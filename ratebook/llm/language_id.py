@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.llm.common import SLICE_ROWS, saved, slices
+from ratebook.llm.common import SLICE_ROWS, slices
+from ratebook.sources.scratch import saved
 
 UNDETERMINED = "und"
 GRAM = 3

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.llm import tokens
-from ratebook.llm.common import saved, slices
+from ratebook.llm.common import slices
+from ratebook.sources.scratch import saved
 
 #: The token that ends each document.
 SEPARATOR = (0).to_bytes(4, "little")

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.llm import (decontamination, language_id, lm_scoring, packing, pii, sharding, simhash, token_counts, url_filter)
-from ratebook.llm.common import saved, text_key
+from ratebook.llm.common import text_key
+from ratebook.sources.scratch import saved
 from ratebook.sources.store import new_work_folder
 from ratebook.sources.tables import table_path
 

@@ -17,7 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.llm.common import connected_components, saved, slices, spread_join, text_key
+from ratebook.llm.common import connected_components, slices, spread_join, text_key
+from ratebook.sources.scratch import saved
 
 SEED = 42
 BITS = 64

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.llm import tokens
-from ratebook.llm.common import saved, slices, spread_join
+from ratebook.llm.common import slices, spread_join
+from ratebook.sources.scratch import saved
 from ratebook.sources.tables import table_exists
 
 CACHE_COLUMNS = "digest string, n_tokens long, tokenizer string"
