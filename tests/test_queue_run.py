@@ -26,6 +26,6 @@ def test_preview_equals_commit_and_second_run_is_empty(spark, data_dir):
                                                            now=jobs.RUN_TIME).collect()))
     assert preview == committed and len(committed) > 0
     files = store.read("tariff_files")
-    assert files.filter("status = 0").count() == 0 or len(committed) < files.count()
+    assert files.filter("status = 0").count() == 0
     again = queue.load_pending_files(store, user=jobs.RUN_USER, now=jobs.RUN_TIME).collect()
     assert again == []
