@@ -30,7 +30,9 @@ OUTCOME_TEXT = {
     C.NOTHING_TO_APPLY: "the file reaches no pack",
     C.PUBLISHED: "new price versions created",
 }
-PUBLISH_STEPS = ("headers", "zones", "entries", "elements", "params")
+# The steps of a publish and the table that each adds rows to.
+PUBLISH_STEPS = {"headers": "pack_versions", "zones": "pack_zones", "entries": "rate_entries",
+                 "elements": "rate_elements", "params": "rate_params"}
 
 
 @dataclasses.dataclass
@@ -43,7 +45,7 @@ class ApplyResult:
     counts: DataFrame          # file_id, step, row_count
     mismatches: DataFrame      # file_id, service, destination, pack_id, zone..., tier, tariff, value
     published: dict[str, DataFrame]
-    patched_cells: DataFrame   # element_id, slot, tier, value of draft cells after the batch
+    winners: DataFrame         # file_id, element_id, slot, tier, rate each file gives draft cells
     statuses: dict[int, int]
     flags: DataFrame           # file_id, service, destination, code set on lines (20 and 30)
 
@@ -54,6 +56,14 @@ def files_frame(cat: Catalogue, file_ids: list[int]) -> DataFrame:
             .select("file_id", "effective_at").dropDuplicates(["file_id"]))
 
 
+def published_rows(plan: dict[str, DataFrame], step: str) -> DataFrame:
+    """The rows that a step of a publish adds to its table."""
+    rows = plan[step]
+    if step == "params":
+        rows = rows.withColumnRenamed("new_element_id", "element_id")
+    return rows.select(*schemas.TABLES[PUBLISH_STEPS[step]].fieldNames())
+
+
 def _count_by_file(df: DataFrame, name: str) -> DataFrame:
     return df.groupBy("file_id").agg(F.count("*").alias(name))
 
@@ -145,14 +155,12 @@ def apply_files(cat: Catalogue, files: DataFrame, user: str = DEFAULT_USER,
     if publishing:
         redated = draft.redate_drafts(cat.pack_versions, publish_packs)
         new_cat = new_cat.replace(
-            pack_versions=redated.unionByName(plan["headers"]),
-            pack_zones=cat.pack_zones.unionByName(plan["zones"]),
-            rate_entries=cat.rate_entries.unionByName(plan["entries"].select(*schemas.RATE_ENTRIES.fieldNames())),
-            rate_elements=cat.rate_elements.unionByName(
-                plan["elements"].select(*schemas.RATE_ELEMENTS.fieldNames())),
+            pack_versions=redated.unionByName(published_rows(plan, "headers")),
+            pack_zones=cat.pack_zones.unionByName(published_rows(plan, "zones")),
+            rate_entries=cat.rate_entries.unionByName(published_rows(plan, "entries")),
+            rate_elements=cat.rate_elements.unionByName(published_rows(plan, "elements")),
             rate_params=draft.patch_cells(cat.rate_params, pub_winners).unionByName(
-                plan["params"].select(F.col("new_element_id").alias("element_id"), "slot", "tier",
-                                      "value")))
+                published_rows(plan, "params")))
 
     new_versions = plan["headers"].select("pack_id", F.col("version").alias("new_version"))
     report = (affected.join(new_versions, "pack_id", "left")
@@ -182,7 +190,4 @@ def apply_files(cat: Catalogue, files: DataFrame, user: str = DEFAULT_USER,
 
     return ApplyResult(
         catalogue=new_cat, outcomes=outcomes, report=report, counts=counts,
-        mismatches=mismatches, published=plan,
-        patched_cells=draft.patch_cells(draft.draft_cells(cat).select(*schemas.CELL_KEY, "value"),
-                                        pub_winners),
-        statuses=statuses, flags=flags)
+        mismatches=mismatches, published=plan, winners=winners, statuses=statuses, flags=flags)

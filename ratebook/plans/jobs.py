@@ -2,9 +2,9 @@
 
 Jobs that work on one tariff file take the next file in the queue (the first
 pending file by effective date, then id); ``apply_file`` takes the first
-validated file. Jobs that store results work on a fresh store layered over the
-given folder, below the session's shared checkpoint folder, so the input
-folder is never written.
+validated file. Jobs that change tables take a ``store`` to read from and commit to.
+Without one they use a fresh store layered over the given folder, below the
+session's shared checkpoint folder, so the input folder is never written.
 """
 
 from __future__ import annotations
@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from ratebook import schemas
 from ratebook.functions import columns as C
-from ratebook.operators import draft, publish, reports, resolve, validate, versions
+from ratebook.operators import draft, publish, reports, resolve, upkeep, validate, versions
 from ratebook.plans import apply as apply_plan
 from ratebook.plans import queue
 from ratebook.sources import store as store_mod
 from ratebook.sources import tables
+from ratebook.sources.scratch import saved
+from ratebook.sources.store import APPEND, REPLACE
 from ratebook.sources.tables import Catalogue
 
 # Fixed publication stamp so that repeated runs give equal rows.
@@ -32,6 +34,17 @@ def catalogue(spark: SparkSession, root: str) -> Catalogue:
     return tables.load_catalogue(spark, root)
 
 
+def writable(spark, root, store=None) -> store_mod.Store:
+    """The store that a job changes: the given one, or a fresh one layered over ``root``."""
+    return store or store_mod.Store(spark, store_mod.new_work_folder(spark, "store"), base=root)
+
+
+def _store_flags(store, cat: Catalogue, keys: DataFrame, code: int, **more) -> None:
+    """Set ``code`` on the lines with these keys, and commit that together with other changes."""
+    lines = validate.flag_lines(cat.tariff_lines, validate.flags_for(keys, code))
+    store.commit({"tariff_lines": (REPLACE, lines), **more})
+
+
 def next_file(cat: Catalogue, status: int = C.PENDING) -> int | None:
     """First file with ``status`` in queue order (date, NULLs last, then id)."""
     row = (cat.tariff_files.filter(F.col("status") == status)
@@ -199,22 +212,28 @@ def conflicting_sources(spark, root):
     return validate.conflicting_sources(cat.tariff_lines, cat.tariff_mapping, _one_file(cat)).drop("file_id")
 
 
-def validate_mapping(spark, root):
-    cat = catalogue(spark, root)
+def validate_mapping(spark, root, store=None):
+    """Flag 10 the next file's lines without a mapping; returns the verdict."""
+    store = writable(spark, root, store)
+    cat = store.catalogue()
     f = next_file(cat)
-    unmapped = resolve.unmapped_lines(cat.tariff_lines.filter(F.col("file_id") == F.lit(f)),
-                                      cat.tariff_mapping)
+    unmapped = saved(resolve.unmapped_lines(cat.tariff_lines.filter(F.col("file_id") == F.lit(f)),
+                                            cat.tariff_mapping), "unmapped")
+    _store_flags(store, cat, unmapped, C.UNMAPPED)
     n = unmapped.agg(F.count("*").alias("n"))
     return n.select(F.lit(f).cast("long").alias("file_id"),
                     F.when(F.col("n") == 0, 1).otherwise(0).cast("int").alias("valid"),
                     F.col("n").cast("long").alias("flagged_lines"))
 
 
-def validate_unique_tariff(spark, root):
-    cat = catalogue(spark, root)
+def validate_unique_tariff(spark, root, store=None):
+    """Flag 40 the next file's open lines that give one target several tariffs; returns the verdict."""
+    store = writable(spark, root, store)
+    cat = store.catalogue()
     files = _one_file(cat)
     f = next_file(cat)
-    sources = validate.conflicting_sources(cat.tariff_lines, cat.tariff_mapping, files)
+    sources = saved(validate.conflicting_sources(cat.tariff_lines, cat.tariff_mapping, files), "sources")
+    _store_flags(store, cat, sources, C.SEVERAL_TARIFFS)
     flagged = (resolve.file_lines(cat.tariff_lines, files).filter(C.is_open())
                .join(sources, ["file_id", "service", "destination"], "left_semi"))
     n_src = sources.agg(F.count("*").alias("s"))
@@ -272,9 +291,14 @@ def _winners(cat, files):
     return draft.winning_rates(draft.target_candidates(cat, draft.proposed_candidates(cat, files, add)))
 
 
-def patch_draft_rates(spark, root):
-    cat = catalogue(spark, root)
-    winners = _winners(cat, _one_file(cat)).drop("file_id")
+def patch_draft_rates(spark, root, store=None):
+    """Draft cells with the next file's prices; they are stored only when the file publishes."""
+    store = writable(spark, root, store)
+    cat = store.catalogue()
+    result = _apply_next(cat)
+    winners = result.winners.drop("file_id")
+    if C.PUBLISHED in result.statuses.values():
+        store.commit({"rate_params": (REPLACE, draft.patch_cells(cat.rate_params, winners))})
     return draft.patch_cells(draft.draft_cells(cat).select(*schemas.CELL_KEY, "value"), winners)
 
 
@@ -283,11 +307,15 @@ def rate_mismatches(spark, root):
     return draft.rate_mismatches(cat, _one_file(cat)).drop("file_id")
 
 
-def verify_draft(spark, root):
-    cat = catalogue(spark, root)
+def verify_draft(spark, root, store=None):
+    """Flag 30 the next file's lines that its patched draft does not hold, and store each mismatch."""
+    store = writable(spark, root, store)
+    cat = store.catalogue()
     files = _one_file(cat)
     stale = draft.stale_lines(cat, files, resolve.affected_packs(cat, files))
-    flagged, _ = draft.verify_draft(cat, files, stale, _winners(cat, files))
+    flagged, mismatches = draft.verify_draft(cat, files, stale, _winners(cat, files))
+    flagged = saved(flagged, "flagged")
+    _store_flags(store, cat, flagged, C.DRAFT_MISMATCH, draft_mismatches=(APPEND, mismatches))
     return flagged
 
 
@@ -312,26 +340,32 @@ def _apply_next(cat):
     return apply_plan.apply_files(cat, _one_file(cat), user=RUN_USER, now=RUN_TIME)
 
 
-def publish_headers(spark, root):
-    r = _apply_next(catalogue(spark, root))
-    return r.published["headers"]
+def _publish_step(spark, root, store, step: str) -> DataFrame:
+    """Append to its table what one step of publishing the next file adds; returns the step's rows."""
+    store = writable(spark, root, store)
+    published = _apply_next(store.catalogue()).published
+    store.commit({apply_plan.PUBLISH_STEPS[step]: (APPEND, apply_plan.published_rows(published, step))})
+    return published[step]
+
 
+def publish_headers(spark, root, store=None):
+    return _publish_step(spark, root, store, "headers")
 
-def publish_zones(spark, root):
-    return _apply_next(catalogue(spark, root)).published["zones"]
 
+def publish_zones(spark, root, store=None):
+    return _publish_step(spark, root, store, "zones")
 
-def publish_entries(spark, root):
-    return _apply_next(catalogue(spark, root)).published["entries"]
 
+def publish_entries(spark, root, store=None):
+    return _publish_step(spark, root, store, "entries")
 
-def publish_elements(spark, root):
-    return _apply_next(catalogue(spark, root)).published["elements"].drop("pack_id")
 
+def publish_elements(spark, root, store=None):
+    return _publish_step(spark, root, store, "elements").drop("pack_id")
 
-def publish_params(spark, root):
-    return _apply_next(catalogue(spark, root)).published["params"].select(
-        "old_element_id", "slot", "tier", "value")
+
+def publish_params(spark, root, store=None):
+    return _publish_step(spark, root, store, "params").select("old_element_id", "slot", "tier", "value")
 
 
 def relink_children(spark, root):
@@ -342,8 +376,32 @@ def change_counts(spark, root):
     return _apply_next(catalogue(spark, root)).counts.drop("file_id")
 
 
-def run_report(spark, root):
-    return _apply_next(catalogue(spark, root)).report
+def run_report(spark, root, store=None):
+    """What the next file does to each pack it reaches; a summary goes to the file's error text."""
+    store = writable(spark, root, store)
+    result = _apply_next(store.catalogue())
+    store.commit({"tariff_files": (REPLACE, result.catalogue.tariff_files)})
+    return result.report
+
+
+# Upkeep of drafts -----------------------------------------------------------------
+
+def reset_draft_prices(spark, root, store=None):
+    """Return every draft cell to its published value, so that no leftover edit gets published."""
+    store = writable(spark, root, store)
+    cat = store.catalogue()
+    cells = saved(upkeep.reset_draft_prices(cat), "reset")
+    changed = cells.filter("changed").select(*schemas.CELL_KEY, F.col("value").alias("rate"))
+    store.commit({"rate_params": (REPLACE, draft.patch_cells(cat.rate_params, changed))})
+    return cells
+
+
+def open_missing_drafts(spark, root, store=None):
+    """Give published packs without a draft header a draft; returns what each pack gained."""
+    store = writable(spark, root, store)
+    added = {name: saved(rows, name) for name, rows in upkeep.missing_drafts(store.catalogue()).items()}
+    store.commit({name: (APPEND, rows) for name, rows in added.items() if name != "packs"})
+    return upkeep.added_rows(added)
 
 
 # Reports ------------------------------------------------------------------------
@@ -352,6 +410,10 @@ def current_price_list(spark, root):
     return reports.current_price_list(catalogue(spark, root))
 
 
+def price_history(spark, root):
+    return upkeep.price_history(catalogue(spark, root))
+
+
 def draft_drift(spark, root):
     return reports.draft_drift(catalogue(spark, root))
 
@@ -393,31 +455,46 @@ def pack_touch_counts(spark, root):
 
 # The queue ----------------------------------------------------------------------
 
-def validate_pending_files(spark, root):
-    verdicts, _ = queue.validate_pending_files(catalogue(spark, root))
+def validate_pending_files(spark, root, store=None):
+    """Judge every pending file and store the verdicts and the flags on faulty lines."""
+    store = writable(spark, root, store)
+    verdicts, after = queue.validate_pending_files(store.catalogue())
+    store.commit({name: (REPLACE, getattr(after, name)) for name in ("tariff_lines", "tariff_files")})
     return verdicts.drop("error_text")
 
 
-def requeue_stranded_files(spark, root):
-    q, _ = validate.requeue_stranded_files(tables.scan_table(spark, root, "tariff_files"))
-    return q
+def requeue_stranded_files(spark, root, store=None):
+    """Return files that a stopped run left validated to the queue; returns the whole queue."""
+    store = writable(spark, root, store)
+    listed, files = validate.requeue_stranded_files(store.read("tariff_files"))
+    store.commit({"tariff_files": (REPLACE, files)})
+    return listed
 
 
 def preview_pending_files(spark, root):
     return queue.preview_pending_files(catalogue(spark, root), user=RUN_USER, now=RUN_TIME)
 
 
-def load_pending_files(spark, root):
-    store = store_mod.Store(spark, store_mod.new_work_folder(spark, "store"), base=root)
-    return queue.load_pending_files(store, user=RUN_USER, now=RUN_TIME)
+def load_pending_files(spark, root, store=None):
+    return queue.load_pending_files(writable(spark, root, store), user=RUN_USER, now=RUN_TIME)
 
 
-def apply_file(spark, root):
-    cat = catalogue(spark, root)
+def _apply_validated(store, preview: bool = False) -> apply_plan.ApplyResult:
+    """Apply the first validated file and, unless this is a preview, commit all it changes."""
+    cat = store.catalogue()
     f = next_file(cat, C.OPEN)
     validate.validated_file(cat.tariff_files, -1 if f is None else f)
-    r = apply_plan.apply_files(cat, apply_plan.files_frame(cat, [f]), user=RUN_USER, now=RUN_TIME)
-    return r.outcomes.select("file_id", "status", "packs", "new_versions")
+    result = apply_plan.apply_files(cat, apply_plan.files_frame(cat, [f]), user=RUN_USER, now=RUN_TIME)
+    if not preview:
+        store.commit({"draft_mismatches": (APPEND, result.mismatches),
+                      **queue.committed_changes(cat, result.catalogue)})
+    return result
+
+
+def apply_file(spark, root, store=None, preview: bool = False):
+    """Apply the first validated file; a preview returns the same row and stores nothing."""
+    result = _apply_validated(writable(spark, root, store), preview)
+    return result.outcomes.select("file_id", "status", "packs", "new_versions")
 
 
 # Uploads, staging upkeep and table transfer -------------------------------------
@@ -434,20 +511,24 @@ def ingest_tariff_uploads(spark, root):
     files = tables.scan_table(spark, root, "tariff_files")
     accepted, quarantine = ingest.ingest_tariff_uploads(uploads)
     registered = ingest.register_upload_files(uploads, files, publish.max_id(files, "file_id"))
-    store = store_mod.Store(spark, store_mod.new_work_folder(spark, "store"), base=root)
+    store = writable(spark, root)
     store.commit({
-        "upload_quarantine": (store_mod.APPEND, quarantine),
-        "tariff_lines": (store_mod.APPEND, ingest.staged_lines(accepted, registered)),
-        "tariff_files": (store_mod.APPEND, registered.withColumn("error_text", F.lit(None).cast("string"))),
+        "upload_quarantine": (APPEND, quarantine),
+        "tariff_lines": (APPEND, ingest.staged_lines(accepted, registered)),
+        "tariff_files": (APPEND, registered.withColumn("error_text", F.lit(None).cast("string"))),
     })
     return accepted
 
 
-def register_upload_files(spark, root):
+def register_upload_files(spark, root, store=None):
+    """Add every uploaded file to the queue as a pending one; returns the new rows."""
     from ratebook.sources import ingest
-    files = tables.scan_table(spark, root, "tariff_files")
-    return ingest.register_upload_files(tables.scan_table(spark, root, "tariff_uploads"), files,
-                                        publish.max_id(files, "file_id"))
+    store = writable(spark, root, store)
+    files = store.read("tariff_files")
+    new = saved(ingest.register_upload_files(store.read("tariff_uploads"), files,
+                                             publish.max_id(files, "file_id")), "registered")
+    store.commit({"tariff_files": (APPEND, new.withColumn("error_text", F.lit(None).cast("string")))})
+    return new
 
 
 def archive_finished_lines(spark, root):
@@ -455,9 +536,9 @@ def archive_finished_lines(spark, root):
     from ratebook.sources import ingest
     history, remaining = ingest.archive_finished_lines(tables.scan_table(spark, root, "tariff_lines"),
                                                        tables.scan_table(spark, root, "tariff_files"))
-    store = store_mod.Store(spark, store_mod.new_work_folder(spark, "store"), base=root)
-    store.commit({"tariff_lines_history": (store_mod.APPEND, history),
-                  "tariff_lines": (store_mod.REPLACE, remaining)})
+    store = writable(spark, root)
+    store.commit({"tariff_lines_history": (APPEND, history),
+                  "tariff_lines": (REPLACE, remaining)})
     return store.read("tariff_lines_history")
 
 
@@ -467,16 +548,16 @@ def build_mapping(spark, root):
     codes = tables.scan_table(spark, root, "catalogue_codes")
     templates = mapping.templates_from_mapping(tables.scan_table(spark, root, "tariff_mapping"))
     built = mapping.build_mapping(templates, codes)
-    store = store_mod.Store(spark, store_mod.new_work_folder(spark, "store"), base=root)
-    store.commit({"tariff_mapping": (store_mod.REPLACE, built)})
+    store = writable(spark, root)
+    store.commit({"tariff_mapping": (REPLACE, built)})
     return store.read("tariff_mapping")
 
 
 def reload_table(spark, root):
     """Empty and reload the mapping in a fresh store with the given rows; returns what is stored."""
     rows = tables.scan_table(spark, root, "tariff_mapping")
-    store = store_mod.Store(spark, store_mod.new_work_folder(spark, "store"), base=root)
-    store.commit({"tariff_mapping": (store_mod.REPLACE, rows)})
+    store = writable(spark, root)
+    store.commit({"tariff_mapping": (REPLACE, rows)})
     return store.read("tariff_mapping")
 
 
@@ -492,8 +573,8 @@ def import_xml_tables(spark, root):
     folder = store_mod.new_work_folder(spark, "xml")
     xml.export_xml_tables({"tariff_mapping": tables.scan_table(spark, root, "tariff_mapping")}, folder)
     back = xml.import_xml_tables(spark, folder, ["tariff_mapping"])["tariff_mapping"]
-    store = store_mod.Store(spark, store_mod.new_work_folder(spark, "store"), base=root)
-    store.commit({"tariff_mapping": (store_mod.REPLACE, back)})
+    store = writable(spark, root)
+    store.commit({"tariff_mapping": (REPLACE, back)})
     return store.read("tariff_mapping")
 
 
@@ -506,37 +587,23 @@ def poll_file_queue(spark, root):
                                       tables.scan_table(spark, root, "tariff_mapping"), work)
 
 
-def _appended_counts(spark, published: dict) -> DataFrame:
-    """Rows a publish appends per table."""
-    names = {"headers": "pack_versions", "zones": "pack_zones", "entries": "rate_entries",
-             "elements": "rate_elements", "params": "rate_params"}
-    out = None
-    for step, table in names.items():
-        one = published[step].agg(F.count("*").alias("row_count")).select(
-            F.lit(table).alias("table_name"), "row_count")
-        out = one if out is None else out.unionByName(one)
-    return out
-
+def publish_file_versions(spark, root, store=None):
+    """Copy the drafts of the packs the next file reaches into new versions; rows added per table."""
+    store = writable(spark, root, store)
+    cat = store.catalogue()
+    result = _apply_next(cat)
+    store.commit(queue.committed_changes(cat, result.catalogue))
+    step = F.create_map(*[F.lit(x) for pair in apply_plan.PUBLISH_STEPS.items() for x in pair])[F.col("step")]
+    return (result.counts.select(step.alias("table_name"), "row_count").filter("table_name IS NOT NULL"))
 
-def publish_file_versions(spark, root):
-    """Copy the drafts of the packs the next file reaches into new versions; rows per table."""
-    return _appended_counts(spark, _apply_next(catalogue(spark, root)).published)
 
+def write_result(spark, root, store=None):
+    """Apply the first validated file and save all it changes, the file queue last.
 
-def write_result(spark, root):
-    """Apply the first validated file and save its result in a fresh store.
-
-    Published rows are appended, the patched drafts and statuses stored, the
-    file queue last. Returns the stored row count of every table written.
+    Returns the stored row count of every table that a file can change.
     """
-    cat = catalogue(spark, root)
-    f = next_file(cat, C.OPEN)
-    validate.validated_file(cat.tariff_files, -1 if f is None else f)
-    result = apply_plan.apply_files(cat, apply_plan.files_frame(cat, [f]), user=RUN_USER, now=RUN_TIME)
-    store = store_mod.Store(spark, store_mod.new_work_folder(spark, "store"), base=root)
-    changes = {name: (store_mod.REPLACE, getattr(result.catalogue, name))
-               for name in ("tariff_lines", *queue.PACK_TABLES, "tariff_files")
-               if getattr(result.catalogue, name) is not getattr(cat, name)}
-    store.commit(changes)
-    rows = [(name, store.read(name).count()) for name in changes]
+    store = writable(spark, root, store)
+    _apply_validated(store)
+    rows = [(name, store.read(name).count())
+            for name in ("tariff_lines", *queue.PACK_TABLES, "draft_mismatches", "tariff_files")]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")

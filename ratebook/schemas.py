@@ -69,6 +69,11 @@ RATE_PARAMS = _schema(("element_id", _L), ("slot", _I), ("tier", _I), ("value",
 TARIFF_LINES_HISTORY = TARIFF_LINES
 # Upload records that failed a typing or key rule, with the first rule broken.
 UPLOAD_QUARANTINE = _schema(("file_name", _S), ("line_no", _I), ("reason", _S))
+# Staged tariffs that a file's patched draft did not hold.
+DRAFT_MISMATCHES = _schema(
+    ("file_id", _L), ("service", _S), ("destination", _S), ("pack_id", _L), ("zone_id", _L),
+    ("time_band_id", _L), ("rate_type_id", _L), ("tier", _I), ("tariff", TARIFF), ("value", VALUE),
+)
 
 TABLES: dict[str, T.StructType] = {
     "tariff_uploads": TARIFF_UPLOADS,
@@ -85,6 +90,7 @@ TABLES: dict[str, T.StructType] = {
     "rate_params": RATE_PARAMS,
     "tariff_lines_history": TARIFF_LINES_HISTORY,
     "upload_quarantine": UPLOAD_QUARANTINE,
+    "draft_mismatches": DRAFT_MISMATCHES,
 }
 
 # Tables that make up the job's state; the order is the order of a commit,

@@ -2,18 +2,20 @@
 
 Layout under ``root``::
 
-    <table>/c<commit>/part-*.parquet      one segment per change
-    _commits/commit=<n>/part-*.parquet    (table, path) rows: every table's segments
+    <table>/c<commit>-<run>/part-*.parquet  one segment per change
+    _commits/commit=<n>/part-*.parquet      (table, path) rows: every table's segments
 
 A table not named by any commit is read from the base folder (``<name>.parquet``),
 which is never written. A commit writes the changed tables' new segments first,
-the file queue last, and then its list of segments; readers use the highest
-complete commit, so a run that stops before its list is written leaves the store
-as it was and a retry redoes it. One writer at a time is assumed.
+the file queue last, and then its list of segments. The list is a single file, which appears
+whole or not at all, so a run that stops before it leaves the store as it was and a retry
+redoes the change. Nothing is ever overwritten. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,7 +87,7 @@ class Store:
         table with nothing.
         """
         last, segments = self._segments()
-        n = last + 1
+        n, run = last + 1, uuid.uuid4().hex[:8]
         order = [t for t in schemas.TABLES if t in changes and t != "tariff_files"]
         if "tariff_files" in changes:
             order.append("tariff_files")
@@ -93,9 +95,9 @@ class Store:
         for name in order:
             mode, df = changes[name]
             declared = schemas.TABLES[name]
-            path = f"{self.root}/{name}/c{n:06d}"
+            path = f"{self.root}/{name}/c{n:06d}-{run}"
             df.select(*[F.col(f.name).cast(f.dataType) for f in declared.fields]) \
-                .write.mode("overwrite").parquet(path)
+                .write.parquet(path)
             current = self._paths(name, segments) or []
             new_segments[name] = (current + [path]) if mode == APPEND else [path]
         for name in list(new_segments):
@@ -107,5 +109,5 @@ class Store:
             if not paths:
                 rows.append((name, None, 0))
         (self.spark.createDataFrame(rows, "table string, path string, seq int")
-         .write.mode("overwrite").parquet(f"{self.root}/_commits/commit={n}"))
+         .coalesce(1).write.mode("append").parquet(f"{self.root}/_commits/commit={n}"))
         return n
