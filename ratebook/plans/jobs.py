@@ -594,7 +594,7 @@ def publish_file_versions(spark, root, store=None):
     result = _apply_next(cat)
     store.commit(queue.committed_changes(cat, result.catalogue))
     step = F.create_map(*[F.lit(x) for pair in apply_plan.PUBLISH_STEPS.items() for x in pair])[F.col("step")]
-    return (result.counts.select(step.alias("table_name"), "row_count").filter("table_name IS NOT NULL"))
+    return result.counts.select(step.alias("table_name"), "row_count").filter("table_name IS NOT NULL")
 
 
 def write_result(spark, root, store=None):
