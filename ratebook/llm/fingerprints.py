@@ -111,7 +111,9 @@ def differing_paragraphs(pairs: DataFrame) -> DataFrame:
     todo = split(pairs.select("pair", "a", "b"), first, level)
     while True:
         difference = subtract(sketch(F.col("a"), level), sketch(F.col("b"), level))
-        tried = saved(todo.withColumn("digests", peel(difference, level)), "sketches")
+        # Only pairs that failed need their sets again.
+        kept = {name: F.when(F.col("digests").isNull(), F.col(name)) for name in ("a", "b")}
+        tried = saved(todo.withColumn("digests", peel(difference, level)).withColumns(kept), "sketches")
         found.append(tried.select("pair", F.explode("digests").alias("digest")))
         failed = tried.filter("digests IS NULL")
         if failed.isEmpty():
