@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ratebook import schemas
 from ratebook.operators import versions
+from ratebook.operators.numbering import with_running_total
 
 
 def publishable_elements(rate_entries: DataFrame, rate_elements: DataFrame) -> DataFrame:
@@ -49,13 +50,9 @@ def id_offsets(per_pack_counts: DataFrame, base: int) -> DataFrame:
     """Start offset of each pack's block of new ids.
 
     ``per_pack_counts`` has (pack_id, n); ``base`` is the highest id in use.
-    The running total runs over one row per published pack, a small frame,
-    so its single ordered partition stays small.
     """
-    running = Window.orderBy("pack_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (per_pack_counts
-            .withColumn("offset", F.sum("n").over(running) - F.col("n"))
-            .select("pack_id", (F.lit(base).cast("long") + F.col("offset")).alias("start")))
+    return (with_running_total(per_pack_counts, [F.col("pack_id")], "end", F.col("n"))
+            .select("pack_id", (F.lit(base).cast("long") + F.col("end") - F.col("n")).alias("start")))
 
 
 def assign_ids(rows: DataFrame, order_cols: list[str], existing_max: int,

@@ -7,12 +7,13 @@ other codes touch open lines only. Everything is scoped by file id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook import schemas
 from ratebook.functions import columns as C
 from ratebook.operators import resolve
+from ratebook.operators.numbering import with_running_total
 
 TEXT_LIMIT = 256
 UNMAPPED_TEXT = "the catalogue has no place for some of the prices"
@@ -114,15 +115,16 @@ def queue_order() -> list:
     return [F.col("effective_at").asc_nulls_last(), F.col("file_id").asc()]
 
 
-def pending_files(files: DataFrame) -> DataFrame:
-    """Status-0 files with their 1-based queue position: by date (NULLs last), then id.
+def queued(files: DataFrame) -> DataFrame:
+    """``files`` with their position in the queue."""
+    return (with_running_total(files, queue_order(), "queue_pos")
+            .withColumn("queue_pos", F.col("queue_pos").cast("int")))
 
-    The ordered window runs over the pending queue, one row per file.
-    """
-    w = Window.orderBy(*queue_order())
-    return (files.filter(F.col("status") == C.PENDING)
-            .select("file_id", "file_name", "effective_at")
-            .withColumn("queue_pos", F.row_number().over(w).cast("int")))
+
+def pending_files(files: DataFrame) -> DataFrame:
+    """Status-0 files with their 1-based queue position: by date (NULLs last), then id."""
+    pending = files.filter(F.col("status") == C.PENDING).select("file_id", "file_name", "effective_at")
+    return queued(pending)
 
 
 def requeue_stranded_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -131,11 +133,9 @@ def requeue_stranded_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns (queue, files): the queue lists files at 0 or 2 with was_stranded
     and queue_pos; ``files`` is the queue table with 2 rewritten to 0.
     """
-    w = Window.orderBy(*queue_order())
-    queue = (files.filter(F.col("status").isin(C.PENDING, C.OPEN))
-             .select("file_id", "file_name", "effective_at",
-                     (F.col("status") == C.OPEN).alias("was_stranded"))
-             .withColumn("queue_pos", F.row_number().over(w).cast("int")))
+    queue = queued(files.filter(F.col("status").isin(C.PENDING, C.OPEN))
+                   .select("file_id", "file_name", "effective_at",
+                           (F.col("status") == C.OPEN).alias("was_stranded")))
     updated = files.withColumn(
         "status", F.when(F.col("status") == C.OPEN, F.lit(C.PENDING)).otherwise(F.col("status")))
     return queue, updated
