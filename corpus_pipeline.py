@@ -30,7 +30,7 @@ def pseudonymised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut documents into pieces and place these in training sequences."""
-    return packing.pack(packing.pieces(docs, queries.tokenizer_path(), queries.SEQUENCE), queries.SEQUENCE)
+    return packing.pack(packing.pieces(docs, queries.tokenizer_path(), queries.SEQUENCE, with_ids=True), queries.SEQUENCE)
 
 
 STAGES = [("language", identified), ("near_duplicates", deduplicated), ("benchmark", decontaminated),

@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ratebook.llm import (decontamination, language_id, packing, pii, sharding, simhash, token_counts, tokens,
                           url_filter)
 from ratebook.llm.common import connected_components, text_key
@@ -183,6 +184,12 @@ def test_packing_is_a_gapless_round_trip(spark, part_size):
     assert packing.pack(cut.limit(0), 512).count() == 0
 
 
+def test_training_sequences_hold_their_token_ids(spark):
+    encoder = tokens.encoder(tokens.read_definition(TOKENIZER))
+    row, = corpus_pipeline.packed(spark, frame(spark, ["one two"]), "").collect()
+    assert row.ids == np.frombuffer(encoder.encode("one two"), "<u4").tolist() + [0]
+
+
 # Sharding ----------------------------------------------------------------
 
 def test_shards_are_even_and_keep_equal_texts_together(spark):
