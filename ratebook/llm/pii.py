@@ -16,16 +16,27 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 LETTERS, DIGITS, HEX = "abcdefghijklmnopqrstuvwxyz", "0123456789", "0123456789abcdef"
 
+#: Phone numbers: North American, international with a known and with any length, and national ones
+#: of Germany, Britain and France, which begin with 0, and of Spain.
+GAP = r"[ ./()-]{0,2}"
+PHONES = [r"(?:\+\d{1,2}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
+          rf"\+(?:3[34](?:{GAP}\d){{9}}|44(?:{GAP}\d){{10}})(?!\w)", rf"\+\d(?:{GAP}\d){{7,14}}",
+          r"0[1-9](?:[ .-]?\d{2}){4}", r"(?=0(?:[ /-]?\d){8})0\d{2,4}[ /-]\d{3,8}(?:[ -]\d{2,5}){0,2}",
+          r"[6-9]\d{2}(?:(?:[ -]\d{3}){2}|(?:[ -]\d{2}){3})"]
+CARD = r"\d(?:[ -]?\d){12,18}(?!\w)"
 #: What each kind of value looks like. Earlier kinds win where several fit.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "credential": r"(?i:token|secret|password|key)[^\w\n]{1,12}(?=[A-Fa-f]*[0-9])(?:[0-9a-f]{16,}+|[0-9A-F]{16,}+)(?![0-9A-Za-z])",
     "ipv4": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,2}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\w)",
+    "phone": rf"(?<![\w+])(?:{'|'.join(f'{p}(?!{chr(92)}w)' for p in PHONES)})",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "iso_date": r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])",
-    "day_first_date": r"(?<![\w/])\d{2}/\d{2}/\d{4}(?![\w/])",
-    "card": r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)",
+    "slashed_date": r"(?<![\w/])\d{1,2}/\d{1,2}/\d{4}(?![\w/])",
+    "dotted_date": r"(?<![\w.])\d{1,2}\.\d{1,2}\.\d{4}(?!\w|\.\d)",
+    "dashed_date": r"(?<![\w-])\d{1,2}-\d{1,2}-\d{4}(?![\w-])",
+    # Rather ends before a date or phone number than in it.
+    "card": rf"(?<!\w)(?:{CARD}(?![/.-]\d)|{CARD})",
 }
 #: All kinds at once. Each begins where no letter or digit stands before, which is quick to check.
 ANY = f"(?<![A-Za-z0-9])(?:{'|'.join(PATTERNS.values())})"
@@ -127,6 +138,24 @@ def luhn_sum(digits: Column) -> Column:
 
 
 def card(value: Column, key: str) -> Column:
+    """The card number in a run of digits, which may have other numbers before or after it.
+
+    The whole run is tried first, then its parts between separators, from the left and long ones first.
+    """
+    def part(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), F.substr(value, start, end - start + 1).alias("text"))
+
+    places = F.sequence(F.lit(1), F.length(value))
+    separator = lambda i: F.substr(value, i, F.lit(1)).isin(" ", "-")
+    starts = F.filter(places, lambda i: (i == 1) | separator(i - 1))
+    ends = F.reverse(F.filter(places, lambda i: (i == F.length(value)) | separator(i + 1)))
+    parts = F.flatten(F.transform(starts, lambda s: F.transform(F.filter(ends, lambda e: e - s >= 12), lambda e: part(s, e))))
+    valid = F.filter(parts, lambda p: (F.length(digits_of(p.text)) >= 13) & (luhn_sum(digits_of(p.text)) % 10 == 0))
+    return let(F.get(valid, F.lit(0)), lambda p: F.concat(
+        F.substr(value, F.lit(1), p.start - 1), card_number(p.text, key), F.substr(value, p.start + F.length(p.text))))
+
+
+def card_number(value: Column, key: str) -> Column:
     """Keeps the first digit and a right check digit."""
     def new(digits: Column) -> Column:
         n = F.length(digits) - 2
@@ -141,11 +170,16 @@ def card(value: Column, key: str) -> Column:
 
 
 def phone(value: Column, key: str) -> Column:
-    """Keeps the country code."""
+    """Keeps the country code and the 0 before an area code."""
     def new(digits: Column) -> Column:
-        own = F.right(digits, F.lit(10))
-        return permute(number(F.left(own, F.lit(5))), number(F.right(own, F.lit(5))), (10**5, 10**5), key, "phone",
-                       lambda s: F.concat(F.left(digits, F.length(digits) - 10), padded(s.l, 5), padded(s.r, 5)))
+        code = F.when(value.startswith("+"), F.regexp_extract(digits, "^(?:[17]|..0?)", 0)).otherwise(
+            F.regexp_extract(digits, "^0?", 0))
+        n = F.length(digits) - F.length(code)
+        cut = F.floor(n / 2).cast("int")
+        size = [F.pow(F.lit(10), w).cast("long") for w in (cut, n - cut)]
+        own = F.right(digits, n)
+        return permute(number(F.left(own, cut)), number(F.right(own, n - cut)), size, key, "phone",
+                       lambda s: F.concat(code, padded(s.l, cut), padded(s.r, n - cut)))
     return laid_out(value, let(digits_of(value), new))
 
 
@@ -172,7 +206,7 @@ def date(value: Column, key: str, pattern: str) -> Column:
     """Any day of 1800 to 2199 becomes another; other dates stay."""
     left, right = DAY_PARTS
     start = F.lit(FIRST_DAY).cast("date")
-    day = F.datediff(F.try_to_date(value, pattern), start)
+    day = F.datediff(F.try_to_date(value, pattern.replace("dd", "d").replace("MM", "M")), start)
     new = permute(F.floor(day / right), day % right, DAY_PARTS, key, "date",
                   lambda s: F.date_format(F.date_add(start, (s.l * right + s.r).cast("int")), pattern))
     return F.when(day.between(0, left * right - 1), new)
@@ -200,7 +234,9 @@ def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one found value; a value that fails its check stays as it is."""
     makers = {"email": email, "credential": credential, "ipv4": ipv4, "phone": phone, "ssn": ssn,
               "iso_date": lambda v, k: date(v, k, "yyyy-MM-dd"),
-              "day_first_date": lambda v, k: date(v, k, "dd/MM/yyyy"), "card": card}
+              "slashed_date": lambda v, k: F.coalesce(date(v, k, "dd/MM/yyyy"), date(v, k, "MM/dd/yyyy")),
+              "dotted_date": lambda v, k: date(v, k, "dd.MM.yyyy"),
+              "dashed_date": lambda v, k: date(v, k, "dd-MM-yyyy"), "card": card}
     found = F.lit(None).cast("string")
     for kind in reversed(PATTERNS):
         found = F.when(value.rlike(f"^(?:{PATTERNS[kind]})$"), makers[kind](value, key)).otherwise(found)
@@ -210,7 +246,7 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymised(text: Column, key: str) -> Column:
     """``text`` with every value of ``PATTERNS`` replaced by its pseudonym under ``key``.
 
-    The length stays the same except for IPv4 addresses. NULL stays NULL, and text without such
+    The length stays the same except for IPv4 addresses and dates without leading zeros. NULL stays NULL, and text without such
     values stays as it is. The key is part of the query plan: treat logs of plans as secret.
     """
     between = F.split(text, ANY, -1)

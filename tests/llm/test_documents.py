@@ -260,6 +260,21 @@ def test_private_values_change_within_their_format(spark):
     assert pseudonyms(spark, PUBLIC) == PUBLIC
 
 
+def test_cards_beside_other_numbers_and_formats_of_several_languages(spark):
+    # Made-up values for this test.
+    card = PRIVATE[0]
+    new = pseudonyms(spark, [card])[0]
+    beside = ["{} 12/27", "{} 123", "5 {}", "{} 12"]
+    assert pseudonyms(spark, [t.format(card) for t in beside]) == [t.format(new) for t in beside]
+    others = ["555 123 4567", "+44 20 7946 0958", "020 7946 0958", "+49 30 1234567", "030/12345678", "01 23 45 67 89",
+              "+33 1 23 45 67 89", "612 345 678", "25.12.2024", "25-12-2024", "12/25/2024"]
+    shape = lambda t: re.sub(r"\d", "9", t)
+    now = pseudonyms(spark, others)
+    assert all(a != b and shape(a) == shape(b) for a, b in zip(others, now)), now
+    assert now[5][1:] == now[6][4:]
+    assert pseudonyms(spark, [f"{card} {others[8]}"]) == [f"{new} {now[8]}"]
+
+
 def test_no_two_values_share_a_pseudonym(spark):
     dates = [str(np.datetime64("1990-01-01") + i) for i in range(3000)]
     new = pseudonyms(spark, dates)
