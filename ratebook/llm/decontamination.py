@@ -147,7 +147,7 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, size: int = 5,
     Returns doc_id, text_key, item_id, ``share`` of the item's windows that the document has, and
     ``reworded``: whether values differ. An item is repeated when the share is ``min_share`` or
     more. Windows count where item and document line up and each word of the item stands for one
-    word of the document, and the reverse. Case and punctuation don't matter. NULL or empty texts
+    word of the document; windows that match word for word always count. Case and punctuation don't matter. NULL or empty texts
     and items of under ``size`` words match nothing; repeated rows give one pair.
     """
     items = benchmark.select(F.col("item_id").alias("id"), text_key().alias("text_key"), "text").distinct()
@@ -161,12 +161,13 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, size: int = 5,
                .groupBy("id", "text_key", "item_id", "item_key",
                         (F.col("position") - F.col("item_position")).alias("shift"))
                .agg(F.collect_set("item_position").alias("positions"),
+                    F.collect_set(F.when(F.col("item_words") == F.col("words"), F.col("item_position"))).alias("verbatim"),
                     F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")))
-    one_to_one = ((F.size("pairs") == F.size(F.array_distinct("pairs.a")))
-                  & (F.size("pairs") == F.size(F.array_distinct("pairs.b"))))
+    consistent = F.size("pairs") == F.size(F.array_distinct("pairs.a"))
     sizes = item.groupBy("item_id", "item_key").agg(F.count_distinct("item_position").alias("windows"))
-    matched = (aligned.filter(one_to_one)
-               .select("id", "text_key", "item_id", "item_key", F.explode("positions").alias("position"),
+    counted = F.when(consistent, F.col("positions")).otherwise(F.col("verbatim"))
+    matched = (aligned
+               .select("id", "text_key", "item_id", "item_key", F.explode(counted).alias("position"),
                        F.exists("pairs", lambda p: p.a != p.b).alias("reworded"))
                .groupBy("id", "text_key", "item_id", "item_key")
                .agg(F.count_distinct("position").alias("found"), F.min("reworded").alias("reworded")))
