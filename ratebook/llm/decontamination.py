@@ -62,9 +62,10 @@ CODES = WordCodes()
 def template_windows(text: str, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Window hashes, their positions, and the literal token of every position of ``text``.
 
-    Two templates are given: one with number and unit placeholders, and one that has
-    placeholders for names too. The second has only the windows that hold a name. A name is a
-    capitalised word inside a sentence.
+    Three templates are given: one with number and unit placeholders, one that has placeholders
+    for capitalised words inside a sentence too, and one for all capitalised words, since a
+    sentence may begin with a name. The last two have only the windows that differ from the
+    template before.
     """
     codes = np.array(list(map(CODES.__getitem__, text.split())), np.uint64)
     opens = np.ones(len(codes), bool)
@@ -79,7 +80,7 @@ def template_windows(text: str, size: int) -> Iterator[tuple[np.ndarray, np.ndar
     unit = kinds == UNIT
     unit[1:] &= number[:-1]
     unit[0] = False
-    name = (kinds == CAPITALISED) & ~opens
+    capitalised = kinds == CAPITALISED
     template = np.where(number, NUMBER_SLOT, np.where(unit, UNIT_SLOT, literals))
 
     def hashed(tokens: np.ndarray, wanted: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -93,9 +94,10 @@ def template_windows(text: str, size: int) -> Iterator[tuple[np.ndarray, np.ndar
         return total[at], at, literals
 
     yield hashed(template, None)
-    if name.any():
-        named = np.convolve(name, np.ones(size, int))[size - 1:size - 1 + n] > 0
-        yield hashed(np.where(name, NAME_SLOT, template), named)
+    for added, names in ((capitalised & ~opens, capitalised & ~opens), (capitalised & opens, capitalised)):
+        if added.any():
+            named = np.convolve(added, np.ones(size, int))[size - 1:size - 1 + n] > 0
+            yield hashed(np.where(names, NAME_SLOT, template), named)
 
 
 def window_rows(texts: DataFrame, size: int, listed: np.ndarray | None = None) -> DataFrame:

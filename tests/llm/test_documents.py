@@ -299,3 +299,15 @@ def test_leaks_are_found_through_new_values_but_not_through_inconsistent_ones(sp
     kept = decontamination.keep_uncontaminated(documents, benchmark)
     assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6, 7] and kept.columns == documents.columns
     assert decontamination.leaked_items(documents, benchmark.limit(0)).count() == 0
+
+
+def test_leaks_with_merged_values_changed_values_and_names_that_open_sentences(spark):
+    apples = "Tom picks 3 apples and 4 more on the way home, so how many apples does he have in his basket now?"
+    walk = ("A man walks 12 km in 3 hours along the river and then rests for 3 days because his feet hurt, after which he "
+            "goes on to the village where his brother keeps a shop that sells bread and milk to all who pass by each morning.")
+    eats = "Alice has 5 apples. Alice eats 2 of them. Alice gives the others to a friend. How many apples does the friend get?"
+    benchmark = spark.createDataFrame([(1, apples), (2, walk), (3, eats)], "item_id long, text string")
+    texts = [apples.replace("3", "5").replace("4", "5"), walk.replace("12 km in 3 hours", "3 km in 4 hours"),
+             eats.replace("Alice", "Maria")]
+    leaks = decontamination.leaked_items(frame(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in leaks) == [(0, 1), (1, 2), (2, 3)]
