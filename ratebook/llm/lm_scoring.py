@@ -1,149 +1,190 @@
-"""Fluency scores by masked pseudo-likelihood: how well each token follows from both its neighbours.
+"""Fluency scores by pseudo-likelihood: how well each token follows from its neighbours.
 
-Tokens are the most frequent words of the corpus and classes of endings for all others. Spark
-counts every window of three tokens in the whole corpus; as there are few kinds of token, the
-counts hold all that a network on such windows can learn, and the driver trains it on them in
-numpy. Its predictions for every pair of neighbours form one small table, which is broadcast.
+Every word of the corpus is a token of its own. Spark counts all words and all pairs of
+neighbours, and texts are joined with these counts. A token's log-probability is the mean of two:
+given its left neighbour and given its right one. Each takes one off the count of the pair and
+gives what that frees to all words by their frequency (absolute discounting). So a pair or a word
+that occurs once, maybe only in the text that is scored, says no more than an unseen one.
+
+With T(l) the distinct followers of l among N tokens, that is
+P(w | l) = (n(l, w) - 1) / n(l) + T(l) / n(l) * n(w) / N. Its logarithm splits into a term for each
+word and one for each pair, and both are 0 for what occurs once. A text's score is a sum of those.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections import Counter
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.llm.common import SLICE_ROWS, slices
+from ratebook.llm.common import SLICE_ROWS, slices, spread_join, text_key
 from ratebook.sources.scratch import saved
 
-#: Token 0 stands before and after a text, then come endings, then words.
-EDGE, ENDINGS = 0, 31
-#: Distinct words that a task counts before it passes them on.
-FLUSH = 1 << 18
-WIDTH, LEARNING_RATE = 32, 0.05
+#: Stands before and after a text; stands beside a word that is counted by itself.
+EDGE, ALONE = 0, 1
+#: Tokens that a task counts before it passes them on, and words it remembers.
+FLUSH, REMEMBERED = 1 << 20, 1 << 19
+#: Terms that every task gets; the others are joined.
+COMMON = 1 << 16
+TURN = 21
 
 
-class Vocabulary(dict):
-    """Word to token; words outside the list fall into a class by their last two letters."""
+class Tokens(dict):
+    """Word to 64-bit token."""
 
     def __missing__(self, word: str) -> int:
-        return 1 + zlib.crc32(word[-2:].encode("utf-8", "replace")) % ENDINGS
+        if len(self) >= REMEMBERED:
+            self.clear()
+        token = self[word] = xxhash.xxh64_intdigest(word.encode("utf-8", "replace")) | 2
+        return token
+
+
+TOKENS = Tokens()
 
 
 @dataclass(frozen=True)
 class Scorer:
-    words: list[str]
-    #: Log-probability by left neighbour, right neighbour and token.
-    table: np.ndarray
+    #: (key, n, term) of each word and pair that occurs more than once.
+    terms: DataFrame
+    #: Keys in order and terms of the most frequent of them.
+    common: tuple[np.ndarray, np.ndarray]
+    n_tokens: int
 
 
-def vocabulary(words: list[str]) -> Vocabulary:
-    return Vocabulary({w: 1 + ENDINGS + i for i, w in enumerate(words)})
+def token_ids(text: str | None) -> np.ndarray:
+    """The tokens of a text between two edges."""
+    return np.array([EDGE, *map(TOKENS.__getitem__, (text or "").lower().split()), EDGE], np.uint64)
 
 
-def frequent_words(documents: DataFrame, n: int) -> list[str]:
-    """The ``n`` most frequent lower-cased words of all texts; ties by name."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
-        rows = lambda: pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())],
-                                                  names=["word", "n"])
-        for batch in slices(batches):
-            for text in batch.column("text").to_pylist():
-                counts.update((text or "").lower().split())
-            if len(counts) > FLUSH:
-                yield rows()
-                counts.clear()
-        yield rows()
+def counted_items(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Left and right tokens of all pairs, then of all words by themselves. An edge counts once for a text."""
+    return np.concatenate([ids[:-1], ids[:-1]]), np.concatenate([ids[1:], np.full(len(ids) - 1, ALONE, np.uint64)])
 
-    counted = documents.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in counted.orderBy(F.desc("n"), "word").limit(n).collect()]
 
+def item_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return left ^ (right << np.uint64(TURN) | right >> np.uint64(64 - TURN))
 
-def window_codes(text: str | None, tokens: Vocabulary, kinds: int) -> np.ndarray:
-    """A number for each token and its neighbours: (left * kinds + right) * kinds + token."""
-    ids = np.array([EDGE, *map(tokens.__getitem__, (text or "").lower().split()), EDGE], np.int64)
-    return (ids[:-2] * kinds + ids[2:]) * kinds + ids[1:-1]
 
+def item_key(left: Column | str, right: Column | str) -> Column:
+    """The same key as a column."""
+    turned = F.shiftleft(right, TURN).bitwiseOR(F.shiftrightunsigned(right, 64 - TURN))
+    return F.col(left).bitwiseXOR(turned)
 
-def window_counts(documents: DataFrame, words: list[str]) -> np.ndarray:
-    """How often each window occurs in all texts: at most (tokens cubed) numbers reach the driver."""
-    kinds = 1 + ENDINGS + len(words)
 
+def item_counts(documents: DataFrame) -> DataFrame:
+    """(left, right, n) of each word and of each pair that occurs more than once."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, counts = vocabulary(words), np.zeros(kinds**3, np.int64)
+        def rows() -> pa.RecordBatch:
+            left, right = (np.concatenate(side) for side in zip(*waiting))
+            _, at, n = np.unique(item_keys(left, right), return_index=True, return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(left[at].view(np.int64)), pa.array(right[at].view(np.int64)),
+                                               pa.array(n)], names=["left", "right", "n"])
+
+        waiting, size = [], 0
         for batch in slices(batches):
             for text in batch.column("text").to_pylist():
-                np.add.at(counts, window_codes(text, tokens, kinds), 1)
-        found = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], names=["code", "n"])
-
-    rows = saved(documents.select("text").mapInArrow(count, "code long, n long")
-                 .groupBy("code").agg(F.sum("n").alias("n")), "windows").toArrow()
-    counts = np.zeros(kinds**3)
-    counts[rows["code"].to_numpy()] = rows["n"].to_numpy()
-    return counts.reshape(kinds**2, kinds)
-
-
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
-
-
-def train_network(counts: np.ndarray, steps: int = 200, seed: int = 0) -> np.ndarray:
-    """Fit the network to window counts and return its log-probabilities for every context.
-
-    Embeddings of the left and right neighbour are added, squashed and mapped to scores of all
-    tokens. Every step descends the loss over the whole corpus (Adam).
-    """
-    kinds = counts.shape[1]
-    r = np.random.default_rng(seed)
-    seen = counts.sum(1, keepdims=True)
-    total = max(seen.sum(), 1)
-    left, right = np.divmod(np.arange(kinds**2), kinds)
-    # Starts from the frequencies of tokens without context.
-    shape = [r.normal(0, 0.1, (kinds, WIDTH)), r.normal(0, 0.1, (kinds, WIDTH)), r.normal(0, 0.1, (WIDTH, kinds)),
-             np.log(counts.sum(0) + 1)]
-    mean, square = [np.zeros_like(p) for p in shape], [np.zeros_like(p) for p in shape]
-    for step in range(1, steps + 1):
-        hidden = np.tanh(shape[0][left] + shape[1][right])
-        error = (np.exp(log_softmax(hidden @ shape[2] + shape[3])) * seen - counts) / total
-        back = ((error @ shape[2].T) * (1 - hidden**2)).reshape(kinds, kinds, WIDTH)
-        for i, g in enumerate([back.sum(1), back.sum(0), hidden.T @ error, error.sum(0)]):
-            mean[i] += 0.1 * (g - mean[i])
-            square[i] += 0.001 * (g * g - square[i])
-            shape[i] -= LEARNING_RATE * (mean[i] / (1 - 0.9**step)) / (np.sqrt(square[i] / (1 - 0.999**step)) + 1e-9)
-    return log_softmax(np.tanh(shape[0][left] + shape[1][right]) @ shape[2] + shape[3]).astype(np.float32)
-
-
-def train(documents: DataFrame, n_words: int = 64) -> Scorer:
-    """Learn from every text of ``documents``. Without texts all tokens are equally likely."""
-    words = frequent_words(documents, n_words)
-    return Scorer(words, train_network(window_counts(documents, words)).ravel())
+                ids = token_ids(text)
+                if len(ids) > 2:
+                    waiting.append(counted_items(ids))
+                    size += len(ids)
+                if size > FLUSH:
+                    yield rows()
+                    waiting, size = [], 0
+        if waiting:
+            yield rows()
+
+    counted = documents.select("text").mapInArrow(count, "left long, right long, n long")
+    return saved(counted.groupBy("left", "right").agg(F.sum("n").alias("n"))
+                 .filter((F.col("n") > 1) | (F.col("right") == ALONE)), "item-counts")
+
+
+def train(documents: DataFrame) -> Scorer:
+    """Learn from every text of ``documents``."""
+    counts = item_counts(documents)
+    words = counts.filter(F.col("right") == ALONE)
+    total = words.agg(F.sum("n")).first()[0] or 0
+    pairs = counts.filter(F.col("right") != ALONE)
+
+    # Distinct neighbours of a word: its count less what its pairs repeat.
+    def repeats(side: str) -> DataFrame:
+        return pairs.groupBy(F.col(side).alias("word")).agg(F.sum(F.col("n") - 1).alias(f"{side}_repeats"))
+
+    distinct = lambda side: F.col("n") - F.coalesce(f"{side}_repeats", F.lit(0))
+    words = saved(words.filter("n > 1").select(F.col("left").alias("word"), "n")
+                  .join(repeats("left"), "word", "left").join(repeats("right"), "word", "left")
+                  .select("word", "n", distinct("left").alias("followers"), distinct("right").alias("leaders")), "words")
+
+    joined = spread_join(pairs, words.select(F.col("word").alias("left"), F.col("n").alias("n_left"), "followers"), "left")
+    joined = spread_join(joined, words.select(F.col("word").alias("right"), F.col("n").alias("n_right"), "leaders"), "right")
+    gain = lambda distinct, n: F.log1p((F.col("n") - 1) * F.lit(float(total + 1)) / F.col(distinct) / F.col(n))
+    terms = saved(
+        joined.select(item_key("left", "right").alias("key"), "n",
+                      ((gain("followers", "n_right") + gain("leaders", "n_left")) / 2).alias("term"))
+        .unionByName(words.withColumn("right", F.lit(ALONE).cast("long"))
+                     .select(item_key("word", "right").alias("key"), "n",
+                             ((F.log("followers") + F.log("leaders")) / 2).alias("term"))), "terms")
+    common = terms.orderBy(F.desc("n"), "key").limit(COMMON).select("key", "term").toArrow()
+    keys, values = common["key"].to_numpy().view(np.uint64), common["term"].to_numpy()
+    order = np.argsort(keys)
+    return Scorer(terms, (keys[order], values[order]), total)
 
 
 def with_pseudo_likelihood(documents: DataFrame, scorer: Scorer, into: str = "fluency") -> DataFrame:
     """``documents`` with the struct ``into``: n_tokens, log_likelihood (a sum) and per_token (its mean).
 
-    NULL and wordless texts have no tokens, a sum of 0 and a NULL mean.
+    The end of a text is predicted like a token and counts in the mean. NULL and wordless texts
+    have no tokens, a sum of 0 and a NULL mean.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(scorer)
+    shared = documents.sparkSession.sparkContext.broadcast(scorer.common)
+
+    def looked_up(text: str | None) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+        """Number of tokens, keys, whether each is common, and its term if so."""
+        ids = token_ids(text)
+        keys, (known, terms) = item_keys(*counted_items(ids)), shared.value
+        if len(ids) == 2 or not len(known):
+            return len(ids) - 2, keys[:0] if len(ids) == 2 else keys, np.zeros(len(keys), bool), np.zeros(len(keys))
+        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        return len(ids) - 2, keys, known[at] == keys, terms[at]
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            rows, found = [], []
+            for row, text in enumerate(batch.column("text").to_pylist()):
+                n, keys, common, _ = looked_up(text)
+                if n:
+                    found.append(keys[~common])
+                    rows.append(np.full(len(found[-1]), row))
+            if rows:
+                yield pa.RecordBatch.from_arrays([batch.column("text_key").take(pa.array(np.concatenate(rows))),
+                                                  pa.array(np.concatenate(found).view(np.int64))], names=["text_key", "key"])
 
     def score(texts: pa.Array) -> pa.Array:
-        tokens, kinds = vocabulary(shared.value.words), 1 + ENDINGS + len(shared.value.words)
         sizes, sums = [], []
         for start in range(0, len(texts), SLICE_ROWS):
             for text in texts.slice(start, SLICE_ROWS).to_pylist():
-                found = shared.value.table[window_codes(text, tokens, kinds)]
-                sizes.append(len(found))
-                sums.append(float(found.sum(dtype=np.float64)))
-        means = [s / n if n else None for s, n in zip(sums, sizes)]
-        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(sums, pa.float64()), pa.array(means, pa.float64())],
-                                          ["n_tokens", "log_likelihood", "per_token"])
-
-    udf = F.arrow_udf(score, "n_tokens long, log_likelihood double, per_token double").asNondeterministic()
-    return documents.withColumn(into, udf("text"))
+                n, _, common, terms = looked_up(text)
+                sizes.append(n)
+                sums.append(float(terms[common].sum()) if n else 0.0)
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(sums, pa.float64())], ["n", "sum"])
+
+    keyed = documents.select(text_key().alias("text_key"), "text")
+    # Equal texts add up under one key, so the sum is shared among them.
+    copies = keyed.groupBy("text_key").agg(F.count("*").alias("copies"))
+    joined = (keyed.mapInArrow(rare, "text_key long, key long").join(scorer.terms.select("key", "term"), "key")
+              .groupBy("text_key").agg(F.sum("term").alias("term")))
+    rest = joined.join(copies, "text_key").select(F.col("text_key").alias("_text_key"), (F.col("term") / F.col("copies")).alias("_rest"))
+    udf = F.arrow_udf(score, "n long, sum double").asNondeterministic()
+    scored = spread_join(documents.withColumns({"_text_key": text_key(), "_common": udf("text")}), rest, "_text_key", "left")
+    n = F.col("_common.n")
+    total = F.when(n > 0, F.col("_common.sum") + F.coalesce("_rest", F.lit(0.0))
+                   - (n + 1) * math.log(scorer.n_tokens + 1)).otherwise(0.0)
+    return (scored.withColumn("_sum", total)
+            .withColumn(into, F.struct(n.alias("n_tokens"), F.col("_sum").alias("log_likelihood"),
+                                       F.when(n > 0, F.col("_sum") / (n + 1)).alias("per_token")))
+            .drop("_text_key", "_common", "_rest", "_sum"))

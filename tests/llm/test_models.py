@@ -1,6 +1,8 @@
 """Fluency scores and paragraph sketches on hand-made texts, odd ones included."""
 
+import math
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ def frame(spark, texts):
 def test_ordered_text_is_more_likely_than_shuffled_text(spark):
     r = random.Random(1)
     texts = [" ".join(r.choices(LINES, k=30)) for _ in range(60)]
-    scorer = lm_scoring.train(frame(spark, texts), n_words=8)
+    scorer = lm_scoring.train(frame(spark, texts))
     shuffled = [" ".join(r.sample(t.split(), len(t.split()))) for t in texts]
     odd = [None, "", " \n", "unseen", "the " * 50_000]
     got = lm_scoring.with_pseudo_likelihood(frame(spark, texts + shuffled + odd), scorer).orderBy("doc_id").collect()
@@ -29,6 +31,41 @@ def test_ordered_text_is_more_likely_than_shuffled_text(spark):
     assert lm_scoring.with_pseudo_likelihood(empty, lm_scoring.train(empty)).count() == 0
 
 
+def test_nonsense_with_the_same_endings_is_less_likely(spark):
+    r = random.Random(3)
+    # Made-up words, far more than a short list of frequent ones holds.
+    nouns = ["".join(r.choices("bcdfglmnprst", k=5)) + "ing" for _ in range(400)]
+    phrases = [" ".join(r.choices(nouns, k=4)) for _ in range(300)]
+    texts = [" ".join(r.choices(phrases, k=20)) for _ in range(200)]
+    nonsense = [" ".join("zq" + w[::-1][3:] + "ing" for w in t.split()) for t in texts[:20]]
+    mixed = [" ".join(r.sample(t.split(), len(t.split()))) for t in texts[:20]]
+    scorer = lm_scoring.train(frame(spark, texts))
+    got = lm_scoring.with_pseudo_likelihood(frame(spark, texts[:20] + mixed + nonsense + texts[:1]), scorer)
+    scores = [row.fluency.per_token for row in got.orderBy("doc_id").collect()]
+    assert min(scores[:20]) > max(scores[20:40]) and min(scores[20:40]) > max(scores[40:60])
+    assert abs(scores[60] - scores[0]) < 1e-9
+
+
+def test_scores_follow_the_formula_with_and_without_common_terms(spark, monkeypatch):
+    texts = ["a b a b c", "b a c", "a b", "c c a"]
+    chains = [["", *t.split(), ""] for t in texts]
+    pairs = Counter(p for c in chains for p in zip(c, c[1:]))
+    words = Counter(w for c in chains for w in c[:-1])
+    total = sum(words.values()) + 1
+
+    def chance(pair, word, given, side):
+        distinct = sum(p[side] == given for p in pairs)
+        return ((max(pairs[pair] - 1, 0) + distinct * max(words[word], 1) / total) / words[given])
+
+    expected = [sum(math.log(chance(p, p[1], p[0], 0)) + math.log(chance(p, p[0], p[1], 1)) for p in zip(c, c[1:])) / 2
+                for c in chains]
+    for common in (1, 1 << 16):
+        monkeypatch.setattr(lm_scoring, "COMMON", common)
+        got = lm_scoring.with_pseudo_likelihood(frame(spark, texts), lm_scoring.train(frame(spark, texts)))
+        sums = [row.fluency.log_likelihood for row in got.orderBy("doc_id").collect()]
+        assert all(abs(a - b) < 1e-9 for a, b in zip(sums, expected))
+
+
 def test_every_differing_paragraph_is_recovered(spark):
     r = random.Random(2)
     many = "\n".join(f"line {r.random()}" for _ in range(900))
