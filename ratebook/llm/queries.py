@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.llm import (decontamination, language_id, lm_scoring, packing, pii, sharding, simhash, token_counts, url_filter)
+from ratebook.llm import (decontamination, filter_audit, language_id, lm_scoring, packing, pii, sharding, simhash,
+                          token_counts, url_filter)
 from ratebook.llm.common import text_key
 from ratebook.sources.scratch import saved
 from ratebook.sources.store import new_work_folder
@@ -99,3 +100,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint of every document and the group of near duplicates it is in."""
     groups = simhash.near_duplicate_groups(read(spark, folder, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five document filters removes, by language, in every order they could run in."""
+    counts = filter_audit.failure_counts(read(spark, folder, "documents"), read(spark, folder, "labels"))
+    return filter_audit.audit(saved(counts, "failure-counts"))
