@@ -128,6 +128,7 @@ def window_rows(texts: DataFrame, size: int, listed: np.ndarray | None = None) -
                     pa.array(np.concatenate(hashes).view(np.int64)), pa.array(np.concatenate(places)),
                     pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(words).view(np.int64)))],
                     names=["id", "text_key", "template", "position", "words"])
+        CODES.clear()  # later stages run in the same worker
 
     id_type = texts.schema["id"].dataType.simpleString()
     return texts.mapInArrow(run, f"id {id_type}, text_key long, template long, position long, words array<long>")

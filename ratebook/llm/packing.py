@@ -123,17 +123,20 @@ def packed_part(rows: pa.Table, capacity: int, turn: int) -> pa.Table:
 def pack(cut: DataFrame, capacity: int, part_size: int = 4096, rounds: int = 3) -> DataFrame:
     """``cut`` with the ``sequence_id`` and ``offset`` of each piece.
 
-    ``cut`` needs doc_id, piece and length, at most ``capacity``; its other columns are kept. A
-    sequence is filled from offset 0 without gaps. ``part_size`` bounds what a task holds.
+    ``cut`` needs ``length``, at most ``capacity``; its other columns are kept, and only lengths go
+    through the packing. A sequence is filled from offset 0 without gaps. ``part_size`` bounds what a
+    task holds. Parts that still miss their bound after ``rounds`` keep their sequences: all pieces are
+    placed, in slightly more sequences than the bound asks for.
     """
     def parts(rows: DataFrame, turn: int) -> DataFrame:
         return rows.groupBy("part").applyInArrow(lambda t: packed_part(t, capacity, turn), rows.schema)
 
-    cut = saved(cut, "pieces")
+    # The saved numbers tell pieces apart even where documents repeat.
+    cut = saved(cut.withColumn("_row", F.monotonically_increasing_id()), "pieces")
     n = max(1, -(-cut.count() // part_size))
     zero = F.lit(0).cast("long")
-    dealt = cut.withColumns({"part": F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(n)),
-                             "sequence_id": zero, "offset": zero, "gap": zero})
+    dealt = cut.select("_row", "length", F.pmod(F.xxhash64("_row"), F.lit(n)).alias("part"),
+                       zero.alias("sequence_id"), zero.alias("offset"), zero.alias("gap"))
     packed = saved(parts(dealt, 0), "packed")
     done = []
     for turn in range(1, rounds):
@@ -144,4 +147,5 @@ def pack(cut: DataFrame, capacity: int, part_size: int = 4096, rounds: int = 3)
         done.append(packed.filter("gap = 0"))
         pooled = uncertain.withColumn("part", F.pmod(F.xxhash64("part"), F.lit(-(-n // POOLED))))
         packed = saved(parts(pooled, turn), "packed")
-    return functools.reduce(DataFrame.unionByName, done, packed).drop("part", "gap")
+    places = functools.reduce(DataFrame.unionByName, done, packed).select("_row", "sequence_id", "offset")
+    return cut.join(places, "_row").drop("_row")
