@@ -198,6 +198,59 @@ def verify_draft(cat, files: DataFrame, stale: DataFrame, winners: DataFrame) ->
     return flagged, mismatches
 
 
+def entry_cells(cat) -> DataFrame:
+    """Draft price cells on current maps, with ``patchable``: whether a published cell of that tier exists.
+
+    Prices reach a draft only through published cells, so other cells keep what they hold.
+    """
+    latest = versions.published_entries(cat.rate_entries, cat.pack_versions)
+    sides = [versions.element_cells(versions.on_current_maps(entries, cat.map_versions), cat.rate_elements, cat.rate_params)
+             for entries in (versions.draft_entries(cat.rate_entries), latest)]
+    published = sides[1].select(*ENTRY_KEY, "tier").distinct().withColumn("patchable", F.lit(True))
+    return (sides[0].select(*ENTRY_KEY, *schemas.CELL_KEY, "value").join(published, [*ENTRY_KEY, "tier"], "left")
+            .fillna(False, ["patchable"]))
+
+
+def rival_prices(cat, prices: DataFrame) -> DataFrame:
+    """Prices of one file that may meet in a cell and differ: only these can lose against each other.
+
+    ``prices`` holds distinct (file_id, service, destination, tariff). Prices meet where a source key
+    comes twice in a file or where several source keys lead to one entry; an index of such entries
+    keeps all other lines from fanning out. Adds the entry's key and ``map_tier``.
+    """
+    targets = resolved_packs(cat)
+    several = (targets.select(*ENTRY_KEY, *schemas.SOURCE_KEY).distinct()
+               .groupBy(*ENTRY_KEY).agg(F.count("*").alias("_sources")).filter("_sources > 1"))
+    shared = targets.join(several, ENTRY_KEY, "left_semi")
+    key = ["file_id", *schemas.SOURCE_KEY]
+    twice = prices.groupBy(*key).agg(F.count("*").alias("_prices")).filter("_prices > 1")
+    meeting = (prices.join(shared, list(schemas.SOURCE_KEY))
+               .unionByName(prices.join(twice, key, "left_semi").join(targets, list(schemas.SOURCE_KEY))).distinct())
+    differing = (meeting.groupBy("file_id", *ENTRY_KEY).agg(F.min("tariff").alias("_low"), F.max("tariff").alias("_high"))
+                 .filter("_low <> _high"))
+    return meeting.join(differing, ["file_id", *ENTRY_KEY], "left_semi")
+
+
+def unheld_prices(cat, prices: DataFrame, rivals: DataFrame) -> DataFrame:
+    """Prices that the patched drafts would not hold, with the cell and the value it would have.
+
+    For source keys that reach no pack with a later version these are the rows of ``rate_mismatches``,
+    found without patching anything: a price is lost where the draft has a cell that no patch reaches
+    and that holds another value, or where a higher price of the file takes the cell.
+    """
+    cells = cat.derived("entry_cells", lambda: entry_cells(cat))
+    fits = C.tier_matches(F.col("map_tier"), F.col("tier"))
+    found = ["file_id", *schemas.SOURCE_KEY, *ENTRY_KEY, "tier", "tariff", "value"]
+    kept = (cells.filter("NOT patchable AND value IS NOT NULL").join(resolved_packs(cat), ENTRY_KEY).filter(fits)
+            .select(*schemas.SOURCE_KEY, *ENTRY_KEY, "tier", "value").distinct())
+    unreached = prices.join(kept, list(schemas.SOURCE_KEY)).filter(F.col("tariff").cast(schemas.VALUE) != F.col("value"))
+    meeting = rivals.join(cells.filter("patchable").drop("value"), ENTRY_KEY).filter(fits)
+    cell = ["file_id", *schemas.CELL_KEY]
+    highest = meeting.groupBy(*cell).agg(F.max("tariff").cast(schemas.VALUE).alias("value"))
+    beaten = meeting.join(highest, cell).filter(F.col("tariff").cast(schemas.VALUE) < F.col("value"))
+    return unreached.select(*found).unionByName(beaten.select(*found)).distinct()
+
+
 def redate_drafts(pack_versions: DataFrame, add_packs: DataFrame) -> DataFrame:
     """Move draft headers of ADD packs to their file's effective date.
 

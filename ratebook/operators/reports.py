@@ -157,7 +157,8 @@ def pending_reach(cat) -> tuple[DataFrame, DataFrame]:
     err, has_draft) per reached pack with a published version).
     """
     pending = cat.tariff_files.filter(F.col("status") == C.PENDING).select("file_id", "effective_at")
-    reached = resolve.reached_packs(cat, pending, unique=False)
+    reached = (resolve.file_lines(cat.tariff_lines, pending).select("file_id", *schemas.SOURCE_KEY).distinct()
+               .join(resolve.source_packs(cat), list(schemas.SOURCE_KEY)).select("file_id", "pack_id").distinct())
     latest = versions.latest_version(cat.pack_versions)
     rows = (reached.join(latest, "pack_id").join(pending, "file_id")
             .select("file_id", "pack_id", "effective_at", "has_draft",

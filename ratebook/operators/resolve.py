@@ -8,6 +8,8 @@ where dates matter), so the same plan serves one file or a batch of files.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,6 +89,16 @@ def expand_lines(lines: DataFrame, mapping: DataFrame, files: DataFrame) -> Data
             .join(distinct_mapping(mapping), list(schemas.SOURCE_KEY)))
 
 
+def keys_with_codes(lines: DataFrame, mapping: DataFrame, files: DataFrame) -> DataFrame:
+    """Distinct (file_id, service, destination) of the files' lines with the codes that decide their packs.
+
+    A key fans out to its distinct codes here, not to every zone it covers.
+    """
+    codes = mapping.select(*schemas.SOURCE_KEY, "package_code", "service_code", "usage_code").distinct()
+    keys = file_lines(lines, files).select("file_id", *schemas.SOURCE_KEY).distinct()
+    return keys.join(codes, list(schemas.SOURCE_KEY))
+
+
 def lookup_unique(lines: DataFrame, mapping: DataFrame, catalogue_codes: DataFrame,
                   files: DataFrame) -> DataFrame:
     """Package, service and usage ids of the mapping rows the files' lines reach.
@@ -94,7 +106,7 @@ def lookup_unique(lines: DataFrame, mapping: DataFrame, catalogue_codes: DataFra
     No match gives NULL; a code with several ids fails the query.
     Columns: file_id, package_code, service_code, usage_code and the three ids.
     """
-    codes = (expand_lines(lines, mapping, files)
+    codes = (keys_with_codes(lines, mapping, files)
              .select("file_id", "package_code", "service_code", "usage_code").distinct())
     for kind, code_col, _ in LINK_KINDS:
         codes = codes.join(code_id_counts(catalogue_codes, kind, code_col), code_col, "left")
@@ -109,23 +121,34 @@ def link_packs(keyed: DataFrame, plan_links: DataFrame, map_versions: DataFrame)
     return keyed.join(links, ["package_id", "service_id", "usage_id"])
 
 
-def reached_packs(cat, files: DataFrame, unique: bool = True) -> DataFrame:
+def reached_packs(cat, files: DataFrame) -> DataFrame:
     """(file_id, pack_id) for every pack the files' lines reach through current plan links.
 
-    With ``unique`` a code carried by several ids is an error; without, it
-    matches each id.
+    A code carried by several ids is an error.
     """
-    if unique:
-        keyed = lookup_unique(cat.tariff_lines, cat.tariff_mapping, cat.catalogue_codes, files)
-    else:
-        keyed = (expand_lines(cat.tariff_lines, cat.tariff_mapping, files)
-                 .select("file_id", "package_code", "service_code", "usage_code").distinct())
-        for kind, code_col, id_col in LINK_KINDS:
-            keyed = keyed.join(codes_of(cat.catalogue_codes, kind, code_col, id_col), code_col)
+    keyed = lookup_unique(cat.tariff_lines, cat.tariff_mapping, cat.catalogue_codes, files)
     return (link_packs(keyed, cat.plan_links, cat.map_versions)
             .select("file_id", "pack_id").distinct())
 
 
+def source_packs(cat) -> DataFrame:
+    """Distinct (service, destination, pack_id): the packs a source key reaches; several ids match each."""
+    keyed = cat.tariff_mapping.select(*schemas.SOURCE_KEY, "package_code", "service_code", "usage_code").distinct()
+    for kind, code_col, id_col in LINK_KINDS:
+        keyed = keyed.join(codes_of(cat.catalogue_codes, kind, code_col, id_col), code_col)
+    return (link_packs(keyed, cat.plan_links, cat.map_versions)
+            .select(*schemas.SOURCE_KEY, "pack_id").distinct())
+
+
+def ambiguous_keys(cat, files: DataFrame) -> DataFrame:
+    """Distinct (file_id, service, destination) whose package, service or usage code several ids carry."""
+    keys, found = keys_with_codes(cat.tariff_lines, cat.tariff_mapping, files), []
+    for kind, code_col, _ in LINK_KINDS:
+        several = code_id_counts(cat.catalogue_codes, kind, code_col).filter(F.col(f"_{code_col}_n") > 1)
+        found.append(keys.join(several, code_col, "left_semi").select("file_id", *schemas.SOURCE_KEY))
+    return functools.reduce(DataFrame.unionByName, found).distinct()
+
+
 def affected_packs(cat, files: DataFrame) -> DataFrame:
     """Packs each file reaches, with the latest published version, its date and the action.
 
@@ -133,10 +156,14 @@ def affected_packs(cat, files: DataFrame) -> DataFrame:
     version drop out. action is 'ERR' when that version starts after the
     file's date, else 'ADD'.
     """
+    return with_action(cat, reached_packs(cat, files), files)
+
+
+def with_action(cat, reach: DataFrame, files: DataFrame) -> DataFrame:
+    """``affected_packs`` for packs that are known to be reached (file_id, pack_id)."""
     latest = cat.derived("latest_version", lambda: versions.latest_version(cat.pack_versions)).select(
         "pack_id", F.col("latest_version").alias("version"), "valid_from")
-    return (reached_packs(cat, files)
-            .join(latest, "pack_id")
+    return (reach.join(latest, "pack_id")
             .join(files.select("file_id", "effective_at"), "file_id")
             .select("file_id", "pack_id", "version", "valid_from", "effective_at",
                     C.pack_action(F.col("valid_from"), F.col("effective_at")).alias("action")))

@@ -14,6 +14,7 @@ from ratebook import schemas
 from ratebook.functions import columns as C
 from ratebook.operators import resolve
 from ratebook.operators.numbering import with_running_total
+from ratebook.sources.scratch import saved
 
 TEXT_LIMIT = 256
 UNMAPPED_TEXT = "the catalogue has no place for some of the prices"
@@ -141,48 +142,51 @@ def requeue_stranded_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return queue, updated
 
 
+def conflict_keys(lines: DataFrame, mapping: DataFrame, files: DataFrame) -> DataFrame:
+    """Distinct (file_id, service, destination) of lines that reach a target with several tariffs in their file.
+
+    Only two things can give a target several tariffs: a source key that the file prices twice, or a
+    target that several source keys share. An index of shared targets finds the latter, so that lines
+    fan out to those alone. Targets without a tier never conflict.
+    """
+    targets = resolve.distinct_mapping(mapping).filter(F.col("tier").isNotNull())
+    shared = targets.join(targets.groupBy(*schemas.TARGET_KEY).agg(F.count("*").alias("_sources")).filter("_sources > 1"),
+                          list(schemas.TARGET_KEY), "left_semi")
+    keys = (resolve.file_lines(lines, files).groupBy("file_id", *schemas.SOURCE_KEY)
+            .agg(F.min("tariff").alias("lowest"), F.max("tariff").alias("highest")))
+    twice = (keys.filter("lowest <> highest")
+             .join(targets.select(*schemas.SOURCE_KEY).distinct(), list(schemas.SOURCE_KEY), "left_semi"))
+    reaching = keys.join(shared, list(schemas.SOURCE_KEY))
+    contested = (reaching.groupBy("file_id", *schemas.TARGET_KEY)
+                 .agg(F.min("lowest").alias("_lowest"), F.max("highest").alias("_highest")).filter("_lowest <> _highest"))
+    return (reaching.join(contested, ["file_id", *schemas.TARGET_KEY], "left_semi")
+            .select("file_id", *schemas.SOURCE_KEY)
+            .unionByName(twice.select("file_id", *schemas.SOURCE_KEY)).distinct())
+
+
 def validate_files(lines: DataFrame, mapping: DataFrame, files: DataFrame) -> dict[str, DataFrame]:
     """Validate a set of files against the mapping.
 
-    Returns frames: ``verdicts`` (file_id, status, unmapped_lines,
-    conflict_keys, error_text), ``unmapped`` (lines to flag 10) and
-    ``conflicts`` (open lines of conflicting keys, to flag 40, only for files
-    that are not already rejected with 10).
+    Returns frames: ``verdicts`` (file_id, status, unmapped_lines, conflict_keys, error_text),
+    ``unmapped`` (lines to flag 10) and ``conflicts`` (keys whose open lines to flag 40, only for files
+    that are not already rejected with 10). Faulty lines are found once and saved.
     """
     file_ids = files.select("file_id").distinct()
-    mine = resolve.file_lines(lines, file_ids)
-    unmapped = resolve.unmapped_lines(mine, mapping)
+    unmapped = saved(resolve.unmapped_lines(resolve.file_lines(lines, file_ids), mapping), "unmapped")
     unmapped_counts = unmapped.groupBy("file_id").agg(F.count("*").alias("unmapped_lines"))
+    rejected = unmapped.select("file_id").distinct()
+    conflicts = saved(conflict_keys(lines, mapping, file_ids.join(rejected, "file_id", "left_anti")), "conflicts")
+    key_counts = conflicts.groupBy("file_id").agg(F.count("*").alias("conflict_keys"))
 
-    targets = (resolve.expand_lines(lines, mapping, file_ids)
-               .filter(F.col("tier").isNotNull())
-               .groupBy("file_id", *schemas.TARGET_KEY)
-               .agg(F.count_distinct("tariff").alias("tariff_count"))
-               .filter(F.col("tariff_count") > 1)
-               .drop("tariff_count"))
-    conflict_keys = (resolve.expand_lines(lines, mapping, file_ids)
-                     .join(targets, ["file_id", *schemas.TARGET_KEY], "left_semi")
-                     .select("file_id", "service", "destination").distinct())
-    key_counts = conflict_keys.groupBy("file_id").agg(F.count("*").alias("conflict_keys"))
-
-    verdicts = (file_ids.join(unmapped_counts, "file_id", "left").join(key_counts, "file_id", "left")
-                .select("file_id",
-                        F.coalesce("unmapped_lines", F.lit(0)).cast("long").alias("unmapped_lines"),
-                        F.coalesce("conflict_keys", F.lit(0)).cast("long").alias("conflict_keys")))
     status = (F.when(F.col("unmapped_lines") > 0, F.lit(C.UNMAPPED))
               .when(F.col("conflict_keys") > 0, F.lit(C.SEVERAL_TARIFFS))
               .otherwise(F.lit(C.OPEN)))
     text = (F.when(F.col("unmapped_lines") > 0, F.lit(UNMAPPED_TEXT))
             .when(F.col("conflict_keys") > 0, F.lit(SEVERAL_TARIFFS_TEXT)))
-    verdicts = verdicts.select(
-        "file_id", status.cast("int").alias("status"), "unmapped_lines",
-        F.when(F.col("unmapped_lines") > 0, F.lit(0)).otherwise(F.col("conflict_keys"))
-        .cast("long").alias("conflict_keys"),
-        text.alias("error_text"))
-    rejected_40 = verdicts.filter(F.col("status") == C.SEVERAL_TARIFFS).select("file_id")
-    conflicts = (mine.filter(C.is_open()).join(rejected_40, "file_id", "left_semi")
-                 .join(conflict_keys, ["file_id", "service", "destination"], "left_semi")
-                 .select("file_id", "service", "destination").distinct())
+    verdicts = (file_ids.join(unmapped_counts, "file_id", "left").join(key_counts, "file_id", "left")
+                .fillna(0, ["unmapped_lines", "conflict_keys"])
+                .select("file_id", status.cast("int").alias("status"), "unmapped_lines", "conflict_keys",
+                        text.alias("error_text")))
     return {"verdicts": verdicts, "unmapped": unmapped, "conflicts": conflicts}
 
 

@@ -1,8 +1,8 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the stored tables.
 
-Jobs that work on one tariff file take the next file in the queue (the first
-pending file by effective date, then id); ``apply_file`` takes the first
-validated file. Jobs that change tables take a ``store`` to read from and commit to.
+Jobs that work on one tariff file take its ``file_id``. Without one they take the
+next file in the queue (the first pending file by effective date, then id), and
+``apply_file`` and ``write_result`` the first validated file. Jobs that change tables take a ``store`` to read from and commit to.
 Without one they use a fresh store layered over the given folder, below the
 session's shared checkpoint folder, so the input folder is never written.
 """
@@ -10,6 +10,7 @@ session's shared checkpoint folder, so the input folder is never written.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +19,13 @@ from ratebook import schemas
 from ratebook.functions import columns as C
 from ratebook.operators import draft, publish, reports, resolve, upkeep, validate, versions
 from ratebook.plans import apply as apply_plan
-from ratebook.plans import queue
+from ratebook.plans import queue, rejections, steps
+from ratebook.sources import ingest, mapping, tables, xml
 from ratebook.sources import store as store_mod
-from ratebook.sources import tables
 from ratebook.sources.scratch import saved
 from ratebook.sources.store import APPEND, REPLACE
 from ratebook.sources.tables import Catalogue
+from ratebook.streaming import file_queue
 
 # Fixed publication stamp so that repeated runs give equal rows.
 RUN_USER = "ratebook"
@@ -39,10 +41,9 @@ def writable(spark, root, store=None) -> store_mod.Store:
     return store or store_mod.Store(spark, store_mod.new_work_folder(spark, "store"), base=root)
 
 
-def _store_flags(store, cat: Catalogue, keys: DataFrame, code: int, **more) -> None:
-    """Set ``code`` on the lines with these keys, and commit that together with other changes."""
-    lines = validate.flag_lines(cat.tariff_lines, validate.flags_for(keys, code))
-    store.commit({"tariff_lines": (REPLACE, lines), **more})
+def _flags(keys: DataFrame, code: int) -> tuple[str, DataFrame]:
+    """The change that sets ``code`` on the lines with these keys."""
+    return APPEND, validate.flags_for(keys, code)
 
 
 def next_file(cat: Catalogue, status: int = C.PENDING) -> int | None:
@@ -52,11 +53,17 @@ def next_file(cat: Catalogue, status: int = C.PENDING) -> int | None:
     return None if row is None else int(row.file_id)
 
 
-def _one_file(cat: Catalogue, status: int = C.PENDING) -> DataFrame:
+def chosen_file(cat: Catalogue, file_id: int | None = None, status: int = C.PENDING) -> DataFrame:
+    """(file_id, effective_at) of the file that a job works on: the one asked for, or the next with ``status``."""
     def build():
-        f = next_file(cat, status)
+        f = next_file(cat, status) if file_id is None else file_id
         return apply_plan.files_frame(cat, [] if f is None else [f])
-    return cat.derived(f"file_{status}", build)
+    return cat.derived(f"file_{status}_{file_id}", build)
+
+
+def _id_of(files: DataFrame) -> int | None:
+    row = files.first()
+    return None if row is None else int(row.file_id)
 
 
 def _add_packs(cat, files):
@@ -123,10 +130,9 @@ def match_tier(spark, root):
                               tables.scan_table(spark, root, "rate_params"))
 
 
-def classify_packs(spark, root):
+def classify_packs(spark, root, file_id=None):
     cat = catalogue(spark, root)
-    f = next_file(cat)
-    row = cat.tariff_files.filter(F.col("file_id") == F.lit(f)).select("effective_at").first()
+    row = chosen_file(cat, file_id).first()
     return versions.classify_packs(cat.pack_versions, row.effective_at if row else None)
 
 
@@ -164,223 +170,223 @@ def assign_ids(spark, root):
 
 # One file -----------------------------------------------------------------------
 
-def open_lines(spark, root):
+def open_lines(spark, root, file_id=None):
     cat = catalogue(spark, root)
-    return validate.open_lines(cat.tariff_lines, next_file(cat))
+    return validate.open_lines(cat.tariff_lines, _id_of(chosen_file(cat, file_id)))
 
 
-def validated_file(spark, root):
+def validated_file(spark, root, file_id=None):
     cat = catalogue(spark, root)
-    f = next_file(cat, C.OPEN)
+    f = next_file(cat, C.OPEN) if file_id is None else file_id
     return validate.validated_file(cat.tariff_files, -1 if f is None else f)
 
 
-def expand_lines(spark, root):
+def expand_lines(spark, root, file_id=None):
     cat = catalogue(spark, root)
-    return resolve.expand_lines(cat.tariff_lines, cat.tariff_mapping, _one_file(cat)).drop("file_id")
+    return resolve.expand_lines(cat.tariff_lines, cat.tariff_mapping, chosen_file(cat, file_id)).drop("file_id")
 
 
-def overlay_lines(spark, root):
+def overlay_lines(spark, root, file_id=None):
     cat = catalogue(spark, root)
-    return resolve.overlay_lines(cat.tariff_lines, cat.tariff_mapping, next_file(cat))
+    return resolve.overlay_lines(cat.tariff_lines, cat.tariff_mapping, _id_of(chosen_file(cat, file_id)))
 
 
-def lookup_unique(spark, root):
+def lookup_unique(spark, root, file_id=None):
     cat = catalogue(spark, root)
     return resolve.lookup_unique(cat.tariff_lines, cat.tariff_mapping, cat.catalogue_codes,
-                                 _one_file(cat)).drop("file_id")
+                                 chosen_file(cat, file_id)).drop("file_id")
 
 
-def affected_packs(spark, root):
+def affected_packs(spark, root, file_id=None):
     cat = catalogue(spark, root)
-    return resolve.affected_packs(cat, _one_file(cat)).drop("file_id")
+    return resolve.affected_packs(cat, chosen_file(cat, file_id)).drop("file_id")
 
 
-def stale_lines(spark, root):
+def stale_lines(spark, root, file_id=None):
     cat = catalogue(spark, root)
-    files = _one_file(cat)
+    files = chosen_file(cat, file_id)
     return draft.stale_lines(cat, files, resolve.affected_packs(cat, files))
 
 
-def conflicting_targets(spark, root):
+def conflicting_targets(spark, root, file_id=None):
     cat = catalogue(spark, root)
-    return validate.conflicting_targets(cat.tariff_lines, cat.tariff_mapping, _one_file(cat)).drop("file_id")
+    return validate.conflicting_targets(cat.tariff_lines, cat.tariff_mapping, chosen_file(cat, file_id)).drop("file_id")
 
 
-def conflicting_sources(spark, root):
+def conflicting_sources(spark, root, file_id=None):
     cat = catalogue(spark, root)
-    return validate.conflicting_sources(cat.tariff_lines, cat.tariff_mapping, _one_file(cat)).drop("file_id")
+    return validate.conflicting_sources(cat.tariff_lines, cat.tariff_mapping, chosen_file(cat, file_id)).drop("file_id")
 
 
-def validate_mapping(spark, root, store=None):
-    """Flag 10 the next file's lines without a mapping; returns the verdict."""
+def validate_mapping(spark, root, store=None, file_id=None):
+    """Flag 10 the file's lines without a mapping; returns the verdict."""
     store = writable(spark, root, store)
     cat = store.catalogue()
-    f = next_file(cat)
-    unmapped = saved(resolve.unmapped_lines(cat.tariff_lines.filter(F.col("file_id") == F.lit(f)),
-                                            cat.tariff_mapping), "unmapped")
-    _store_flags(store, cat, unmapped, C.UNMAPPED)
+    files = chosen_file(cat, file_id)
+    unmapped = saved(resolve.unmapped_lines(resolve.file_lines(cat.tariff_lines, files), cat.tariff_mapping), "unmapped")
+    store.commit({"line_flags": _flags(unmapped, C.UNMAPPED)})
     n = unmapped.agg(F.count("*").alias("n"))
-    return n.select(F.lit(f).cast("long").alias("file_id"),
+    return n.select(F.lit(_id_of(files)).cast("long").alias("file_id"),
                     F.when(F.col("n") == 0, 1).otherwise(0).cast("int").alias("valid"),
                     F.col("n").cast("long").alias("flagged_lines"))
 
 
-def validate_unique_tariff(spark, root, store=None):
-    """Flag 40 the next file's open lines that give one target several tariffs; returns the verdict."""
+def validate_unique_tariff(spark, root, store=None, file_id=None):
+    """Flag 40 the file's open lines that give one target several tariffs; returns the verdict."""
     store = writable(spark, root, store)
     cat = store.catalogue()
-    files = _one_file(cat)
-    f = next_file(cat)
+    files = chosen_file(cat, file_id)
     sources = saved(validate.conflicting_sources(cat.tariff_lines, cat.tariff_mapping, files), "sources")
-    _store_flags(store, cat, sources, C.SEVERAL_TARIFFS)
     flagged = (resolve.file_lines(cat.tariff_lines, files).filter(C.is_open())
                .join(sources, ["file_id", "service", "destination"], "left_semi"))
-    n_src = sources.agg(F.count("*").alias("s"))
-    n_lines = flagged.agg(F.count("*").alias("n"))
-    return (n_src.join(n_lines, how="inner")
-            .select(F.lit(f).cast("long").alias("file_id"),
-                    F.when(F.col("s") > 0, 1).otherwise(0).cast("int").alias("conflict"),
-                    F.col("n").cast("long").alias("flagged_lines")))
+    counts = saved(sources.agg(F.count("*").alias("s")).join(flagged.agg(F.count("*").alias("n")), how="inner"), "counts")
+    store.commit({"line_flags": _flags(sources, C.SEVERAL_TARIFFS)})
+    return counts.select(F.lit(_id_of(files)).cast("long").alias("file_id"),
+                         F.when(F.col("s") > 0, 1).otherwise(0).cast("int").alias("conflict"),
+                         F.col("n").cast("long").alias("flagged_lines"))
 
 
-def flag_lines(spark, root):
-    """Flag 40 the lines of the next file whose tariff is missing (an example key set)."""
+def flag_lines(spark, root, file_id=None):
+    """Flag 40 the lines of the file whose tariff is missing (an example key set)."""
     cat = catalogue(spark, root)
-    f = next_file(cat)
-    keys = (cat.tariff_lines.filter((F.col("file_id") == F.lit(f)) & F.col("tariff").isNull())
+    keys = (resolve.file_lines(cat.tariff_lines, chosen_file(cat, file_id)).filter(F.col("tariff").isNull())
             .select("file_id", "service", "destination"))
     return validate.flag_lines(cat.tariff_lines, validate.flags_for(keys, C.SEVERAL_TARIFFS))
 
 
-def set_file_status(spark, root):
+def set_file_status(spark, root, file_id=None, code=C.PUBLISHED, text="published"):
     cat = catalogue(spark, root)
-    return validate.set_one_file_status(cat.tariff_files, next_file(cat), C.PUBLISHED, "published")
+    return validate.set_one_file_status(cat.tariff_files, _id_of(chosen_file(cat, file_id)), code, text)
 
 
-def redate_drafts(spark, root):
+def redate_drafts(spark, root, file_id=None):
     cat = catalogue(spark, root)
-    files = _one_file(cat)
-    affected, _ = _add_packs(cat, files)
+    affected, _ = _add_packs(cat, chosen_file(cat, file_id))
     add = affected.filter(F.col("action") == "ADD").select("pack_id", "effective_at")
     return draft.redate_drafts(cat.pack_versions, add)
 
 
-def packs_without_draft(spark, root):
+def packs_without_draft(spark, root, file_id=None):
     cat = catalogue(spark, root)
-    affected, _ = _add_packs(cat, _one_file(cat))
+    affected, _ = _add_packs(cat, chosen_file(cat, file_id))
     return draft.packs_without_draft(cat.pack_versions, affected).select("pack_id")
 
 
-def proposed_rates(spark, root):
+def proposed_rates(spark, root, file_id=None):
     cat = catalogue(spark, root)
-    files = _one_file(cat)
+    files = chosen_file(cat, file_id)
     _, add = _add_packs(cat, files)
     return draft.proposed_rates(cat, files, add).drop("file_id")
 
 
-def draft_targets(spark, root):
+def draft_targets(spark, root, file_id=None):
     cat = catalogue(spark, root)
-    files = _one_file(cat)
+    files = chosen_file(cat, file_id)
     _, add = _add_packs(cat, files)
     return draft.draft_targets(cat, files, add).drop("file_id").distinct()
 
 
 def _winners(cat, files):
-    _, add = _add_packs(cat, files)
-    return draft.winning_rates(draft.target_candidates(cat, draft.proposed_candidates(cat, files, add)))
+    return apply_plan.file_winners(cat, files, _add_packs(cat, files)[1])
 
 
-def patch_draft_rates(spark, root, store=None):
-    """Draft cells with the next file's prices; they are stored only when the file publishes."""
+def patch_draft_rates(spark, root, store=None, file_id=None):
+    """Draft cells with the file's prices; the changed ones are stored only if the file would publish."""
     store = writable(spark, root, store)
     cat = store.catalogue()
-    result = _apply_next(cat)
-    winners = result.winners.drop("file_id")
-    if C.PUBLISHED in result.statuses.values():
-        store.commit({"rate_params": (REPLACE, draft.patch_cells(cat.rate_params, winners))})
-    return draft.patch_cells(draft.draft_cells(cat).select(*schemas.CELL_KEY, "value"), winners)
+    files = chosen_file(cat, file_id)
+    winners = saved(_winners(cat, files), "winners")
+    cells = saved(draft.patch_cells(draft.draft_cells(cat), winners.drop("file_id")), "cells")
+    judgement = apply_plan.judge(cat, apply_plan.read_requests(cat, files), files)
+    if not judgement.outcomes.filter(F.col("status") == C.PUBLISHED).isEmpty():
+        store.commit({"draft_prices": (APPEND, apply_plan.draft_prices(cat, winners))})
+    return cells.select(*schemas.CELL_KEY, "value")
 
 
-def rate_mismatches(spark, root):
+def rate_mismatches(spark, root, file_id=None):
     cat = catalogue(spark, root)
-    return draft.rate_mismatches(cat, _one_file(cat)).drop("file_id")
+    return draft.rate_mismatches(cat, chosen_file(cat, file_id)).drop("file_id")
 
 
-def verify_draft(spark, root, store=None):
-    """Flag 30 the next file's lines that its patched draft does not hold, and store each mismatch."""
+def verify_draft(spark, root, store=None, file_id=None):
+    """Flag 30 the file's lines that its patched draft does not hold, and store each mismatch."""
     store = writable(spark, root, store)
     cat = store.catalogue()
-    files = _one_file(cat)
+    files = chosen_file(cat, file_id)
     stale = draft.stale_lines(cat, files, resolve.affected_packs(cat, files))
     flagged, mismatches = draft.verify_draft(cat, files, stale, _winners(cat, files))
     flagged = saved(flagged, "flagged")
-    _store_flags(store, cat, flagged, C.DRAFT_MISMATCH, draft_mismatches=(APPEND, mismatches))
+    store.commit({"line_flags": _flags(flagged, C.DRAFT_MISMATCH), "draft_mismatches": (APPEND, mismatches)})
     return flagged
 
 
-def effective_rate(spark, root):
+def effective_rate(spark, root, file_id=None):
     cat = catalogue(spark, root)
-    return draft.reached_published_cells(cat, _one_file(cat)).select(
+    return draft.reached_published_cells(cat, chosen_file(cat, file_id)).select(
         "pack_id", "zone_id", "time_band_id", "rate_type_id", "tier", "service", "destination",
         "tariff", "value",
         C.effective_rate(F.col("tariff"), F.col("value")).alias("rate")).distinct()
 
 
-def preview_file_changes(spark, root):
+def preview_file_changes(spark, root, file_id=None):
     cat = catalogue(spark, root)
-    cells = draft.reached_published_cells(cat, _one_file(cat)).filter(F.col("tariff").isNotNull())
+    cells = draft.reached_published_cells(cat, chosen_file(cat, file_id)).filter(F.col("tariff").isNotNull())
     new = F.col("tariff").cast(schemas.VALUE)
     return (cells.filter(F.col("value").isNull() | (F.col("value") != new))
             .select("pack_id", "zone_id", "time_band_id", "rate_type_id", "tier",
                     F.col("value").alias("old_value"), new.alias("new_value")).distinct())
 
 
-def _apply_next(cat):
-    return apply_plan.apply_files(cat, _one_file(cat), user=RUN_USER, now=RUN_TIME)
+def _apply(cat, file_id=None):
+    return apply_plan.apply_files(cat, chosen_file(cat, file_id), user=RUN_USER, now=RUN_TIME)
 
 
-def _publish_step(spark, root, store, step: str) -> DataFrame:
-    """Append to its table what one step of publishing the next file adds; returns the step's rows."""
+def _publish_step(spark, root, store, file_id, step: str) -> DataFrame:
     store = writable(spark, root, store)
-    published = _apply_next(store.catalogue()).published
-    store.commit({apply_plan.PUBLISH_STEPS[step]: (APPEND, apply_plan.published_rows(published, step))})
-    return published[step]
+    return steps.publish_step(store, _id_of(chosen_file(store.catalogue(), file_id)), step, RUN_USER, RUN_TIME)
 
 
-def publish_headers(spark, root, store=None):
-    return _publish_step(spark, root, store, "headers")
+def publish_headers(spark, root, store=None, file_id=None):
+    """Add the new version headers of the file's packs; with the other four steps this publishes the file."""
+    return _publish_step(spark, root, store, file_id, "headers")
 
 
-def publish_zones(spark, root, store=None):
-    return _publish_step(spark, root, store, "zones")
+def publish_zones(spark, root, store=None, file_id=None):
+    return _publish_step(spark, root, store, file_id, "zones")
 
 
-def publish_entries(spark, root, store=None):
-    return _publish_step(spark, root, store, "entries")
+def publish_entries(spark, root, store=None, file_id=None):
+    return _publish_step(spark, root, store, file_id, "entries")
 
 
-def publish_elements(spark, root, store=None):
-    return _publish_step(spark, root, store, "elements").drop("pack_id")
+def publish_elements(spark, root, store=None, file_id=None):
+    return _publish_step(spark, root, store, file_id, "elements").drop("pack_id")
 
 
-def publish_params(spark, root, store=None):
-    return _publish_step(spark, root, store, "params").select("old_element_id", "slot", "tier", "value")
+def publish_params(spark, root, store=None, file_id=None):
+    return _publish_step(spark, root, store, file_id, "params").select("old_element_id", "slot", "tier", "value")
 
 
-def relink_children(spark, root):
-    return _apply_next(catalogue(spark, root)).published["relink"]
+def relink_children(spark, root, store=None, file_id=None):
+    """The new id of every copied draft entry and element; the publish steps on ``store`` use the same."""
+    store = writable(spark, root, store)
+    return steps.id_map(store, _id_of(chosen_file(store.catalogue(), file_id)), RUN_USER, RUN_TIME)
 
 
-def change_counts(spark, root):
-    return _apply_next(catalogue(spark, root)).counts.drop("file_id")
+def change_counts(spark, root, file_id=None):
+    return _apply(catalogue(spark, root), file_id).counts.drop("file_id")
 
 
-def run_report(spark, root, store=None):
-    """What the next file does to each pack it reaches; a summary goes to the file's error text."""
+def run_report(spark, root, store=None, file_id=None):
+    """What the file does to each pack it reaches; a summary goes to its error text, its status stays."""
     store = writable(spark, root, store)
-    result = _apply_next(store.catalogue())
-    store.commit({"tariff_files": (REPLACE, result.catalogue.tariff_files)})
+    cat = store.catalogue()
+    result = _apply(cat, file_id)
+    # Nothing is published here, so the status has to stay and the text must not claim otherwise.
+    texts = apply_plan.OUTCOME_TEXT | {C.PUBLISHED: "ready to be published"}
+    summary = (apply_plan.trace_text(result.judgement.affected, result.judgement.outcomes.select("file_id", "status"), texts)
+               .drop("status").join(cat.tariff_files.select("file_id", "status"), "file_id"))
+    store.commit({"tariff_files": (REPLACE, validate.set_file_status(cat.tariff_files, summary))})
     return result.report
 
 
@@ -389,10 +395,9 @@ def run_report(spark, root, store=None):
 def reset_draft_prices(spark, root, store=None):
     """Return every draft cell to its published value, so that no leftover edit gets published."""
     store = writable(spark, root, store)
-    cat = store.catalogue()
-    cells = saved(upkeep.reset_draft_prices(cat), "reset")
-    changed = cells.filter("changed").select(*schemas.CELL_KEY, F.col("value").alias("rate"))
-    store.commit({"rate_params": (REPLACE, draft.patch_cells(cat.rate_params, changed))})
+    cells = saved(upkeep.reset_draft_prices(store.catalogue()), "reset")
+    changed = cells.filter("changed").select(*schemas.CELL_KEY, F.col("value").alias("rate"), apply_plan.stamp())
+    store.commit({"draft_prices": (APPEND, changed)})
     return cells
 
 
@@ -457,10 +462,12 @@ def pack_touch_counts(spark, root):
 
 def validate_pending_files(spark, root, store=None):
     """Judge every pending file and store the verdicts and the flags on faulty lines."""
-    store = writable(spark, root, store)
-    verdicts, after = queue.validate_pending_files(store.catalogue())
-    store.commit({name: (REPLACE, getattr(after, name)) for name in ("tariff_lines", "tariff_files")})
-    return verdicts.drop("error_text")
+    return queue.validate_pending_files(writable(spark, root, store))
+
+
+def rejection_report(spark, root):
+    """Why pending files would fail, fault by fault, each judged as if it were next in the queue."""
+    return rejections.rejection_report(catalogue(spark, root))
 
 
 def requeue_stranded_files(spark, root, store=None):
@@ -471,47 +478,43 @@ def requeue_stranded_files(spark, root, store=None):
     return listed
 
 
-def preview_pending_files(spark, root):
-    return queue.preview_pending_files(catalogue(spark, root), user=RUN_USER, now=RUN_TIME)
+def preview_pending_files(spark, root, store=None):
+    return queue.preview_pending_files(writable(spark, root, store), user=RUN_USER, now=RUN_TIME)
 
 
 def load_pending_files(spark, root, store=None):
     return queue.load_pending_files(writable(spark, root, store), user=RUN_USER, now=RUN_TIME)
 
 
-def _apply_validated(store, preview: bool = False) -> apply_plan.ApplyResult:
-    """Apply the first validated file and, unless this is a preview, commit all it changes."""
+def _apply_validated(store, file_id=None, preview: bool = False) -> apply_plan.ApplyResult:
+    """Apply a validated file and, unless this is a preview, commit all it changes."""
     cat = store.catalogue()
-    f = next_file(cat, C.OPEN)
+    f = next_file(cat, C.OPEN) if file_id is None else file_id
     validate.validated_file(cat.tariff_files, -1 if f is None else f)
-    result = apply_plan.apply_files(cat, apply_plan.files_frame(cat, [f]), user=RUN_USER, now=RUN_TIME)
+    result = _apply(cat, f)
     if not preview:
-        store.commit({"draft_mismatches": (APPEND, result.mismatches),
-                      **queue.committed_changes(cat, result.catalogue)})
+        store.commit({"draft_mismatches": (APPEND, result.mismatches), **result.changes})
     return result
 
 
-def apply_file(spark, root, store=None, preview: bool = False):
-    """Apply the first validated file; a preview returns the same row and stores nothing."""
-    result = _apply_validated(writable(spark, root, store), preview)
+def apply_file(spark, root, store=None, preview: bool = False, file_id=None):
+    """Apply a validated file, by default the first; a preview returns the same row and stores nothing."""
+    result = _apply_validated(writable(spark, root, store), file_id, preview)
     return result.outcomes.select("file_id", "status", "packs", "new_versions")
 
 
 # Uploads, staging upkeep and table transfer -------------------------------------
 
 def conform_upload_records(spark, root):
-    from ratebook.sources import ingest
     return ingest.conform_upload_records(tables.scan_table(spark, root, "tariff_uploads"))
 
 
-def ingest_tariff_uploads(spark, root):
-    """Type the uploads, register their files and stage the good lines in a fresh store."""
-    from ratebook.sources import ingest
-    uploads = tables.scan_table(spark, root, "tariff_uploads")
-    files = tables.scan_table(spark, root, "tariff_files")
+def ingest_tariff_uploads(spark, root, store=None):
+    """Type the uploads, register their files and stage the good lines."""
+    store = writable(spark, root, store)
+    uploads, files = store.read("tariff_uploads"), store.read("tariff_files")
     accepted, quarantine = ingest.ingest_tariff_uploads(uploads)
     registered = ingest.register_upload_files(uploads, files, publish.max_id(files, "file_id"))
-    store = writable(spark, root)
     store.commit({
         "upload_quarantine": (APPEND, quarantine),
         "tariff_lines": (APPEND, ingest.staged_lines(accepted, registered)),
@@ -522,7 +525,6 @@ def ingest_tariff_uploads(spark, root):
 
 def register_upload_files(spark, root, store=None):
     """Add every uploaded file to the queue as a pending one; returns the new rows."""
-    from ratebook.sources import ingest
     store = writable(spark, root, store)
     files = store.read("tariff_files")
     new = saved(ingest.register_upload_files(store.read("tariff_uploads"), files,
@@ -531,79 +533,74 @@ def register_upload_files(spark, root, store=None):
     return new
 
 
-def archive_finished_lines(spark, root):
-    """Move lines of finished files to the history table of a fresh store; returns them."""
-    from ratebook.sources import ingest
-    history, remaining = ingest.archive_finished_lines(tables.scan_table(spark, root, "tariff_lines"),
-                                                       tables.scan_table(spark, root, "tariff_files"))
-    store = writable(spark, root)
-    store.commit({"tariff_lines_history": (APPEND, history),
-                  "tariff_lines": (REPLACE, remaining)})
-    return store.read("tariff_lines_history")
+def archive_finished_lines(spark, root, store=None):
+    """Move lines of finished files to the history table; returns the lines moved."""
+    store = writable(spark, root, store)
+    store.merge_changes()  # the history takes lines with the status they have now
+    history, remaining = ingest.archive_finished_lines(store.read("tariff_lines"), store.read("tariff_files"))
+    history = saved(history, "history")
+    store.commit({"tariff_lines_history": (APPEND, history), "tariff_lines": (REPLACE, remaining)})
+    return history
 
 
-def build_mapping(spark, root):
+def build_mapping(spark, root, store=None):
     """Rebuild the mapping from the templates the stored mapping follows and store it."""
-    from ratebook.sources import mapping
-    codes = tables.scan_table(spark, root, "catalogue_codes")
-    templates = mapping.templates_from_mapping(tables.scan_table(spark, root, "tariff_mapping"))
-    built = mapping.build_mapping(templates, codes)
-    store = writable(spark, root)
+    store = writable(spark, root, store)
+    templates = mapping.templates_from_mapping(store.read("tariff_mapping"))
+    built = mapping.build_mapping(templates, store.read("catalogue_codes"))
     store.commit({"tariff_mapping": (REPLACE, built)})
     return store.read("tariff_mapping")
 
 
-def reload_table(spark, root):
-    """Empty and reload the mapping in a fresh store with the given rows; returns what is stored."""
-    rows = tables.scan_table(spark, root, "tariff_mapping")
-    store = writable(spark, root)
-    store.commit({"tariff_mapping": (REPLACE, rows)})
-    return store.read("tariff_mapping")
+def reload_table(spark, root, store=None, name="tariff_mapping", rows=None):
+    """Empty a table and load ``rows``, by default those stored below ``root``; returns what is stored."""
+    store = writable(spark, root, store)
+    store.commit({name: (REPLACE, tables.scan_table(spark, root, name) if rows is None else rows)})
+    return store.read(name)
 
 
 def export_xml_tables(spark, root):
-    from ratebook.sources import xml
     cat = catalogue(spark, root)
     return xml.export_xml_tables(cat.frames(), store_mod.new_work_folder(spark, "xml"))
 
 
-def import_xml_tables(spark, root):
+def import_xml_tables(spark, root, store=None):
     """Export the mapping as XML, read it back and store it; returns the rows read."""
-    from ratebook.sources import xml
     folder = store_mod.new_work_folder(spark, "xml")
     xml.export_xml_tables({"tariff_mapping": tables.scan_table(spark, root, "tariff_mapping")}, folder)
     back = xml.import_xml_tables(spark, folder, ["tariff_mapping"])["tariff_mapping"]
-    store = writable(spark, root)
+    store = writable(spark, root, store)
     store.commit({"tariff_mapping": (REPLACE, back)})
     return store.read("tariff_mapping")
 
 
-def poll_file_queue(spark, root):
-    """Judge every pending file of the registered-file stream once; returns file_id, status."""
-    from ratebook.streaming import file_queue
-    work = store_mod.new_work_folder(spark, "queue-stream")
+def poll_file_queue(spark, root, work=None):
+    """Judge every pending file of the registered-file stream once; returns file_id, status.
+
+    ``work`` keeps the stream's progress and verdicts: another call with it goes on from there.
+    """
+    work = work or store_mod.new_work_folder(spark, "queue-stream")
     return file_queue.poll_file_queue(spark, tables.table_path(root, "tariff_files"),
                                       tables.scan_table(spark, root, "tariff_lines"),
                                       tables.scan_table(spark, root, "tariff_mapping"), work)
 
 
-def publish_file_versions(spark, root, store=None):
-    """Copy the drafts of the packs the next file reaches into new versions; rows added per table."""
+def publish_file_versions(spark, root, store=None, file_id=None):
+    """Copy the drafts of the packs a file reaches into new versions; rows added per table."""
     store = writable(spark, root, store)
-    cat = store.catalogue()
-    result = _apply_next(cat)
-    store.commit(queue.committed_changes(cat, result.catalogue))
-    step = F.create_map(*[F.lit(x) for pair in apply_plan.PUBLISH_STEPS.items() for x in pair])[F.col("step")]
-    return result.counts.select(step.alias("table_name"), "row_count").filter("table_name IS NOT NULL")
+    result = _apply(store.catalogue(), file_id)
+    store.commit(result.changes)
+    table = F.create_map(*[F.lit(x) for pair in apply_plan.PUBLISH_STEPS.items() for x in pair])[F.col("step")]
+    return result.counts.select(table.alias("table_name"), "row_count").filter("table_name IS NOT NULL")
 
 
-def write_result(spark, root, store=None):
-    """Apply the first validated file and save all it changes, the file queue last.
+def write_result(spark, root, store=None, file_id=None):
+    """Apply a validated file and save all it changes, the file queue last.
 
     Returns the stored row count of every table that a file can change.
     """
     store = writable(spark, root, store)
-    _apply_validated(store)
-    rows = [(name, store.read(name).count())
-            for name in ("tariff_lines", *queue.PACK_TABLES, "draft_mismatches", "tariff_files")]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    _apply_validated(store, file_id)
+    counts = [store.read(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+              for name in ("tariff_lines", *apply_plan.PUBLISH_STEPS.values(), "draft_mismatches", "tariff_files")]
+    return functools.reduce(DataFrame.unionByName, counts)

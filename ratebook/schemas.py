@@ -74,6 +74,11 @@ DRAFT_MISMATCHES = _schema(
     ("file_id", _L), ("service", _S), ("destination", _S), ("pack_id", _L), ("zone_id", _L),
     ("time_band_id", _L), ("rate_type_id", _L), ("tier", _I), ("tariff", TARIFF), ("value", VALUE),
 )
+# Statuses set on staged lines, and values set on draft cells with the time in microseconds; the last one counts.
+LINE_FLAGS = _schema(("file_id", _L), ("service", _S), ("destination", _S), ("code", _I))
+DRAFT_PRICES = _schema(("element_id", _L), ("slot", _I), ("tier", _I), ("rate", VALUE), ("set_at", _L))
+# Steps of publishing a file that are done, and the folder with the rows of all its steps.
+PUBLISH_STEPS = _schema(("file_id", _L), ("step", _S), ("folder", _S))
 
 TABLES: dict[str, T.StructType] = {
     "tariff_uploads": TARIFF_UPLOADS,
@@ -91,6 +96,9 @@ TABLES: dict[str, T.StructType] = {
     "tariff_lines_history": TARIFF_LINES_HISTORY,
     "upload_quarantine": UPLOAD_QUARANTINE,
     "draft_mismatches": DRAFT_MISMATCHES,
+    "line_flags": LINE_FLAGS,
+    "draft_prices": DRAFT_PRICES,
+    "publish_steps": PUBLISH_STEPS,
 }
 
 # Tables that make up the job's state; the order is the order of a commit,

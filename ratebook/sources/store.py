@@ -1,113 +1,117 @@
-"""A folder of Parquet tables that a run changes by appending or replacing whole tables.
+"""Tables that runs change, with one plain folder of Parquet per run.
 
-Layout under ``root``::
+Layout::
 
-    <table>/c<commit>-<run>/part-*.parquet  one segment per change
-    _commits/commit=<n>/part-*.parquet      (table, path) rows: every table's segments
+    <root>/run-000001/pack_versions.parquet        the whole table, as the run left it
+    <root>/run-000001/rate_entries-added.parquet   rows that the run added
+    <root>/run-000001/_FINISHED                    written last
 
-A table not named by any commit is read from the base folder (``<name>.parquet``),
-which is never written. A commit writes the changed tables' new segments first,
-the file queue last, and then its list of segments. The list is a single file, which appears
-whole or not at all, so a run that stops before it leaves the store as it was and a retry
-redoes the change. Nothing is ever overwritten. One writer at a time is assumed.
+Single changes to the two largest tables are kept beside them: ``line_flags`` sets the status of staged
+lines and ``draft_prices`` the value of draft cells. Reading applies them, so a run writes only what it
+changes; ``merge_changes`` rewrites both tables now and then.
+
+Tables that no run changed are read from the folder ``base``, which is never written. A run writes
+the file queue last of its tables; a run without ``_FINISHED`` was stopped and is ignored, so doing
+it again repairs it. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook import schemas
+from ratebook.operators import draft, validate
 from ratebook.sources import tables
-from ratebook.sources.scratch import ensure_checkpoint_dir, new_work_folder, scratch_root
+from ratebook.sources.scratch import new_work_folder
 from ratebook.sources.tables import Catalogue
 
 APPEND = "append"
 REPLACE = "replace"
+WHOLE, ADDED, FINISHED = ".parquet", "-added.parquet", "_FINISHED"
 
 
 class Store:
-    """Tables under ``root`` layered over read-only tables in ``base``."""
+    """The tables below ``base`` as changed by the runs ``earlier`` and then by those below ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None, earlier: tuple[str, ...] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base.rstrip("/") if base else None
+        self.earlier = earlier
+
+    def trial(self) -> "Store":
+        """A store with the same tables, whose changes leave this one as it is."""
+        return Store(self.spark, new_work_folder(self.spark, "trial"), self.base, tuple(self._runs()))
 
     # Reading -------------------------------------------------------------
-    def _segments(self) -> tuple[int, dict[str, list[str]]]:
-        try:
-            commits = self.spark.read.parquet(f"{self.root}/_commits")
-        except AnalysisException:
-            return 0, {}
-        last = commits.agg(F.max("commit")).first()[0]
-        if last is None:
-            return 0, {}
-        rows = commits.filter(F.col("commit") == last).orderBy("seq").collect()
-        segments: dict[str, list[str]] = {}
-        for r in rows:
-            segments.setdefault(r.table, [])
-            if r.path is not None:
-                segments[r.table].append(r.path)
-        return int(last), segments
-
-    def _paths(self, name: str, segments: dict[str, list[str]]) -> list[str] | None:
-        if name in segments:
-            return segments[name]
-        if self.base and tables.table_exists(self.spark, tables.table_path(self.base, name)):
-            return [tables.table_path(self.base, name)]
-        return None
+    def _listed(self, pattern: str) -> list[str]:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
+        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
+        return sorted(str(f.getPath()) for f in found or ())
+
+    def _runs(self) -> list[str]:
+        """Folders of finished runs, oldest first."""
+        return [*self.earlier, *(f.rsplit("/", 1)[0] for f in self._listed(f"{self.root}/run-*/{FINISHED}"))]
+
+    def _paths(self, name: str, files: list[str]) -> list[str]:
+        base = tables.table_path(self.base, name) if self.base else None
+        paths = [base] if base and tables.table_exists(self.spark, base) else []
+        for file in files:
+            if file.endswith(f"/{name}{WHOLE}"):
+                paths = [file]
+            elif file.endswith(f"/{name}{ADDED}"):
+                paths.append(file)
+        return paths
+
+    def _files(self) -> list[str]:
+        return [file for run in self._runs() for file in self._listed(f"{run}/*.parquet")]
 
     def read(self, name: str) -> DataFrame:
-        """The table as of the latest commit, with its declared schema."""
-        _, segments = self._segments()
-        paths = self._paths(name, segments)
-        if not paths:
-            return tables.empty_table(self.spark, name)
-        return tables.read_parquet(self.spark, paths, name)
+        """The table as the last finished run left it, with its declared schema."""
+        return self._read(name, self._files())
+
+    def _read(self, name: str, files: list[str]) -> DataFrame:
+        paths = self._paths(name, files)
+        rows = tables.read_parquet(self.spark, paths, name) if paths else tables.empty_table(self.spark, name)
+        kept_beside = {"tariff_lines": "line_flags", "rate_params": "draft_prices"}.get(name)
+        if not kept_beside or not self._paths(kept_beside, files):
+            return rows
+        changes = self._read(kept_beside, files)
+        if name == "tariff_lines":
+            # A line without mapping keeps that code, the lowest, whatever else is found.
+            return validate.flag_lines(rows, changes.groupBy("file_id", *schemas.SOURCE_KEY).agg(F.min("code").alias("code")))
+        return draft.patch_cells(rows, changes.groupBy(*schemas.CELL_KEY).agg(F.max_by("rate", "set_at").alias("rate")))
 
     def catalogue(self) -> Catalogue:
-        _, segments = self._segments()
-        frames = {}
-        for name in schemas.CATALOGUE_TABLES:
-            paths = self._paths(name, segments)
-            frames[name] = (tables.read_parquet(self.spark, paths, name) if paths
-                            else tables.empty_table(self.spark, name))
-        return Catalogue(**frames)
+        files = self._files()
+        return Catalogue(**{name: self._read(name, files) for name in schemas.CATALOGUE_TABLES})
 
     # Writing -------------------------------------------------------------
-    def commit(self, changes: dict[str, tuple[str, DataFrame]]) -> int:
-        """Apply appends and replacements to tables; returns the commit number.
+    def commit(self, changes: dict[str, tuple[str, DataFrame]]) -> str:
+        """Store the changes of one run; returns its folder.
 
-        ``changes`` maps a table name to (APPEND or REPLACE, rows). Rows are
-        written in their declared column order; an empty frame replaces a
-        table with nothing.
+        ``changes`` maps a table name to (APPEND or REPLACE, rows). Rows are written in their declared
+        column order; an empty frame replaces a table with nothing.
         """
-        last, segments = self._segments()
-        n, run = last + 1, uuid.uuid4().hex[:8]
-        order = [t for t in schemas.TABLES if t in changes and t != "tariff_files"]
-        if "tariff_files" in changes:
-            order.append("tariff_files")
-        new_segments = {t: list(p) for t, p in segments.items()}
-        for name in order:
-            mode, df = changes[name]
+        started = self._listed(f"{self.root}/run-*")
+        number = int(started[-1].rsplit("-", 1)[1]) + 1 if started else 1
+        run = f"{self.root}/run-{number:06d}"
+        for name in sorted(changes, key=lambda name: name == "tariff_files"):
+            mode, rows = changes[name]
             declared = schemas.TABLES[name]
-            path = f"{self.root}/{name}/c{n:06d}-{run}"
-            df.select(*[F.col(f.name).cast(f.dataType) for f in declared.fields]) \
-                .write.parquet(path)
-            current = self._paths(name, segments) or []
-            new_segments[name] = (current + [path]) if mode == APPEND else [path]
-        for name in list(new_segments):
-            if name not in segments and name not in changes:
-                new_segments.pop(name)
-        rows = []
-        for name, paths in new_segments.items():
-            rows.extend((name, p, i) for i, p in enumerate(paths))
-            if not paths:
-                rows.append((name, None, 0))
-        (self.spark.createDataFrame(rows, "table string, path string, seq int")
-         .coalesce(1).write.mode("append").parquet(f"{self.root}/_commits/commit={n}"))
-        return n
+            (rows.select(*[F.col(f.name).cast(f.dataType) for f in declared.fields])
+             .write.parquet(f"{run}/{name}{ADDED if mode == APPEND else WHOLE}"))
+        # The marker makes all of it visible at once.
+        done = self.spark._jvm.org.apache.hadoop.fs.Path(f"{run}/{FINISHED}")
+        done.getFileSystem(self.spark._jsc.hadoopConfiguration()).create(done).close()
+        return run
+
+    def merge_changes(self) -> None:
+        """Write flags and draft prices that are kept beside their tables into them."""
+        files, merged = self._files(), {}
+        for name, beside in (("tariff_lines", "line_flags"), ("rate_params", "draft_prices")):
+            if self._paths(beside, files) and not self._read(beside, files).isEmpty():
+                merged |= {name: (REPLACE, self._read(name, files)), beside: (REPLACE, tables.empty_table(self.spark, beside))}
+        if merged:
+            self.commit(merged)

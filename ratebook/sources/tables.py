@@ -104,6 +104,11 @@ class Catalogue:
     def replace(self, **frames: DataFrame) -> "Catalogue":
         return dataclasses.replace(self, **frames)
 
+    def sharing(self, other: "Catalogue", *derived: str) -> "Catalogue":
+        """This state with frames that were derived from another one and hold for both."""
+        self._derived.update({name: other._derived[name] for name in derived if name in other._derived})
+        return self
+
     def frames(self) -> dict[str, DataFrame]:
         return {f.name: getattr(self, f.name) for f in dataclasses.fields(self) if f.init}
 

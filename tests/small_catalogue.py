@@ -4,6 +4,8 @@ import datetime as dt
 from decimal import Decimal
 
 from ratebook import schemas
+from ratebook.sources import scratch, tables
+from ratebook.sources.store import Store
 from ratebook.sources.tables import Catalogue
 
 D = dt.datetime
@@ -33,3 +35,10 @@ def build(spark):
             (e, slot, tier, Decimal("1.0") if slot == 4 else Decimal("60"))
             for e in (1001, 2001) for slot in (1, 4) for tier in (1, 2)]),
     )
+
+
+def stored(cat, folder):
+    """A store over ``cat``, whose tables are written below ``folder``."""
+    for name, rows in cat.frames().items():
+        rows.write.parquet(tables.table_path(str(folder), name))
+    return Store(cat.spark, scratch.new_work_folder(cat.spark, "store"), base=str(folder))

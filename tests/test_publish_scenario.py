@@ -3,19 +3,23 @@
 import datetime as dt
 
 from ratebook.plans import apply as apply_plan
-from small_catalogue import build
+from small_catalogue import build, stored
 
 D = dt.datetime
 
 
-def test_file_publishes_new_version_with_its_price(spark):
-    cat = build(spark)
-    files = apply_plan.files_frame(cat, [1])
-    result = apply_plan.apply_files(cat, files, user="tester", now=D(2024, 6, 2))
-    assert result.statuses == {1: 100}
+def test_file_publishes_new_version_with_its_price(spark, tmp_path):
+    store = stored(build(spark), tmp_path)
+    cat = store.catalogue()
+    result = apply_plan.apply_files(cat, apply_plan.files_frame(cat, [1]), user="tester", now=D(2024, 6, 2))
+    assert [(r.file_id, r.status, r.new_versions) for r in result.outcomes.collect()] == [(1, 100, 1)]
     headers = result.published["headers"].collect()
     assert [(h.pack_id, h.version, h.valid_from) for h in headers] == [(10, 2, D(2024, 6, 1))]
-    new = result.catalogue
+    counts = {r.step: r.row_count for r in result.counts.collect()}
+    assert counts == {"stale_lines": 0, "patched_cells": 2, "mismatch_lines": 0, "headers": 1, "zones": 1, "entries": 1,
+                      "elements": 1, "params": 4}
+    store.commit(result.changes)
+    new = store.catalogue()
     v2_entries = new.rate_entries.filter("version = 2").collect()
     assert len(v2_entries) == 1 and v2_entries[0].entry_id > 2000
     v2_elements = new.rate_elements.filter(f"entry_id = {v2_entries[0].entry_id}").collect()

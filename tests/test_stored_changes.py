@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratebook import schemas
+from ratebook.operators import validate
 from ratebook.plans import jobs
 from ratebook.sources import scratch, store, tables
 from small_catalogue import build
@@ -79,13 +80,41 @@ def test_stranded_file_returns_to_the_queue(spark, stored):
     assert statuses(kept)[1] == [0]
 
 
-def test_publish_steps_append_their_rows(spark, stored):
+def test_five_publish_steps_store_what_applying_the_file_stores(spark, stored):
     root, kept = stored(pending(build(spark)))
-    rows = jobs.publish_params(spark, root, kept).collect()
-    assert {r.old_element_id for r in rows} == {2001} and len(rows) == 4
-    assert kept.read("rate_params").filter("element_id = 2002").count() == 4
-    assert jobs.publish_headers(spark, root, kept).first().version == 2
-    assert kept.read("pack_versions").count() == 3
+    whole = store.Store(spark, scratch.new_work_folder(spark, "store"), base=root)
+    whole.commit(jobs._apply(whole.catalogue()).changes)
+    assert jobs.publish_params(spark, root, kept).count() == jobs.publish_params(spark, root, kept).count() == 4
+    assert {r.new_id for r in jobs.relink_children(spark, root, kept).collect()} == {2001, 2002}
+    for step in (jobs.publish_zones, jobs.publish_headers, jobs.publish_elements):
+        assert step(spark, root, kept).count() == 1
+    assert statuses(kept)[1] == [0]
+    jobs.publish_entries(spark, root, kept)
+    for table in schemas.CATALOGUE_TABLES:
+        assert sorted(map(repr, kept.read(table).collect())) == sorted(map(repr, whole.read(table).collect()))
+    assert statuses(kept)[1] == [100]
+
+
+def test_a_report_leaves_the_file_to_be_published(spark, stored):
+    root, kept = stored(pending(build(spark)))
+    report = jobs.run_report(spark, root, kept).first()
+    assert (report.pack_id, report.action, report.prior_version, report.new_version) == (10, "ADD", 1, 2)
+    file = kept.read("tariff_files").first()
+    assert file.status == 0 and file.error_text == "ready to be published: 10 add 2024-01-01"
+    assert jobs.load_pending_files(spark, root, kept).first().status == 100
+    assert kept.read("pack_versions").filter("version = 2").count() == 1
+
+
+def test_a_file_can_be_chosen(spark, stored):
+    cat = pending(build(spark))
+    row = lambda name, *rows: getattr(cat, name).union(spark.createDataFrame(rows, schemas.TABLES[name]))
+    root, kept = stored(cat.replace(
+        tariff_files=row("tariff_files", (2, "f2", D(2024, 5, 1), D(2024, 7, 1), 2, None)),
+        tariff_lines=row("tariff_lines", (2, "Voice", "ALFA", Decimal("2.5"), None))))
+    assert {r.rate for r in jobs.proposed_rates(spark, root, file_id=2).collect()} == {Decimal("2.5")}
+    assert tuple(jobs.apply_file(spark, root, kept, file_id=2).first()) == (2, 100, 1, 1)
+    with pytest.raises(validate.FileNotValidated):
+        jobs.apply_file(spark, root, kept, file_id=1)
 
 
 def test_draft_edits_are_reset_once(spark, stored):
@@ -111,7 +140,7 @@ def test_missing_draft_is_opened_once(spark, stored):
 
 def test_unfinished_commit_is_ignored(spark, stored):
     root, kept = stored(build(spark))
-    kept.read("tariff_files").limit(0).write.parquet(f"{kept.root}/tariff_files/c000001-stopped")
+    kept.read("tariff_files").limit(0).write.parquet(f"{kept.root}/run-000001/tariff_files.parquet")
     assert kept.read("tariff_files").count() == 1
     jobs.requeue_stranded_files(spark, root, kept)
     assert statuses(kept)[1] == [0]
