@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ratebook import schemas
 from ratebook.operators import versions
 from ratebook.operators.numbering import with_running_total
+from ratebook.sources.scratch import saved
 
 
 def publishable_elements(rate_entries: DataFrame, rate_elements: DataFrame) -> DataFrame:
@@ -82,21 +83,16 @@ def draft_entry_ids(rate_entries: DataFrame) -> DataFrame:
         .select("entry_id", "new_id")
 
 
-def publish_plan(cat, publish_packs: DataFrame, patched_params: DataFrame, user: str, now,
-                 entry_base: int | None = None, element_base: int | None = None):
+def publish_plan(cat, publish_packs: DataFrame, patched_params: DataFrame, user: str, now) -> dict[str, DataFrame]:
     """All rows a publish appends, for packs published together.
 
     ``publish_packs`` holds (pack_id, effective_at), one row per pack.
     ``patched_params`` are the draft cells after patching. Returns a dict of
     DataFrames: headers, zones, entries, elements, params, relink; elements
     and params carry old ids and the pack_id besides the stored columns. New ids
-    start above ``entry_base`` and ``element_base`` (by default the highest
-    ids in the catalogue).
+    start above the highest ids in the catalogue.
     """
-    if entry_base is None:
-        entry_base = max_id(cat.rate_entries, "entry_id")
-    if element_base is None:
-        element_base = max_id(cat.rate_elements, "element_id")
+    entry_base, element_base = max_id(cat.rate_entries, "entry_id"), max_id(cat.rate_elements, "element_id")
     packs = publish_packs.select("pack_id", "effective_at")
     nextv = versions.next_version(cat.pack_versions).join(packs, "pack_id")
 
@@ -115,7 +111,7 @@ def publish_plan(cat, publish_packs: DataFrame, patched_params: DataFrame, user:
     groups = (distinct_entries(cat.rate_entries.join(packs, "pack_id", "left_semi"),
                                cat.rate_elements)
               .withColumn("_first", F.element_at("old_entry_ids", 1)))
-    groups = assign_ids(groups, ["_first"], entry_base, "entry_id")
+    groups = saved(assign_ids(groups, ["_first"], entry_base, "entry_id"), "new-entries")
     entries = (groups.join(nextv.select("pack_id", "next_version"), "pack_id")
                .select(*schemas.ENTRY_ATTRIBUTES, "entry_id",
                        F.col("next_version").alias("version"),
@@ -127,7 +123,7 @@ def publish_plan(cat, publish_packs: DataFrame, patched_params: DataFrame, user:
                    .join(packs, "pack_id", "left_semi"))
     elements_src = (cat.rate_elements.join(publishable.select("element_id", "pack_id"), "element_id")
                     .join(entry_map, F.col("entry_id") == F.col("old_entry_id")))
-    elements_ids = assign_ids(elements_src, ["element_id"], element_base, "new_element_id")
+    elements_ids = saved(assign_ids(elements_src, ["element_id"], element_base, "new_element_id"), "new-elements")
     elements = elements_ids.select(
         F.col("element_id").alias("old_element_id"), F.col("new_element_id").alias("element_id"),
         F.col("new_entry_id").alias("entry_id"), "quantity_id", "module_id",

@@ -152,8 +152,8 @@ def conflict_keys(lines: DataFrame, mapping: DataFrame, files: DataFrame) -> Dat
     targets = resolve.distinct_mapping(mapping).filter(F.col("tier").isNotNull())
     shared = targets.join(targets.groupBy(*schemas.TARGET_KEY).agg(F.count("*").alias("_sources")).filter("_sources > 1"),
                           list(schemas.TARGET_KEY), "left_semi")
-    keys = (resolve.file_lines(lines, files).groupBy("file_id", *schemas.SOURCE_KEY)
-            .agg(F.min("tariff").alias("lowest"), F.max("tariff").alias("highest")))
+    keys = saved(resolve.file_lines(lines, files).groupBy("file_id", *schemas.SOURCE_KEY)
+                 .agg(F.min("tariff").alias("lowest"), F.max("tariff").alias("highest")), "priced-keys")
     twice = (keys.filter("lowest <> highest")
              .join(targets.select(*schemas.SOURCE_KEY).distinct(), list(schemas.SOURCE_KEY), "left_semi"))
     reaching = keys.join(shared, list(schemas.SOURCE_KEY))

@@ -17,6 +17,8 @@ it again repairs it. One writer at a time is assumed.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,7 @@ class Store:
         self.root = root.rstrip("/")
         self.base = base.rstrip("/") if base else None
         self.earlier = earlier
+        self._known: dict[str, bool] = {}  # whether base has a table, whose schema was checked then
 
     def trial(self) -> "Store":
         """A store with the same tables, whose changes leave this one as it is."""
@@ -54,9 +57,16 @@ class Store:
         """Folders of finished runs, oldest first."""
         return [*self.earlier, *(f.rsplit("/", 1)[0] for f in self._listed(f"{self.root}/run-*/{FINISHED}"))]
 
+    def _in_base(self, name: str) -> bool:
+        if name not in self._known:
+            path = tables.table_path(self.base, name) if self.base else None
+            self._known[name] = bool(path and self._listed(path))
+            if self._known[name]:
+                tables.read_parquet(self.spark, [path], name)
+        return self._known[name]
+
     def _paths(self, name: str, files: list[str]) -> list[str]:
-        base = tables.table_path(self.base, name) if self.base else None
-        paths = [base] if base and tables.table_exists(self.spark, base) else []
+        paths = [tables.table_path(self.base, name)] if self._in_base(name) else []
         for file in files:
             if file.endswith(f"/{name}{WHOLE}"):
                 paths = [file]
@@ -72,8 +82,10 @@ class Store:
         return self._read(name, self._files())
 
     def _read(self, name: str, files: list[str]) -> DataFrame:
-        paths = self._paths(name, files)
-        rows = tables.read_parquet(self.spark, paths, name) if paths else tables.empty_table(self.spark, name)
+        paths, declared = self._paths(name, files), schemas.TABLES[name]
+        if not paths:
+            return tables.empty_table(self.spark, name)
+        rows = self.spark.read.schema(declared).parquet(*paths).select(*declared.fieldNames())
         kept_beside = {"tariff_lines": "line_flags", "rate_params": "draft_prices"}.get(name)
         if not kept_beside or not self._paths(kept_beside, files):
             return rows
@@ -97,11 +109,18 @@ class Store:
         started = self._listed(f"{self.root}/run-*")
         number = int(started[-1].rsplit("-", 1)[1]) + 1 if started else 1
         run = f"{self.root}/run-{number:06d}"
-        for name in sorted(changes, key=lambda name: name == "tariff_files"):
+
+        def write(name: str) -> None:
             mode, rows = changes[name]
             declared = schemas.TABLES[name]
             (rows.select(*[F.col(f.name).cast(f.dataType) for f in declared.fields])
              .write.parquet(f"{run}/{name}{ADDED if mode == APPEND else WHOLE}"))
+
+        # Tables are written side by side, as most changes are small; the file queue comes after them.
+        with ThreadPoolExecutor(len(changes)) as pool:
+            list(pool.map(write, changes.keys() - {"tariff_files"}))
+        if "tariff_files" in changes:
+            write("tariff_files")
         # The marker makes all of it visible at once.
         done = self.spark._jvm.org.apache.hadoop.fs.Path(f"{run}/{FINISHED}")
         done.getFileSystem(self.spark._jsc.hadoopConfiguration()).create(done).close()

@@ -11,7 +11,7 @@ from ratebook.operators import reports
 from ratebook.plans import queue
 from ratebook.sources import ingest, scratch, tables, xml
 from ratebook.streaming import file_queue
-from small_catalogue import build
+from small_catalogue import build, stored
 
 D = dt.datetime
 
@@ -44,28 +44,20 @@ def second_zone(cat):
 
 
 @pytest.mark.parametrize("staged_elsewhere", [True, False])
-def test_draft_price_stays_when_another_file_stages_its_service(spark, staged_elsewhere):
+def test_draft_price_stays_when_another_file_stages_its_service(spark, tmp_path, staged_elsewhere):
     cat = pending(second_zone(build(spark)))
     if staged_elsewhere:
         cat = with_rows(cat, tariff_files=[(5, "old", None, None, 100, None)],
                         tariff_lines=[(5, "Data", "ALFA", Decimal("3"), None)])
-    result = queue.run_pending_files(cat, now=D(2024, 6, 2))
-    assert [tuple(r) for r in result.outcomes.collect()] == [(1, 1, 100)]
-    assert prices(result.catalogue, 2) == {100: Decimal("1.5"), 200: Decimal("9" if staged_elsewhere else "1")}
+    store = stored(cat, tmp_path)
+    assert [tuple(r) for r in queue.load_pending_files(store, now=D(2024, 6, 2)).collect()] == [(1, 1, 100)]
+    assert prices(store.catalogue(), 2) == {100: Decimal("1.5"), 200: Decimal("9" if staged_elsewhere else "1")}
 
 
-def test_file_with_an_unknown_zone_still_reaches_its_pack(spark):
+def test_file_with_an_unknown_zone_still_reaches_its_pack(spark, tmp_path):
     cat = build(spark)
     cat = pending(cat.replace(catalogue_codes=cat.catalogue_codes.filter("kind <> 'zone'")))
-    assert queue.run_pending_files(cat, now=D(2024, 6, 2)).outcomes.first().status == 100
-
-
-def test_later_file_builds_on_what_an_earlier_one_published(spark):
-    cat = with_rows(pending(build(spark), (2, "f2", D(2024, 5, 1), D(2024, 7, 1), 0, None)),
-                    tariff_lines=[(2, "Voice", "ALFA", Decimal("2.5"), None)])
-    result = queue.run_pending_files(cat, now=D(2024, 7, 2))
-    assert sorted(tuple(r) for r in result.outcomes.collect()) == [(1, 1, 100), (2, 2, 100)]
-    assert [prices(result.catalogue, v) for v in (1, 2, 3)] == [{100: Decimal(p)} for p in ("1", "1.5", "2.5")]
+    assert queue.load_pending_files(stored(cat, tmp_path), now=D(2024, 6, 2)).first().status == 100
 
 
 def test_drift_of_a_pack_whose_published_version_has_no_cells(spark):

@@ -1,31 +1,83 @@
-"""The pending-file run: settling rules, and a trial run that equals the committed run."""
+"""The pending-file run: which files are settled, and that rounds end like one file after another."""
 
+import datetime as dt
+from decimal import Decimal
+
+from pyspark.sql import functions as F
+
+from ratebook.functions import columns as C
+from ratebook.plans import apply as apply_plan
 from ratebook.plans import jobs, queue
-from ratebook.sources import store as store_mod
-
-
-def test_exact_prefix_stops_at_shared_packs_after_a_publish():
-    order = [1, 2, 3, 4, 5]
-    reach = {1: {10}, 2: {10, 20}, 3: {30}, 4: {20}, 5: {40}}
-    trial = {1: 100, 2: 30, 3: 100, 4: 30, 5: 20}
-    # 1 publishes pack 10, so 2 waits; 2 is unsettled, so 4 (pack 20) waits too.
-    assert queue.exact_prefix(order, reach, trial) == [1, 3, 5]
-
-
-def test_exact_prefix_settles_everything_without_publishes():
-    order = [1, 2, 3]
-    reach = {1: {10}, 2: {10}, 3: {10}}
-    assert queue.exact_prefix(order, reach, {1: 30, 2: 20, 3: 30}) == [1, 2, 3]
-
-
-def test_preview_equals_commit_and_second_run_is_empty(spark, data_dir):
-    root = str(data_dir / "sf0.001")
-    preview = sorted(map(tuple, jobs.preview_pending_files(spark, root).collect()))
-    store = store_mod.Store(spark, store_mod.new_work_folder(spark, "test-store"), base=root)
-    committed = sorted(map(tuple, queue.load_pending_files(store, user=jobs.RUN_USER,
-                                                           now=jobs.RUN_TIME).collect()))
-    assert preview == committed and len(committed) > 0
-    files = store.read("tariff_files")
-    assert files.filter("status = 0").count() == 0
-    again = queue.load_pending_files(store, user=jobs.RUN_USER, now=jobs.RUN_TIME).collect()
-    assert again == []
+from ratebook.sources import scratch
+from ratebook.sources.store import Store
+from small_catalogue import several_packs, stored
+
+D = dt.datetime
+
+
+def settled(spark, reach, trial):
+    outcomes = spark.createDataFrame([(f, i, status) for i, (f, status) in enumerate(trial.items())], "file_id long, queue_pos int, status int")
+    pairs = spark.createDataFrame([(f, p) for f, packs in reach.items() for p in packs], "file_id long, pack_id long")
+    return sorted(r.file_id for r in queue.settled_files(outcomes, pairs).collect())
+
+
+def test_files_wait_for_publishes_and_for_files_that_wait(spark):
+    reach = {1: {10}, 2: {10, 20}, 3: {30}, 4: {20}, 5: {40}, 6: set()}
+    # 1 publishes pack 10, so 2 waits; 2 waits, so 4 (pack 20) waits too.
+    assert settled(spark, reach, {1: 100, 2: 30, 3: 100, 4: 30, 5: 20, 6: 60}) == [1, 3, 5, 6]
+    assert settled(spark, reach, {1: 30, 2: 30, 3: 20, 4: 50, 5: 20, 6: 60}) == [1, 2, 3, 4, 5, 6]
+
+
+def state(store):
+    """Everything a run changes, with prices by the cell's place instead of by new ids."""
+    cat = store.catalogue()
+    prices = (cat.rate_entries.join(cat.rate_elements, "entry_id").join(cat.rate_params, "element_id")
+              .select("pack_id", "version", "zone_id", "slot", "tier", "value"))
+    frames = [prices, cat.pack_versions, cat.pack_zones, cat.tariff_lines, cat.tariff_files]
+    return [sorted(map(repr, frame.collect())) for frame in frames]
+
+
+def test_rounds_end_like_one_file_after_another(spark, tmp_path):
+    # Packs 1 and 2 are shared by several files, pack 4 has a later version, the draft of pack 5 a cell of its own.
+    files = {1: (D(2024, 6, 1), {1: "1.5", 2: "2.5"}), 2: (D(2024, 6, 2), {2: "3.5", 3: "4.5"}), 3: (D(2024, 6, 3), {4: "1"}),
+             4: (D(2024, 6, 4), {3: "5.5"}), 5: (D(2024, 6, 5), {5: "2", 1: "9"}), 6: (None, {1: "7"})}
+    rounds = stored(several_packs(spark, files), tmp_path)
+    single = Store(spark, scratch.new_work_folder(spark, "store"), base=str(tmp_path))
+    got = queue.load_pending_files(rounds, "tester", D(2025, 1, 1)).orderBy("queue_pos").collect()
+    assert [tuple(r) for r in got] == [(1, 1, 100), (2, 2, 100), (3, 3, 20), (4, 4, 100), (5, 5, 30), (6, 6, 50)]
+    for f in files:
+        cat = single.catalogue()
+        single.commit(apply_plan.apply_files(cat, apply_plan.files_frame(cat, [f]), "tester", D(2025, 1, 1)).changes)
+    assert state(rounds) == state(single)
+    assert queue.load_pending_files(rounds).count() == 0
+
+
+def test_a_stopped_run_keeps_its_rounds_and_says_why(spark, tmp_path, monkeypatch):
+    files = {1: (D(2024, 6, 1), {1: "1.5"}), 2: (D(2024, 6, 2), {1: "2.5"}), 3: (D(2024, 6, 3), {2: "1"}), 4: (D(2024, 6, 4), {3: "1"})}
+    cat = several_packs(spark, files)
+    twice = spark.createDataFrame([("service", 99, "SV2")], cat.catalogue_codes.schema)
+    store = stored(cat.replace(catalogue_codes=cat.catalogue_codes.union(twice)), tmp_path)
+    judge, calls = apply_plan.judge, []
+
+    def failing(*args):
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("lost connection")
+        return judge(*args)
+    monkeypatch.setattr(apply_plan, "judge", failing)
+    status = lambda: [r.status for r in store.read("tariff_files").orderBy("file_id").collect()]
+    try:
+        queue.load_pending_files(store, now=D(2025, 1, 1))
+    except RuntimeError:
+        assert status() == [100, 0, 0, 0]
+    assert [tuple(r) for r in queue.load_pending_files(store, now=D(2025, 1, 1)).collect()] == [(2, 1, 100)]
+    assert status() == [100, 100, 0, 0]
+    assert store.read("tariff_files").filter("file_id = 3").first().error_text == queue.STOPPED_TEXT + "S2, ALFA"
+    assert store.read("pack_versions").filter((F.col("pack_id") == 1) & (F.col("version") > 0)).count() == 3
+
+
+def test_preview_equals_commit(spark, data_dir):
+    store = Store(spark, scratch.new_work_folder(spark, "store"), base=str(data_dir / "sf0.001"))
+    preview = sorted(map(tuple, jobs.preview_pending_files(spark, "", store).collect()))
+    assert store.read("tariff_files").filter(F.col("status") == C.PENDING).count() == len(preview) > 0
+    assert preview == sorted(map(tuple, jobs.load_pending_files(spark, "", store).collect()))
