@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ratebook import schemas
 from ratebook.functions import columns as C
 from ratebook.operators import draft, publish, reports, resolve, upkeep, validate, versions
+from ratebook.operators.numbering import with_running_total
 from ratebook.plans import apply as apply_plan
 from ratebook.plans import queue, rejections, steps
 from ratebook.sources import ingest, mapping, tables, xml
@@ -533,6 +534,29 @@ def register_upload_files(spark, root, store=None):
     return new
 
 
+def load_delimited_files(spark, root, path, effective_at, store=None, name=None):
+    """Stage the delimited tariff files below ``path`` that haven't been loaded yet.
+
+    Each becomes a pending file of the date ``effective_at``; its faulty records go to the quarantine.
+    Returns every record of the new files with what is wrong with it. ``name`` is described at
+    ``ingest.read_delimited``.
+    """
+    store = writable(spark, root, store)
+    files = store.read("tariff_files")
+    loaded = files.select("file_name", "loaded_at").distinct()
+    records = ingest.read_delimited(spark, path, name).join(loaded, ["file_name", "loaded_at"], "left_anti")
+    records = saved(ingest.judged_records(saved(records, "records")), "judged-records")
+    new = with_running_total(records.select("file_name", "loaded_at").distinct(), [F.col("file_name"), F.col("loaded_at")], "position")
+    new = saved(new.withColumn("file_id", F.col("position") + publish.max_id(files, "file_id")), "new-files")
+    good = records.filter("reason IS NULL").join(new, ["file_name", "loaded_at"])
+    store.commit({
+        "upload_quarantine": (APPEND, records.filter("reason IS NOT NULL").withColumnRenamed("record_no", "line_no")),
+        "tariff_lines": (APPEND, good.withColumn("status", F.lit(None))),
+        "tariff_files": (APPEND, new.select("*", F.lit(effective_at).alias("effective_at"), F.lit(C.PENDING).alias("status"),
+                                            F.lit(None).alias("error_text")))})
+    return records.select("file_name", "record_no", "service", "destination", "tariff", "reason")
+
+
 def archive_finished_lines(spark, root, store=None):
     """Move lines of finished files to the history table; returns the lines moved."""
     store = writable(spark, root, store)
