@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from ratebook import schemas
 from ratebook.functions import columns as C
 from ratebook.functions.columns import null_safe_join
 from ratebook.operators import draft, resolve, versions
+from ratebook.sources.scratch import saved
 
 
 def key_violations_mapping(mapping: DataFrame) -> DataFrame:
@@ -198,3 +201,33 @@ def match_tier(mapping: DataFrame, params: DataFrame) -> DataFrame:
     return (m.join(F.broadcast(c), how="cross")
             .withColumn("matches", F.coalesce(C.tier_matches(F.col("mapping_tier"), F.col("cell_tier")),
                                               F.lit(False))))
+
+
+#: What a price passes on its way from the mapping to a draft, and the reason when nothing gets past.
+LOSSES = ("unknown_code", "no_link", "no_version", "no_entry", "old_map", "no_cell", "no_draft_cell")
+
+
+def lost_targets(cat) -> DataFrame:
+    """Mapping rows whose tariffs never reach a price, with the first step at which each is lost.
+
+    A row is followed through every id of its codes and every pack; it counts as lost only where none
+    gets further. Columns: the mapping's nine and reason.
+    """
+    targets = saved(resolve.distinct_mapping(cat.tariff_mapping).withColumn("target", F.monotonically_increasing_id()), "targets")
+    known = targets
+    for kind, code_col, id_col in resolve.CODE_KINDS:
+        known = known.join(resolve.codes_of(cat.catalogue_codes, kind, code_col, id_col), code_col)
+    linked = saved(resolve.link_packs(known, cat.plan_links, cat.map_versions)
+                   .select("target", F.col("tier").alias("map_tier"), *draft.ENTRY_KEY).distinct(), "linked")
+    latest = versions.latest_version(cat.pack_versions).select("pack_id", F.col("latest_version").alias("version"))
+    versioned = linked.join(latest, "pack_id")
+    entered = versioned.join(cat.rate_entries, [*draft.ENTRY_KEY, "version"])
+    current = saved(versions.on_current_maps(entered, cat.map_versions).select("target", "map_tier", *draft.ENTRY_KEY, "entry_id"), "current")
+    cells = lambda entries: versions.element_cells(entries, cat.rate_elements, cat.rate_params)
+    priced = cells(current).filter(C.tier_matches(F.col("map_tier"), F.col("tier"))).select("target", *draft.ENTRY_KEY, "tier").distinct()
+    drafts = cells(versions.draft_entries(cat.rate_entries)).select(*draft.ENTRY_KEY, "tier").distinct()
+    passed = [known, linked, versioned, entered, current, priced, priced.join(drafts, [*draft.ENTRY_KEY, "tier"], "left_semi")]
+    steps = functools.reduce(DataFrame.unionByName, [rows.select("target", F.lit(step).alias("step")) for step, rows in enumerate(passed, 1)])
+    reached = steps.groupBy("target").agg(F.max("step").alias("step"))
+    return (targets.join(reached, "target", "left").fillna(0, ["step"]).filter(F.col("step") < len(LOSSES))
+            .select(*schemas.MAPPING_COLUMNS, F.get(F.array(*map(F.lit, LOSSES)), F.col("step")).alias("reason")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,32 +38,24 @@ def reset_draft_prices(cat) -> DataFrame:
             .withColumn("changed", ~F.col("old_value").eqNullSafe(F.col("value"))))
 
 
-def missing_drafts(cat) -> dict[str, DataFrame]:
-    """What gives every published pack without a draft header a draft.
+def copied_versions(cat, sources: DataFrame) -> dict[str, DataFrame]:
+    """Zones, entries, elements and parameters of pack versions, copied under another version with new ids.
 
-    ``packs`` lists them (pack_id, source_version); the other frames hold the rows to add to each
-    table. A pack that has draft zones or entries already gets a header only.
+    ``sources`` holds pack_id, source_version and version, the one that gets the copies. Elements and
+    parameters carry their pack_id too.
     """
-    packs = (versions.latest_version(cat.pack_versions).filter(~F.col("has_draft"))
-             .select("pack_id", F.col("latest_version").alias("source_version")))
-    begun = (cat.pack_zones.select("pack_id", "version")
-             .unionByName(cat.rate_entries.select("pack_id", "version")).filter("version = 0"))
-    bare = packs.join(begun, "pack_id", "left_anti")
-
-    def copied(table: DataFrame, of: DataFrame) -> DataFrame:
-        source = of.withColumnRenamed("source_version", "version")
-        return table.join(source, ["pack_id", "version"], "left_semi").withColumn("version", F.lit(0))
+    def copied(table: DataFrame) -> DataFrame:
+        own = table.withColumnRenamed("version", "source_version").join(sources, ["pack_id", "source_version"])
+        return own.select(*table.columns)
 
-    entries = publish.assign_ids(copied(cat.rate_entries, bare), ["entry_id"],
+    entries = publish.assign_ids(copied(cat.rate_entries), ["entry_id"],
                                  publish.max_id(cat.rate_entries, "entry_id"), "new_entry_id")
     elements = publish.assign_ids(
         cat.rate_elements.join(entries.select("entry_id", "new_entry_id", "pack_id"), "entry_id"),
         ["element_id"], publish.max_id(cat.rate_elements, "element_id"), "new_element_id")
     params = cat.rate_params.join(elements.select("element_id", "new_element_id", "pack_id"), "element_id")
     return {
-        "packs": packs,
-        "pack_versions": copied(cat.pack_versions, packs).withColumn("status", F.lit("W")),
-        "pack_zones": copied(cat.pack_zones, bare),
+        "pack_zones": copied(cat.pack_zones),
         "rate_entries": entries.withColumn("entry_id", F.col("new_entry_id")).drop("new_entry_id"),
         "rate_elements": (elements.withColumn("entry_id", F.col("new_entry_id"))
                           .withColumn("element_id", F.col("new_element_id"))
@@ -70,13 +64,54 @@ def missing_drafts(cat) -> dict[str, DataFrame]:
     }
 
 
+def missing_drafts(cat) -> dict[str, DataFrame]:
+    """What gives every published pack without a draft header a draft.
+
+    ``packs`` lists them (pack_id, source_version); the other frames hold the rows to add to each
+    table. A pack that has draft zones or entries already gets a header only.
+    """
+    packs = (versions.latest_version(cat.pack_versions).filter(~F.col("has_draft"))
+             .select("pack_id", F.col("latest_version").alias("source_version")))
+    begun = (cat.pack_zones.select("pack_id", "version")
+             .unionByName(cat.rate_entries.select("pack_id", "version")).filter("version = 0"))
+    bare = packs.join(begun, "pack_id", "left_anti").withColumn("version", F.lit(0))
+    current = packs.withColumnRenamed("source_version", "version")
+    headers = cat.pack_versions.join(current, ["pack_id", "version"], "left_semi")
+    return {"packs": packs, "pack_versions": headers.withColumns({"version": F.lit(0), "status": F.lit("W")}),
+            **copied_versions(cat, bare)}
+
+
+def undone_publications(cat, since: dt.datetime, user: str, now: dt.datetime) -> dict[str, DataFrame]:
+    """What takes back all versions published at ``since`` or later.
+
+    Each pack gets a new version that copies its last one from before and applies from the earliest
+    date of the versions it undoes. ``packs`` lists the packs with such versions (pack_id,
+    source_version, version, valid_from), with NULLs where nothing earlier can be brought back; the
+    other frames hold the rows to add to each table.
+    """
+    published = cat.pack_versions.filter("version > 0")
+    good = (published.filter(F.col("modified_at").isNull() | (F.col("modified_at") < F.lit(since)))
+            .groupBy("pack_id").agg(F.max("version").alias("source_version")))
+    packs = (published.join(good, "pack_id", "left").filter(F.col("version") > F.coalesce("source_version", F.lit(0)))
+             .groupBy("pack_id", "source_version").agg(F.min("valid_from").alias("valid_from"))
+             .join(versions.next_version(cat.pack_versions), "pack_id"))
+    restored = F.col("source_version").isNotNull()
+    packs = packs.select("pack_id", "source_version", F.when(restored, F.col("next_version")).alias("version"),
+                         F.when(restored, F.col("valid_from")).alias("valid_from"))
+    source = cat.pack_versions.withColumnRenamed("version", "source_version").drop("valid_from")
+    headers = (source.join(packs.filter(restored), ["pack_id", "source_version"])
+               .withColumns({"status": F.lit("P"), "modified_by": F.lit(user), "modified_at": F.lit(now).cast("timestamp_ntz")}))
+    return {"packs": packs, "pack_versions": headers.select(*cat.pack_versions.columns),
+            **copied_versions(cat, packs.filter(restored).drop("valid_from"))}
+
+
 def added_rows(added: dict[str, DataFrame]) -> DataFrame:
-    """One row per pack of ``missing_drafts``, with the rows that each table gains."""
+    """One row per listed pack, with the rows that each table gains."""
     report = added["packs"]
     for name, table in (("zones", "pack_zones"), ("entries", "rate_entries"),
                         ("elements", "rate_elements"), ("params", "rate_params")):
-        report = report.join(added[table].groupBy("pack_id").agg(F.count("*").alias(name)), "pack_id", "left")
-    return report.fillna(0)
+        report = report.join(added[table].groupBy("pack_id").agg(F.count("*").alias(name)), "pack_id", "left").fillna(0, [name])
+    return report
 
 
 def applied_versions(pack_versions: DataFrame) -> DataFrame:

@@ -410,6 +410,15 @@ def open_missing_drafts(spark, root, store=None):
     return upkeep.added_rows(added)
 
 
+def undo_publications(spark, root, since=dt.datetime(2023, 1, 1), store=None):
+    """Take back every version published at ``since`` or later; returns what each pack gained."""
+    store = writable(spark, root, store)
+    added = {name: saved(rows, name) for name, rows in
+             upkeep.undone_publications(store.catalogue(), since, RUN_USER, RUN_TIME).items()}
+    store.commit({name: (APPEND, rows) for name, rows in added.items() if name != "packs"})
+    return upkeep.added_rows(added)
+
+
 # Reports ------------------------------------------------------------------------
 
 def current_price_list(spark, root):
@@ -424,6 +433,11 @@ def draft_drift(spark, root):
     return reports.draft_drift(catalogue(spark, root))
 
 
+def lost_targets(spark, root):
+    """Mapping rows whose tariffs get lost without an error, and where."""
+    return reports.lost_targets(catalogue(spark, root))
+
+
 def catalogue_orphans(spark, root):
     return reports.catalogue_orphans(catalogue(spark, root))
 

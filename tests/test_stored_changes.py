@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratebook import schemas
-from ratebook.operators import validate
+from ratebook.operators import upkeep, validate, versions
 from ratebook.plans import jobs
 from ratebook.sources import scratch, store, tables
 from small_catalogue import build
@@ -138,6 +138,17 @@ def test_missing_draft_is_opened_once(spark, stored):
     assert kept.read("rate_params").filter(F.col("element_id") == element.element_id).count() == 4
 
 
+def test_an_undone_publication_no_longer_applies(spark, stored):
+    root, kept = stored(build(spark))
+    jobs.apply_file(spark, root, kept)
+    undone = jobs.undo_publications(spark, root, jobs.RUN_TIME, kept).collect()
+    assert [tuple(r) for r in undone] == [(10, 1, 3, D(2024, 6, 1), 1, 1, 1, 4)]
+    cat = kept.catalogue()
+    assert {r.value for r in versions.price_cells(cat.rate_entries, cat.pack_versions, cat.map_versions, cat.rate_elements, cat.rate_params)
+            .filter("side = 'published'").collect()} == {Decimal("1")}
+    assert [r.version for r in upkeep.applied_versions(cat.pack_versions).orderBy("version").collect()] == [1, 3]
+
+
 def test_unfinished_commit_is_ignored(spark, stored):
     root, kept = stored(build(spark))
     kept.read("tariff_files").limit(0).write.parquet(f"{kept.root}/run-000001/tariff_files.parquet")
