@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from ratebook.llm import fingerprints, lm_scoring
@@ -19,7 +20,7 @@ def frame(spark, texts):
 def test_ordered_text_is_more_likely_than_shuffled_text(spark):
     r = random.Random(1)
     texts = [" ".join(r.choices(LINES, k=30)) for _ in range(60)]
-    scorer = lm_scoring.train(frame(spark, texts))
+    scorer = lm_scoring.train(frame(spark, texts), passes=10)
     shuffled = [" ".join(r.sample(t.split(), len(t.split()))) for t in texts]
     odd = [None, "", " \n", "unseen", "the " * 50_000]
     got = lm_scoring.with_pseudo_likelihood(frame(spark, texts + shuffled + odd), scorer).orderBy("doc_id").collect()
@@ -39,31 +40,30 @@ def test_nonsense_with_the_same_endings_is_less_likely(spark):
     texts = [" ".join(r.choices(phrases, k=20)) for _ in range(200)]
     nonsense = [" ".join("zq" + w[::-1][3:] + "ing" for w in t.split()) for t in texts[:20]]
     mixed = [" ".join(r.sample(t.split(), len(t.split()))) for t in texts[:20]]
-    scorer = lm_scoring.train(frame(spark, texts))
+    scorer = lm_scoring.train(frame(spark, texts), passes=30)
     got = lm_scoring.with_pseudo_likelihood(frame(spark, texts[:20] + mixed + nonsense + texts[:1]), scorer)
     scores = [row.fluency.per_token for row in got.orderBy("doc_id").collect()]
     assert min(scores[:20]) > max(scores[20:40]) and min(scores[20:40]) > max(scores[40:60])
-    assert abs(scores[60] - scores[0]) < 1e-9
-
-
-def test_scores_follow_the_formula_with_and_without_common_terms(spark, monkeypatch):
-    texts = ["a b a b c", "b a c", "a b", "c c a"]
-    chains = [["", *t.split(), ""] for t in texts]
-    pairs = Counter(p for c in chains for p in zip(c, c[1:]))
-    words = Counter(w for c in chains for w in c[:-1])
-    total = sum(words.values()) + 1
-
-    def chance(pair, word, given, side):
-        distinct = sum(p[side] == given for p in pairs)
-        return ((max(pairs[pair] - 1, 0) + distinct * max(words[word], 1) / total) / words[given])
-
-    expected = [sum(math.log(chance(p, p[1], p[0], 0)) + math.log(chance(p, p[0], p[1], 1)) for p in zip(c, c[1:])) / 2
-                for c in chains]
-    for common in (1, 1 << 16):
-        monkeypatch.setattr(lm_scoring, "COMMON", common)
-        got = lm_scoring.with_pseudo_likelihood(frame(spark, texts), lm_scoring.train(frame(spark, texts)))
-        sums = [row.fluency.log_likelihood for row in got.orderBy("doc_id").collect()]
-        assert all(abs(a - b) < 1e-9 for a, b in zip(sums, expected))
+    assert abs(scores[60] - scores[0]) < 1e-6
+
+
+def test_scores_are_chances_given_both_sides(spark):
+    texts = ["a b a b c", "b a c", "a b", "c c a é"]
+    scorer = lm_scoring.train(frame(spark, texts), passes=3)
+    net, words = scorer.network, [lm_scoring.word_numbers(t) for t in texts]
+    slot = lambda own, i, place: int(own[i]) // (lm_scoring.VOCABULARY // (lm_scoring.SLOTS - 1)) if 0 <= i < len(own) else lm_scoring.SLOTS - 1
+    counts = Counter(int(w) for own in words for w in own)
+
+    def chance(own, i):
+        hidden = np.tanh(sum(net.inputs[n * lm_scoring.SLOTS + slot(own, i + p, p)].astype(float) for n, p in enumerate((-2, -1, 1, 2))))
+        odds = np.exp(hidden @ net.outputs + net.bias)
+        own_class = int(own[i]) % lm_scoring.CLASSES
+        members = sum(n for w, n in counts.items() if w % lm_scoring.CLASSES == own_class) + lm_scoring.VOCABULARY / lm_scoring.CLASSES / 2
+        return odds[own_class] / odds.sum() * (counts[int(own[i])] + 0.5) / members
+
+    got = lm_scoring.with_pseudo_likelihood(frame(spark, texts), scorer).orderBy("doc_id").collect()
+    for row, own in zip(got, words):
+        assert abs(row.fluency.log_likelihood - sum(math.log(chance(own, i)) for i in range(len(own)))) < 1e-3
 
 
 def test_every_differing_paragraph_is_recovered(spark):
