@@ -7,7 +7,6 @@ batches: each is a sparse row of buckets, whose log-probabilities numpy sums by
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +23,6 @@ GRAM = 3
 BUCKET_BITS = 15
 #: Characters whose n-grams are in memory at once.
 BLOCK = 1 << 20
-LETTER = re.compile(r"[^\W\d_]")
 #: Odd multipliers that spread each place of an n-gram over the buckets.
 MIX = np.array([2654435761, 2246822519, 3266489917], np.uint32)
 #: The bucket of the training rows that count texts, not n-grams.
@@ -82,16 +80,14 @@ def train(labelled: DataFrame, smoothing: float = 0.1, max_languages: int = 512)
     """Fit the classifier on every row of ``labelled`` that has ``text`` and ``lang``.
 
     The matrix has ``max_languages`` rows at most, which bounds what the driver gathers and
-    broadcasts; more distinct labels than that are an error. Without labelled rows the model
-    knows no language.
+    broadcasts: of more labels, those with the most texts are learnt. Without labelled rows the
+    model knows no language.
     """
     counts = saved(gram_counts(labelled), "language-grams")
-    texts = counts.filter(F.col("bucket") == TEXTS).orderBy("lang").limit(max_languages + 1).collect()
-    if len(texts) > max_languages:
-        raise ValueError(f"more than {max_languages} distinct languages; raise max_languages if they are real")
+    texts = sorted(counts.filter(F.col("bucket") == TEXTS).orderBy(F.desc("n"), "lang").limit(max_languages).collect())
     row = {r.lang: i for i, r in enumerate(texts)}
     matrix = np.full((len(texts), 1 << BUCKET_BITS), smoothing)
-    grams = counts.filter(F.col("bucket") != TEXTS).toArrow().to_pydict() if row else {"lang": [], "bucket": [], "n": []}
+    grams = counts.filter((F.col("bucket") != TEXTS) & F.col("lang").isin(list(row))).toArrow().to_pydict() if row else {"lang": [], "bucket": [], "n": []}
     matrix[[row[x] for x in grams["lang"]], grams["bucket"]] += grams["n"]
     prior = np.array([r.n for r in texts], float)
     return LanguageModel(list(row), np.log(matrix / matrix.sum(1, keepdims=True)), np.log(prior / prior.sum()))
@@ -100,7 +96,7 @@ def train(labelled: DataFrame, smoothing: float = 0.1, max_languages: int = 512)
 def score_texts(texts: list[str | None], model: LanguageModel) -> list[tuple[str, float]]:
     """The most probable language of each text and its posterior probability."""
     found = [(UNDETERMINED, 0.0)] * len(texts)
-    known = [i for i, t in enumerate(texts) if t and model.languages and LETTER.search(t)]
+    known = [i for i, t in enumerate(texts) if t and model.languages and any(map(str.isalpha, t))]
     totals = np.tile(model.log_prior, (len(texts), 1))
     rows: list[int] = []
     parts: list[np.ndarray] = []

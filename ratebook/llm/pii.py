@@ -22,7 +22,8 @@ GAP = r"[ ./()-]{0,2}"
 PHONES = [r"(?:\+\d{1,2}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
           rf"\+(?:3[34](?:{GAP}\d){{9}}|44(?:{GAP}\d){{10}})(?!\w)", rf"\+\d(?:{GAP}\d){{7,14}}",
           r"0[1-9](?:[ .-]?\d{2}){4}", r"(?=0(?:[ /-]?\d){8})0\d{2,4}[ /-]\d{3,8}(?:[ -]\d{2,5}){0,2}",
-          r"[6-9]\d{2}(?:(?:[ -]\d{3}){2}|(?:[ -]\d{2}){3})"]
+          # Groups of three that end in 000 are a quantity.
+          r"(?!\d{3} \d{3} 000)[6-9]\d{2}(?:(?:[ -]\d{3}){2}|(?:[ -]\d{2}){3})"]
 CARD = r"\d(?:[ -]?\d){12,18}(?!\w)"
 #: What each kind of value looks like. Earlier kinds win where several fit.
 PATTERNS = {
@@ -45,6 +46,8 @@ SIGN = "[0-9@]"
 
 #: The Gregorian calendar repeats after 400 years, which have 189 * 773 days.
 FIRST_DAY, DAY_PARTS = "1800-01-01", (189, 773)
+#: Days that can't be taken for a month; about 3 in 100 months lack the day drawn, so 16 turns always do.
+FIRST_YEAR, FIRST_CLEAR_DAY, MOST_TURNS = 1800, 13, 16
 SSN_AREAS, SSN_GROUPS, SSN_SERIALS = 898, 99, 9999
 
 
@@ -212,6 +215,23 @@ def date(value: Column, key: str, pattern: str) -> Column:
     return F.when(day.between(0, left * right - 1), new)
 
 
+def month_first_date(value: Column, key: str) -> Column:
+    """A date that can only be read with the month first becomes another such date.
+
+    So it never gets the pseudonym of a date with the day first. Months and days from the 13th are
+    permuted until the month has that day.
+    """
+    day = F.try_to_date(value, "M/d/y")
+    sizes = (400 * 12, 31 - FIRST_CLEAR_DAY + 1)
+    first = lambda s: F.make_date(F.floor(s.l / 12).cast("int") + FIRST_YEAR, (s.l % 12 + 1).cast("int"), F.lit(1))
+    turned = lambda left, right: permute(left, right, sizes, key, "month_first_date", lambda s: s)
+    exists = lambda s: s.r + FIRST_CLEAR_DAY <= F.dayofmonth(F.last_day(first(s)))
+    found = F.aggregate(F.sequence(F.lit(1), F.lit(MOST_TURNS)), turned((F.year(day) - FIRST_YEAR) * 12 + F.month(day) - 1, F.dayofmonth(day) - FIRST_CLEAR_DAY),
+                        lambda s, _: F.when(exists(s), s).otherwise(turned(s.l, s.r)),
+                        lambda s: F.date_format(F.date_add(first(s), (s.r + FIRST_CLEAR_DAY - 1).cast("int")), "MM/dd/yyyy"))
+    return F.when(F.year(day).between(FIRST_YEAR, FIRST_YEAR + 399) & (F.dayofmonth(day) >= FIRST_CLEAR_DAY), found)
+
+
 def letters(text: Column, alphabets: tuple[str, ...], key: str, kind: str) -> Column:
     """Permute a text without regard to case; all upper case stays all upper case."""
     return let(permute_letters(F.lower(text), alphabets, key, kind),
@@ -234,7 +254,7 @@ def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one found value; a value that fails its check stays as it is."""
     makers = {"email": email, "credential": credential, "ipv4": ipv4, "phone": phone, "ssn": ssn,
               "iso_date": lambda v, k: date(v, k, "yyyy-MM-dd"),
-              "slashed_date": lambda v, k: F.coalesce(date(v, k, "dd/MM/yyyy"), date(v, k, "MM/dd/yyyy")),
+              "slashed_date": lambda v, k: F.coalesce(date(v, k, "dd/MM/yyyy"), month_first_date(v, k)),
               "dotted_date": lambda v, k: date(v, k, "dd.MM.yyyy"),
               "dashed_date": lambda v, k: date(v, k, "dd-MM-yyyy"), "card": card}
     found = F.lit(None).cast("string")

@@ -6,6 +6,7 @@ Each takes a session and the folder and returns a DataFrame that covers the whol
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,8 @@ URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.
              ("com", "/fr/", "allow"), ("com", "/de/", "block")]
 TOKENIZER = "byte_bpe_50k.json"
 CONTEXT, SEQUENCE, SHARDS = 1024, 2048, 24
-#: Where a session keeps the secret of its pseudonyms; without it, they can be guessed.
-KEY_SETTING, OPEN_KEY = "spark.ratebook.pseudonymKey", "not secret"
+#: Where a session keeps the secret of its pseudonyms.
+KEY_SETTING = "spark.ratebook.pseudonymKey"
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,7 +36,8 @@ def tokenizer_path() -> str:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get(KEY_SETTING, OPEN_KEY)
+    """The session's secret, or a random one, whose pseudonyms no other run repeats and nobody can undo."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
 
 
 def filtered_urls(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Rows are ordered by a digest of their text, so that equal texts are neighbours. Quantiles of a
 size-weighted sample of the keys cut the order into many ranges, whole ranges are dealt to shards,
-largest first, and each shard numbers its rows. A text whose copies would overfill a range by far
-is subdivided by document.
+largest first, and each shard numbers its rows. A text with very many copies is subdivided by document;
+its parts still go to one shard unless they would overfill it.
 """
 
 from __future__ import annotations
@@ -63,7 +63,7 @@ def assign_shards(rows: DataFrame, shards: int) -> DataFrame:
 
     ``rows`` needs ``key`` (a long digest of the text), ``size`` in bytes and ``doc_id``; other
     columns are kept. The shards' sizes differ by about the smallest range. Rows with equal keys
-    share a shard unless they take over a quarter of one. Repeated rows get a slot each.
+    share a shard unless they are more than fits in one. Repeated rows get a slot each.
     """
     total, count = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
     largest = [max(1, int(LARGEST_GROUP * x / shards)) for x in (total, count)]
@@ -87,9 +87,16 @@ def assign_shards(rows: DataFrame, shards: int) -> DataFrame:
     draw = F.xxhash64(F.lit("slice"), "doc_id").bitwiseAND(F.lit((1 << 62) - 1))
     ranged = rows.withColumn("range", F.arrow_udf(find, "long")("key", draw))
     sizes = ranged.groupBy("range").agg(F.sum("size"), F.count("*")).orderBy("range").collect()
+    # Slices of a text that fits in a shard stay together.
+    together = {int(at) + i: int(at) for at, g in zip(first, groups) if g["size"] * shards <= total for i in range(g["slices"])}
+    loads: dict[int, int] = defaultdict(int)
+    for number, size, _ in sizes:
+        loads[together.get(number, number)] += size
+    home = dict(zip(loads, deal(list(loads.values()), shards)))
     slots: dict[int, int] = defaultdict(int)
     places = []
-    for (number, _, n), shard in zip(sizes, deal([s[1] for s in sizes], shards)):
+    for number, _, n in sizes:
+        shard = home[together.get(number, number)]
         places.append((number, shard, slots[shard]))
         slots[shard] += n
     table = rows.sparkSession.createDataFrame(places, "range long, shard int, before long")

@@ -114,6 +114,13 @@ def test_languages_are_told_apart_on_held_out_texts(spark, data_dir):
     assert scored.agg(F.avg((F.col("language.lang") == F.col("lang")).cast("int"))).first()[0] > 0.98
 
 
+def test_rare_labels_give_way(spark):
+    rows = [(i, "some text", f"x{i}") for i in range(9)] + [(i, "andere Worte", "de") for i in range(10, 20)]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), max_languages=3)
+    assert model.languages == ["de", "x0", "x1"]
+    assert language_id.score_texts(["² ½ Ⅷ 12", "Worte"], model)[0] == ("und", 0.0)
+
+
 def test_language_of_odd_documents(spark):
     documents = frame(spark, ODD)
     got = language_id.with_language(documents, language_id.train(documents)).orderBy("doc_id").collect()
@@ -206,6 +213,9 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert sorted(map(len, homes.values()))[-2] == 1  # only the text of many copies is spread
     assert sharding.assign_shards(rows.limit(0), 6).count() == 0
+    fitting = frame(spark, ["copy of some"] * 900 + [prose(i, 8) for i in range(3000)]).select(
+        "doc_id", sharding.row_size(F.col("text")).alias("size"), text_key().alias("key"))
+    assert len({r.shard for r in sharding.assign_shards(fitting, 3).groupBy("key", "shard").count().filter("count = 900").collect()}) == 1
 
 
 # URL filter --------------------------------------------------------------
@@ -279,6 +289,12 @@ def test_no_two_values_share_a_pseudonym(spark):
     dates = [str(np.datetime64("1990-01-01") + i) for i in range(3000)]
     new = pseudonyms(spark, dates)
     assert len(set(new)) == 3000 and all(re.fullmatch(r"\d{4}-\d\d-\d\d", d) for d in new)
+    slashed = {f"{d[a:a + 2]}/{d[b:b + 2]}/{d[:4]}" for d in dates for a, b in ((5, 8), (8, 5))}
+    assert len(set(pseudonyms(spark, sorted(slashed)))) == len(slashed) > 4500
+
+
+def test_quantities_stay(spark):
+    assert pseudonyms(spark, ["750 000 000 people"]) == ["750 000 000 people"]
 
 
 # Benchmark decontamination -----------------------------------------------
