@@ -21,9 +21,13 @@ from ratebook.sources.scratch import saved
 TABLES, WIDTH = 3, 8
 #: Peeling steps that are tried; more are needed only by sketches that are too full anyway.
 STEPS = 10
-#: A paragraph is a line, or a sentence of a line. Full stops after short words are often those of
-#: abbreviations and don't end one.
-PARAGRAPH = r"\n+|(?<=[^\s.!?]{6}[.!?]) +"
+#: A paragraph is a sentence, or a line without one.
+PARAGRAPH = r"\n+|(?<=[.!?]) +|(?<=[。！？])"
+#: Paragraphs of more characters are cut further, after one word in so many, chosen by its hash. The
+#: same words are chosen in every version, so text that stays the same is cut in the same places.
+LONG, ONE_WORD_IN = 200, 8
+#: What ends a word there: anything but letters and digits, and in scripts without spaces each character.
+WORD = r"(?<=[^\p{L}\p{M}\p{N}]|[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}])"
 #: Digests for each sketch at first, and the most parts that a pair begins with.
 DIGESTS, FIRST_PARTS = 12, 256
 
@@ -33,10 +37,18 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def paragraphs(text: Column) -> Column:
+    """The text in paragraphs; none for NULL and empty texts."""
+    ended = lambda word: F.when(F.pmod(F.xxhash64(word), F.lit(ONE_WORD_IN)) == 0, F.concat(word, F.lit("\n"))).otherwise(word)
+    cut = lambda p: F.split(F.array_join(F.transform(F.split(p, WORD), ended), ""), "\n")
+    parts = F.transform(F.split(F.coalesce(text, F.lit("")), PARAGRAPH),
+                        lambda p: F.when(F.length(p) > LONG, cut(p)).otherwise(F.array(p)))
+    return F.filter(F.flatten(parts), lambda p: p != "")
+
+
 def paragraph_digests(text: Column) -> Column:
-    """The distinct digests of a text's paragraphs; none for NULL and empty texts."""
-    parts = F.filter(F.split(F.coalesce(text, F.lit("")), PARAGRAPH), lambda p: p != "")
-    return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
+    """The distinct digests of a text's paragraphs."""
+    return F.array_distinct(F.transform(paragraphs(text), lambda p: F.xxhash64(p)))
 
 
 def cell(n: Column, keys: Column, checks: Column) -> Column:
@@ -127,3 +139,27 @@ def likeness(n_a: Column, n_b: Column, differing: Column) -> Column:
     """Shared paragraphs over all paragraphs of two versions; 1 when both have none."""
     both = n_a + n_b
     return F.when(both == 0, 1.0).otherwise((both - differing) / (both + differing))
+
+
+def compare_versions(rows: DataFrame, text: str, others: list[str]) -> DataFrame:
+    """How like the column ``text`` is to each of the columns ``others``, row by row.
+
+    The texts give way to ``fingerprint_<column>`` for each of them and ``near_<column>`` for each of
+    the others; further columns stay. A fingerprint is a sketch of fixed size: two of them give away
+    what differs in up to about ten paragraphs, and the likeness of texts that differ in more comes
+    from larger sketches. NULL counts as empty. Rows may repeat.
+    """
+    columns, row = [text, *others], "_version_row"
+    kept = [F.col(c) for c in rows.columns if c not in columns]
+    # Rows get a number of their own, which the saved table keeps.
+    versions = saved(rows.select(F.monotonically_increasing_id().alias(row), *kept,
+                                 *[paragraph_digests(F.col(c)).alias(c) for c in columns]), "versions")
+    pairs = versions.select(row, F.col(text).alias("a"), F.posexplode(F.array(*others)).alias("other", "b"))
+    differing = differing_paragraphs(pairs.select((F.col(row) * len(others) + F.col("other")).alias("pair"), "a", "b"))
+    counts = (differing.groupBy(F.expr(f"pair div {len(others)}").alias(row))
+              .agg(*[F.count_if(F.col("pair") % len(others) == i).alias(f"_to_{c}") for i, c in enumerate(others)]))
+    # Where only the likeness is asked for, the sizes go through the join and the digests don't.
+    sized = versions.withColumns({f"_n_{c}": F.size(c) for c in columns}).join(counts, row, "left")
+    near = lambda c: likeness(F.col(f"_n_{text}"), F.col(f"_n_{c}"), F.coalesce(f"_to_{c}", F.lit(0)))
+    return sized.select(*kept, *[fingerprint(sketch(F.col(c), 0)).alias(f"fingerprint_{c}") for c in columns],
+                        *[near(c).alias(f"near_{c}") for c in others])
