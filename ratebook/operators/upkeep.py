@@ -105,6 +105,64 @@ def undone_publications(cat, since: dt.datetime, user: str, now: dt.datetime) ->
             **copied_versions(cat, packs.filter(restored).drop("valid_from"))}
 
 
+def moves_to_current_maps(cat) -> DataFrame:
+    """Current and draft entries left on old zone-map or time-map versions, and the versions they move to.
+
+    Of entries that would meet on the same cells only the one on the newest versions moves, so that
+    no price gets a rival. Versions of maps that aren't listed stay. Columns: entry_id, pack_id,
+    version, zone_map_id, zone_id, zone_map_version, time_map_version, old_zone_map_version.
+    """
+    place = ["pack_id", "version", "zone_map_id", "zone_id", "time_map_id", "time_band_id", "rate_type_id"]
+    entries = (versions.published_entries(cat.rate_entries, cat.pack_versions)
+               .unionByName(versions.draft_entries(cat.rate_entries)))
+    # NULLs sort lowest in a struct, and count as equal in a grouping.
+    newest = (entries.groupBy(*place).agg(F.max(F.struct("zone_map_version", "time_map_version", "entry_id")).alias("top"))
+              .select(*place, "top.*"))
+    moved, changed = newest, F.lit(False)
+    for kind in ("zone_map", "time_map"):
+        current = versions.current_versions_of(cat.map_versions, kind).withColumnRenamed("map_id", f"{kind}_id")
+        old, new = F.col(f"old_{kind}_version"), F.col(f"{kind}_version")
+        moved = (moved.join(current, f"{kind}_id", "left").withColumn(f"old_{kind}_version", new)
+                 .withColumn(f"{kind}_version", F.greatest(new, "current_version")).drop("current_version"))
+        changed = changed | ~old.eqNullSafe(new)
+    return moved.filter(changed).select("entry_id", "pack_id", "version", "zone_map_id", "zone_id",
+                                        "zone_map_version", "time_map_version", "old_zone_map_version")
+
+
+def _zones_for(pack_zones: DataFrame, moves: DataFrame) -> DataFrame:
+    """The zone rows that moved entries lack on their new zone-map versions, copied from those they had."""
+    zone = ["pack_id", "version", "zone_map_id", "zone_id"]
+    settings = ["time_split", "interconnect_mode", "qos_split"]
+    had = pack_zones.withColumnRenamed("zone_map_version", "source")
+    own = F.coalesce(F.col("source") == F.col("old_zone_map_version"), F.lit(False))
+    return (had.join(moves, zone).groupBy(*zone, "zone_map_version")
+            .agg(F.max(F.struct(own.alias("own"), "source", *settings)).alias("had"))
+            .select(*zone, "zone_map_version", *[f"had.{c}" for c in settings])
+            .join(pack_zones, [*zone, "zone_map_version"], "left_anti").select(*pack_zones.columns))
+
+
+def moved_to_current_maps(cat, moves: DataFrame, user: str, now: dt.datetime) -> dict[str, DataFrame]:
+    """What carries out ``moves``: the rows to add to each table, and ``drafts``, all entries with moved drafts.
+
+    Draft entries move in place. A pack with moving published entries gets a new version from the same
+    date, a copy of its current one with these entries moved, so every price stays as it was.
+    """
+    packs = (moves.filter("version > 0").select("pack_id", F.col("version").alias("source_version")).distinct()
+             .join(versions.next_version(cat.pack_versions).withColumnRenamed("next_version", "version"), "pack_id"))
+    to = moves.select("entry_id", F.struct("zone_map_version", "time_map_version").alias("to"))
+    moved = cat.rate_entries.join(to, "entry_id", "left").withColumns(
+        {c: F.when(F.col("to").isNotNull(), F.col(f"to.{c}")).otherwise(F.col(c)) for c in ("zone_map_version", "time_map_version")})
+    zones = _zones_for(cat.pack_zones, moves)
+    added = copied_versions(cat.replace(rate_entries=moved.select(*cat.rate_entries.columns),
+                                        pack_zones=cat.pack_zones.unionByName(zones)), packs)
+    headers = (cat.pack_versions.withColumnRenamed("version", "source_version").join(packs, ["pack_id", "source_version"])
+               .withColumns({"status": F.lit("P"), "modified_by": F.lit(user), "modified_at": F.lit(now).cast("timestamp_ntz")}))
+    drafts = cat.rate_entries.filter("version IS NULL OR version <> 0").unionByName(
+        moved.filter("version = 0").select(*cat.rate_entries.columns))
+    return {**added, "pack_versions": headers.select(*cat.pack_versions.columns), "drafts": drafts,
+            "pack_zones": added["pack_zones"].unionByName(zones.filter("version = 0"))}
+
+
 def added_rows(added: dict[str, DataFrame]) -> DataFrame:
     """One row per listed pack, with the rows that each table gains."""
     report = added["packs"]

@@ -419,6 +419,23 @@ def undo_publications(spark, root, since=dt.datetime(2023, 1, 1), store=None):
     return upkeep.added_rows(added)
 
 
+def move_to_current_maps(spark, root, store=None):
+    """Carry entries left on old zone-map and time-map versions over to the current ones, where tariffs reach them.
+
+    Returns the moved entries by their stored id, with the pack version that has them now (0 for drafts).
+    """
+    store = writable(spark, root, store)
+    cat = store.catalogue()
+    moves = saved(upkeep.moves_to_current_maps(cat), "moves")
+    if not moves.isEmpty():
+        changes = upkeep.moved_to_current_maps(cat, moves, RUN_USER, RUN_TIME)
+        entries = changes.pop("drafts").unionByName(changes.pop("rate_entries").select(*cat.rate_entries.columns))
+        store.commit({"rate_entries": (REPLACE, entries)} | {name: (APPEND, rows) for name, rows in changes.items()})
+    version = F.when(F.col("version") == 0, 0).otherwise(F.col("next_version")).alias("version")
+    return (moves.join(versions.next_version(cat.pack_versions), "pack_id", "left")
+            .select("entry_id", "pack_id", version, "zone_map_version", "time_map_version"))
+
+
 # Reports ------------------------------------------------------------------------
 
 def current_price_list(spark, root):

@@ -149,6 +149,29 @@ def test_an_undone_publication_no_longer_applies(spark, stored):
     assert [r.version for r in upkeep.applied_versions(cat.pack_versions).orderBy("version").collect()] == [1, 3]
 
 
+def test_entries_left_on_old_maps_move_once_and_keep_their_prices(spark, stored):
+    cat = build(spark)
+    row = lambda name, *rows: getattr(cat, name).union(spark.createDataFrame(rows, schemas.TABLES[name]))
+    rival = (900, 10, 1, 1, None, 100, 1, 1, 1, 1, 1, "Y", Decimal("1"), False)
+    root, kept = stored(cat.replace(
+        map_versions=row("map_versions", ("zone_map", 1, 3, None), ("time_map", 1, 2, None)),
+        rate_entries=row("rate_entries", rival)))
+    history = lambda: sorted((r.zone_id, r.tier, r.valid_from, r.valid_to, r.price) for r in upkeep.price_history(kept.catalogue()).collect())
+    before = history()
+    moved = jobs.move_to_current_maps(spark, root, kept).collect()
+    assert sorted(map(tuple, moved)) == [(1000, 10, 2, 3, 2), (2000, 10, 0, 3, 2)]
+    assert jobs.move_to_current_maps(spark, root, kept).count() == 0
+    assert history() == before
+    entries = {r.entry_id: (r.version, r.zone_map_version, r.time_map_version) for r in kept.read("rate_entries").collect()}
+    assert entries == {900: (1, None, 1), 1000: (1, 1, 1), 2000: (0, 3, 2), 2001: (2, None, 1), 2002: (2, 3, 2)}
+    zones = sorted((r.version, r.zone_map_version) for r in kept.read("pack_zones").collect())
+    assert zones == [(0, 1), (0, 3), (1, 1), (2, 1), (2, 3)]
+    assert [(r.version, r.valid_from) for r in kept.read("pack_versions").filter("version = 2").collect()] == [(2, D(2024, 1, 1))]
+    assert kept.read("rate_params").count() == 12
+    # A tariff reaches the moved cells again.
+    assert tuple(jobs.apply_file(spark, root, kept).first()) == (1, 100, 1, 1)
+
+
 def test_unfinished_commit_is_ignored(spark, stored):
     root, kept = stored(build(spark))
     kept.read("tariff_files").limit(0).write.parquet(f"{kept.root}/run-000001/tariff_files.parquet")
