@@ -74,7 +74,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` for its column ``url``.
 
     ``rules`` has host, path (empty or from ``/``) and verdict. The longest rule that covers a URL
-    decides; of equal rules the verdict first by name does. URLs that no rule covers get
+    decides, of several equally long ones the last in the alphabet; of equal rules the verdict first by
+    name does. URLs that no rule covers get
     ``default`` and a NULL rule. Rules with a NULL host or path cover nothing.
     """
     listed = saved(rules.filter("host IS NOT NULL AND path IS NOT NULL")
@@ -90,10 +91,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     possible = (keys.withColumn("block", block_of(F.col("key"), blocks))
                 .join(F.broadcast(filter_rows), "block")
                 .filter(F.col("bits").bitwiseAND(bits_of(F.col("key"))) == bits_of(F.col("key"))))
-    rule = F.max_by(F.struct(F.col("key").alias("rule"), "listed_verdict"), F.length("key"))
-    found = (possible.join(listed, "key").groupBy("place").agg(rule.alias("found"))
-             .select(F.concat_ws("\n", "place.host", "place.path").alias("_place"), "found"))
+    rule = F.max_by(F.struct(F.col("key").alias("rule"), "listed_verdict"), F.struct(F.length("key"), "key"))
+    found = (possible.join(listed, "key").groupBy("place").agg(rule.alias("_found"))
+             .select(F.concat_ws("\n", "place.host", "place.path").alias("_place"), "_found"))
     return (judged.withColumn("_place", F.concat_ws("\n", "host", "path")).join(found, "_place", "left")
-            .withColumns({"rule": F.col("found.rule"),
-                          "verdict": F.coalesce("found.listed_verdict", F.lit(default))})
-            .drop("_place", "found"))
+            .withColumns({"rule": F.col("_found.rule"),
+                          "verdict": F.coalesce("_found.listed_verdict", F.lit(default))})
+            .drop("_place", "_found"))

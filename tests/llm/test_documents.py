@@ -327,3 +327,11 @@ def test_leaks_with_merged_values_changed_values_and_names_that_open_sentences(s
              eats.replace("Alice", "Maria")]
     leaks = decontamination.leaked_items(frame(spark, texts), benchmark).collect()
     assert sorted((r.doc_id, r.item_id) for r in leaks) == [(0, 1), (1, 2), (2, 3)]
+
+
+def test_equally_long_url_rules_have_a_defined_winner(spark):
+    pages = spark.createDataFrame([("http://a.org/xyz", "kept")], "url string, found string")
+    rules = [("a.org", "/x", "block"), ("org", "/xyz", "allow")]
+    for order in (rules, rules[::-1]):
+        row = url_filter.judge_urls(pages, spark.createDataFrame(order, "host string, path string, verdict string")).first()
+        assert (row.found, row.rule, row.verdict) == ("kept", "org/xyz", "allow")
