@@ -1,10 +1,12 @@
 """Document fingerprints that tell what changed: invertible Bloom lookup sketches of paragraphs.
 
-A text is a set of paragraph digests. Each digest is added to three cells of a small sketch. The
-sketches of two versions subtract cell by cell, which leaves the digests that only one of them
-has; these are recovered by peeling: a cell with one digest left gives it away and frees others.
-Large sets are split by their digests into parts with a sketch each; where a sketch proves too
-full, its part is split again and gets four sketches, until everything is recovered. All of it is column expressions.
+A text is a set of paragraph digests. Each digest is added to three cells of a sketch, one in each
+of its tables. The sketches of two versions subtract cell by cell, which leaves the digests that only
+one of them has; these are recovered by peeling: a cell with one digest left gives it away and frees
+others. Where that gets stuck, the pair is tried again with a larger sketch.
+
+Cells are rows, so Spark adds them up by grouping. All rows of a text stay in the partition that its
+digests were sent to, and only these digests are shuffled.
 """
 
 from __future__ import annotations
@@ -17,10 +19,10 @@ from pyspark.sql import functions as F
 
 from ratebook.sources.scratch import saved
 
-#: Cells of a sketch: three tables of eight, with one cell of each for every digest.
+#: Tables of a sketch, and the cells of each table in a fingerprint.
 TABLES, WIDTH = 3, 8
-#: Peeling steps that are tried; more are needed only by sketches that are too full anyway.
-STEPS = 10
+#: Peeling steps before a larger sketch is tried; each looks at one table.
+STEPS = 9
 #: A paragraph is a sentence, or a line without one.
 PARAGRAPH = r"\n+|(?<=[.!?]) +|(?<=[。！？])"
 #: Paragraphs of more characters are cut further, after one word in so many, chosen by its hash. The
@@ -28,13 +30,8 @@ PARAGRAPH = r"\n+|(?<=[.!?]) +|(?<=[。！？])"
 LONG, ONE_WORD_IN = 200, 8
 #: What ends a word there: anything but letters and digits, and in scripts without spaces each character.
 WORD = r"(?<=[^\p{L}\p{M}\p{N}]|[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}])"
-#: Digests for each sketch at first, and the most parts that a pair begins with.
-DIGESTS, FIRST_PARTS = 12, 256
-
-
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, however often ``use`` names it."""
-    return F.transform(F.array(value), use)[0]
+#: Digests in a partition, which bounds the memory that a task needs for its cells.
+DIGESTS_PER_TASK = 500_000
 
 
 def paragraphs(text: Column) -> Column:
@@ -51,88 +48,94 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(paragraphs(text), lambda p: F.xxhash64(p)))
 
 
-def cell(n: Column, keys: Column, checks: Column) -> Column:
-    return F.struct(n.cast("long").alias("n"), keys.alias("keys"), checks.alias("checks"))
-
+def in_cells(entries: DataFrame, level: int = 0) -> DataFrame:
+    """(row, other, width, table, cell, n, digest, check): every entry once for each table.
 
-def entry(n: Column, digest: Column, check: Column) -> Column:
-    """A digest to add to cells ``n`` times, with a bit set in ``places`` for each of its cells."""
-    places = F.lit(0).cast("long")
-    for table in range(TABLES):
-        at = F.shiftrightunsigned(check, 8 * table).bitwiseAND(F.lit(WIDTH - 1)) + table * WIDTH
-        places = places.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")))
-    return F.struct(n.cast("long").alias("n"), digest.alias("digest"), check.alias("check"), places.alias("places"))
+    ``entries`` has row, other, width (cells of a table), n and digest. Another ``level`` places
+    digests differently.
+    """
+    return (entries.withColumn("check", F.xxhash64(F.lit(level), "digest"))
+            .withColumn("table", F.explode(F.array(*[F.lit(t) for t in range(TABLES)])))
+            .withColumn("cell", place(F.col("table"), F.col("check"), F.col("width"))))
 
 
-def cells_with(cells: Column, entries: Column) -> Column:
-    """``cells`` after adding every entry."""
-    def filled(c: Column, i: Column) -> Column:
-        return F.aggregate(F.filter(entries, lambda e: F.getbit(e.places, i) == 1), c, lambda s, e: cell(
-            s.n + e.n, s["keys"].bitwiseXOR(e.digest), s.checks.bitwiseXOR(e.check)))
-    return F.transform(cells, filled)
+def place(table: Column, check: Column, width: Column) -> Column:
+    """The cell that a digest with this check has in a table."""
+    return F.pmod(F.xxhash64(table, check), width)
 
 
-def sketch(digests: Column, level: int) -> Column:
-    """The sketch of a set of digests; another ``level`` places them differently."""
-    zero = F.lit(0).cast("long")
-    empty = F.array_repeat(cell(zero, zero, zero), TABLES * WIDTH)
-    entries = F.transform(digests, lambda d: entry(F.lit(1), d, F.xxhash64(F.lit(level), d)))
-    return let(entries, lambda e: cells_with(empty, e))
+def added_up(entries: DataFrame) -> DataFrame:
+    """Cells after adding all their entries; those that end up empty are left out."""
+    sums = entries.groupBy("row", "other", "width", "table", "cell").agg(
+        F.sum("n").alias("n"), F.bit_xor("digest").alias("digest"), F.bit_xor("check").alias("check"))
+    return sums.filter("n <> 0 OR digest <> 0 OR check <> 0")
 
 
-def subtract(a: Column, b: Column) -> Column:
-    return F.zip_with(a, b, lambda x, y: cell(x.n - y.n, x["keys"].bitwiseXOR(y["keys"]), x.checks.bitwiseXOR(y.checks)))
+def peeled(cells: DataFrame, table: int, level: int) -> DataFrame:
+    """Take every digest that is alone in a cell of ``table`` out of the other tables.
 
+    Each digest has one cell in a table, so none is taken out twice. A recovered digest becomes a
+    row of table -1, with itself as its cell.
+    """
+    alone = (F.col("table") == table) & (F.abs("n") == 1) & (F.xxhash64(F.lit(level), "digest") == F.col("check"))
+    entry = lambda t, cell, n: F.struct(t.alias("table"), cell.alias("cell"), n.alias("n"))
+    taken = [entry(F.lit(t), place(F.lit(t), F.col("check"), F.col("width")), -F.col("n"))
+             for t in range(TABLES) if t != table]
+    changes = F.when(alone, F.array(entry(F.lit(-1), F.col("digest"), F.col("n")), *taken)).otherwise(
+        F.array(entry(F.col("table"), F.col("cell"), F.col("n"))))
+    return added_up(cells.select("row", "other", "width", "digest", "check", F.explode(changes).alias("change"))
+                    .select("row", "other", "width", "digest", "check", "change.*"))
 
-def peel(difference: Column, level: int) -> Column:
-    """The digests that only one of two versions has; NULL when the sketch is too full to tell."""
-    def step(s: Column, _: Column) -> Column:
-        single = F.filter(s.cells, lambda c: (F.abs(c.n) == 1) & (F.xxhash64(F.lit(level), c["keys"]) == c.checks))
 
-        def without(found: Column) -> Column:
-            taken = F.transform(found, lambda c: entry(-c.n, c["keys"], c.checks))
-            return F.struct(let(taken, lambda t: cells_with(s.cells, t)).alias("cells"),
-                            F.concat(s.digests, F.transform(found, lambda c: c["keys"])).alias("digests"))
-        return let(F.array_distinct(single), lambda found: F.when(F.size(found) > 0, without(found)).otherwise(s))
+def partitioned(rows: DataFrame, n_digests: Column) -> DataFrame:
+    """``rows`` in partitions by ``row``, each with a bounded number of digests but for single large rows."""
+    total = rows.agg(F.sum(n_digests)).first()[0] or 0
+    return rows.repartition(total // DIGESTS_PER_TASK + 1, "row")
 
-    start = F.struct(difference.alias("cells"), F.array().cast("array<long>").alias("digests"))
-    clear = lambda cells: F.forall(cells, lambda c: (c.n == 0) & (c["keys"] == 0) & (c.checks == 0))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(STEPS)), start, step, lambda s: F.when(clear(s.cells), s.digests))
 
+def fingerprints(rows: DataFrame) -> DataFrame:
+    """(row, other, fingerprint) for each non-empty set in the list ``sets`` of a ``row``; ``other`` is its place.
 
-def fingerprint(cells: Column) -> Column:
-    """A sketch as text, equal for equal sets of paragraphs."""
-    return F.array_join(F.transform(cells, lambda c: F.concat_ws(".", F.hex(c.n), F.hex(c["keys"]), F.hex(c.checks))), " ")
+    A fingerprint is a sketch of fixed size as text, equal for equal sets.
+    """
+    digests = (partitioned(rows, F.size(F.flatten("sets"))).select("row", F.posexplode("sets").alias("other", "digests"))
+               .select("row", "other", F.lit(WIDTH).alias("width"), F.lit(1).alias("n"), F.explode("digests").alias("digest")))
+    cell = F.concat(F.col("table") * WIDTH + F.col("cell"), F.lit(":"),
+                    F.concat_ws(".", F.hex("n"), F.hex("digest"), F.hex("check")))
+    return (added_up(in_cells(digests)).groupBy("row", "other")
+            .agg(F.array_join(F.array_sort(F.collect_list(cell)), " ").alias("fingerprint")))
 
 
-def differing_paragraphs(pairs: DataFrame) -> DataFrame:
-    """(pair, digest) for each digest that only one of ``a`` and ``b`` has.
+def differing_paragraphs(rows: DataFrame, gather: Callable[[str], Column] = F.collect_list) -> DataFrame:
+    """(row, other, differing): the digests that only one of two sets has, gathered by an aggregate function.
 
-    ``pairs`` has a unique ``pair`` and the digest sets ``a`` and ``b``. Every difference is
-    recovered, however many there are.
+    ``rows`` has a unique ``row``, the digest set ``a`` and the list ``others`` of sets to compare
+    it with; ``other`` is a place in that list. Every difference is recovered, however large. Sets
+    without a difference are left out.
     """
-    def split(rows: DataFrame, parts: Column, level: int) -> DataFrame:
-        """Cut both sets of each pair alike; every ``level`` cuts differently."""
-        own = lambda name: F.filter(name, lambda d: F.pmod(F.xxhash64(F.lit(-level - 1), d), F.col("parts")) == F.col("part"))
-        return (rows.withColumn("parts", parts.cast("int"))
-                .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-                .select("pair", own("a").alias("a"), own("b").alias("b")))
-
-    found, level = [], 0
-    first = F.least(F.lit(FIRST_PARTS), F.floor((F.size("a") + F.size("b")) / DIGESTS) + 1)
-    todo = split(pairs.select("pair", "a", "b"), first, level)
+    found, level, failed = [], 0, None
     while True:
-        difference = subtract(sketch(F.col("a"), level), sketch(F.col("b"), level))
-        # Only pairs that failed need their sets again.
-        kept = {name: F.when(F.col("digests").isNull(), F.col(name)) for name in ("a", "b")}
-        tried = saved(todo.withColumn("digests", peel(difference, level)).withColumns(kept), "sketches")
-        found.append(tried.select("pair", F.explode("digests").alias("digest")))
-        failed = tried.filter("digests IS NULL")
+        pairs = (partitioned(rows, F.size("a") * F.size("others") + F.size(F.flatten("others")))
+                 .select("row", "a", F.posexplode("others").alias("other", "b")))
+        if failed is not None:
+            pairs = pairs.join(failed, ["row", "other"], "left_semi")
+        # Two cells for each digest, and some more for small sets.
+        width = (F.floor((F.size("a") + F.size("b")) * 2 / TABLES) + WIDTH) * 2 ** level
+        signed = F.array(F.struct(F.lit(1).alias("n"), F.col("a").alias("digests")),
+                         F.struct(F.lit(-1).alias("n"), F.col("b").alias("digests")))
+        entries = (pairs.select("row", "other", width.alias("width"), F.explode(signed).alias("set"))
+                   .select("row", "other", "width", "set.n", F.explode("set.digests").alias("digest")))
+        cells = added_up(in_cells(entries, level))
+        for step in range(STEPS):
+            cells = peeled(cells, step % TABLES, level)
+        tried = saved(cells.groupBy("row", "other").agg(gather(F.when(F.col("table") == -1, F.col("digest"))).alias("differing"),
+                                                        (F.max("table") >= 0).alias("failed")), "sketches")
+        found.append(tried.filter("NOT failed").drop("failed"))
+        failed = tried.filter("failed").select("row", "other")
         if failed.isEmpty():
-            break
+            return functools.reduce(DataFrame.unionByName, found)
+        rows = rows.join(failed.select("row").distinct(), "row", "left_semi")
         level += 1
-        todo = split(failed, F.lit(4), level)
-    return functools.reduce(DataFrame.unionByName, found)
 
 
 def likeness(n_a: Column, n_b: Column, differing: Column) -> Column:
@@ -141,25 +144,29 @@ def likeness(n_a: Column, n_b: Column, differing: Column) -> Column:
     return F.when(both == 0, 1.0).otherwise((both - differing) / (both + differing))
 
 
-def compare_versions(rows: DataFrame, text: str, others: list[str]) -> DataFrame:
+def compare_versions(rows: DataFrame, text: str, others: list[str], printed: list[str]) -> DataFrame:
     """How like the column ``text`` is to each of the columns ``others``, row by row.
 
-    The texts give way to ``fingerprint_<column>`` for each of them and ``near_<column>`` for each of
-    the others; further columns stay. A fingerprint is a sketch of fixed size: two of them give away
+    The texts give way to ``fingerprint_<column>`` for each that ``printed`` lists, and ``near_<column>``
+    for each of the others; further columns stay. A fingerprint is a sketch of fixed size: two of them give away
     what differs in up to about ten paragraphs, and the likeness of texts that differ in more comes
     from larger sketches. NULL counts as empty. Rows may repeat.
     """
-    columns, row = [text, *others], "_version_row"
-    kept = [F.col(c) for c in rows.columns if c not in columns]
+    columns = [text, *others]
+    kept = [c for c in rows.columns if c not in columns]
     # Rows get a number of their own, which the saved table keeps.
-    versions = saved(rows.select(F.monotonically_increasing_id().alias(row), *kept,
-                                 *[paragraph_digests(F.col(c)).alias(c) for c in columns]), "versions")
-    pairs = versions.select(row, F.col(text).alias("a"), F.posexplode(F.array(*others)).alias("other", "b"))
-    differing = differing_paragraphs(pairs.select((F.col(row) * len(others) + F.col("other")).alias("pair"), "a", "b"))
-    counts = (differing.groupBy(F.expr(f"pair div {len(others)}").alias(row))
-              .agg(*[F.count_if(F.col("pair") % len(others) == i).alias(f"_to_{c}") for i, c in enumerate(others)]))
-    # Where only the likeness is asked for, the sizes go through the join and the digests don't.
-    sized = versions.withColumns({f"_n_{c}": F.size(c) for c in columns}).join(counts, row, "left")
-    near = lambda c: likeness(F.col(f"_n_{text}"), F.col(f"_n_{c}"), F.coalesce(f"_to_{c}", F.lit(0)))
-    return sized.select(*kept, *[fingerprint(sketch(F.col(c), 0)).alias(f"fingerprint_{c}") for c in columns],
-                        *[near(c).alias(f"near_{c}") for c in others])
+    versions = saved(rows.select(F.monotonically_increasing_id().alias("row"),
+                                 *[F.col(c).alias(f"kept_{i}") for i, c in enumerate(kept)],
+                                 F.array(*[paragraph_digests(F.col(c)) for c in columns]).alias("sets")), "versions")
+    by_place = lambda table, value: table.groupBy("row").agg(
+        F.map_from_entries(F.collect_list(F.struct("other", value))).alias(value))
+    compare = versions.select("row", F.col("sets")[0].alias("a"), F.slice("sets", 2, len(others)).alias("others"))
+    differing = differing_paragraphs(compare, F.count)
+    prints = versions.select("row", F.array(*[F.col("sets")[columns.index(c)] for c in printed]).alias("sets"))
+    sized = versions.withColumn("sizes", F.transform("sets", F.size)).drop("sets")
+    compared = (sized.join(by_place(differing, "differing"), "row", "left")
+                .join(by_place(fingerprints(prints), "fingerprint"), "row", "left"))
+    near = lambda i: likeness(F.col("sizes")[0], F.col("sizes")[i + 1], F.coalesce(F.col("differing")[i], F.lit(0)))
+    return compared.select(*[F.col(f"kept_{i}").alias(c) for i, c in enumerate(kept)],
+                           *[F.coalesce(F.col("fingerprint")[i], F.lit("")).alias(f"fingerprint_{c}") for i, c in enumerate(printed)],
+                           *[near(i).alias(f"near_{c}") for i, c in enumerate(others)])

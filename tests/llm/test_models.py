@@ -72,10 +72,11 @@ def test_every_differing_paragraph_is_recovered(spark):
     pairs = [("a\nb\nc", "a\nb\nd"), ("a\na\nb", "b\n\na"), (None, "x"), ("", None), (many, many[:9000] + "\nnew"),
              (many, "\n".join(f"other {r.random()}" for _ in range(700)))]
     table = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "pair long, x string, y string")
-    digests = table.select("pair", *[fingerprints.paragraph_digests(F.col(c)).alias(n) for c, n in (("x", "a"), ("y", "b"))])
-    expected = {(row.pair, d) for row in digests.collect() for d in set(row.a) ^ set(row.b)}
-    got = [tuple(row) for row in fingerprints.differing_paragraphs(digests).collect()]
+    digest = lambda column: fingerprints.paragraph_digests(F.col(column))
+    sets = table.select(F.col("pair").alias("row"), digest("x").alias("a"), F.array(digest("y"), digest("x")).alias("others"))
+    expected = {(row.row, 0, d) for row in sets.collect() for d in set(row.a) ^ set(row.others[0])}
+    got = [(row.row, row.other, d) for row in fingerprints.differing_paragraphs(sets).collect() for d in row.differing]
     assert len(got) == len(set(got)) and set(got) == expected
-    printed = digests.select(*[fingerprints.fingerprint(fingerprints.sketch(F.col(c), 0)).alias(c) for c in "ab"]).collect()
-    assert [row.a == row.b for row in printed] == [False, True, False, True, False, False]
-    assert fingerprints.differing_paragraphs(digests.limit(0)).count() == 0
+    assert fingerprints.differing_paragraphs(sets.limit(0)).count() == 0
+    printed = {(row.row, row.other): row.fingerprint for row in fingerprints.fingerprints(sets.select("row", F.col("others").alias("sets"))).collect()}
+    assert [printed.get((i, 0)) == printed.get((i, 1)) for i in range(len(pairs))] == [False, True, False, True, False, False]
