@@ -7,10 +7,13 @@ a root folder. Types are checked against the declared schema and never cast.
 from __future__ import annotations
 
 import dataclasses
+import functools
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 
 from ratebook import schemas
 from ratebook.sources.scratch import saved
@@ -20,6 +23,11 @@ class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it with another type."""
 
 
+#: Values no table holds, by type. Read as the default of a column, they mark files that lack it.
+MARKS = {T.StringType(): "'\u0001missing'", T.LongType(): "-9223372036854775808L", T.IntegerType(): "-2147483648",
+         T.TimestampNTZType(): "TIMESTAMP_NTZ'0001-01-01 00:00:00'"}
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -36,6 +44,45 @@ def check_schema(name: str, stored: T.StructType, declared: T.StructType) -> Non
                 f"declared {field.dataType.simpleString()}")
 
 
+def files_lacking(spark: SparkSession, path: str, field: T.StructField) -> DataFrame:
+    """(column, file), repeated, for each file under ``path`` that has rows but not this column.
+
+    Spark reads a column's default where a file lacks it. Looking for a default that no row holds
+    reads little: files that have the column are skipped by their statistics.
+    """
+    def read_with(default: str) -> DataFrame:
+        marked = T.StructField(field.name, field.dataType, True, {"EXISTS_DEFAULT": default, "CURRENT_DEFAULT": default})
+        return (spark.read.schema(T.StructType([marked])).parquet(path)
+                .select(F.lit(field.name).alias("column"), F.col("_metadata.file_path").alias("file"),
+                        F.col(field.name).eqNullSafe(F.expr(default)).alias("is_default")))
+
+    if field.dataType == T.BooleanType():  # has no spare value, but can't be all true and all false
+        both = read_with("true").unionByName(read_with("false"))
+        return both.groupBy("column", "file").agg(F.every("is_default").alias("lacks")).filter("lacks").drop("lacks")
+    if isinstance(field.dataType, T.DecimalType):
+        digits = "9" * (field.dataType.precision - field.dataType.scale) + "." + "9" * field.dataType.scale
+        return read_with(f"CAST('-{digits}' AS {field.dataType.simpleString()})").filter("is_default").drop("is_default")
+    return read_with(MARKS[field.dataType]).filter("is_default").drop("is_default")
+
+
+def check_files(spark: SparkSession, path: str, name: str) -> None:
+    """Fail when any file of a stored table lacks a declared column or stores it with another type.
+
+    A narrower decimal of the same scale holds the same values and passes.
+    """
+    declared = schemas.TABLES[name]
+    try:
+        merged = spark.read.option("mergeSchema", True).parquet(path).schema
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise SchemaMismatch(f"{name}: files store a column with different types") from error
+    check_schema(name, merged, declared)
+    lacking = functools.reduce(DataFrame.unionByName, [files_lacking(spark, path, field) for field in declared])
+    for column, file in lacking.groupBy("column").agg(F.min("file")).collect():
+        raise SchemaMismatch(f"{name}: column {column} is missing in {file}")
+
+
 def read_parquet(spark: SparkSession, paths: list[str], name: str) -> DataFrame:
     """Read Parquet paths as table ``name`` with its declared columns and types."""
     declared = schemas.TABLES[name]
@@ -48,9 +95,13 @@ def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read stored table ``name`` under ``root`` with its declared schema.
 
     Every stored row is returned, repeats included, with exactly the declared
-    columns; text is returned as stored.
+    columns; text is returned as stored. Every file of the table must have the declared columns.
     """
-    return read_parquet(spark, [table_path(root, name)], name)
+    path = table_path(root, name)
+    rows = read_parquet(spark, [path], name)
+    if len(rows.inputFiles()) > 1:
+        check_files(spark, path, name)
+    return rows
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
