@@ -20,3 +20,7 @@ def copied_by(df) -> set[str]:
 
 def test_draft_cells_are_not_copied_to_executors(cat):
     assert not copied_by(draft.draft_cells(cat))
+
+
+def test_mapping_targets_are_not_copied_to_executors(cat):
+    assert "service" not in copied_by(draft.rate_mismatches(cat, cat.tariff_files))
