@@ -221,7 +221,8 @@ def lost_targets(cat) -> DataFrame:
                    .select("target", F.col("tier").alias("map_tier"), *draft.ENTRY_KEY).distinct(), "linked")
     latest = versions.latest_version(cat.pack_versions).select("pack_id", F.col("latest_version").alias("version"))
     versioned = linked.join(latest, "pack_id")
-    entered = versioned.join(cat.rate_entries, [*draft.ENTRY_KEY, "version"])
+    # Merged, as the entries are too many to be sent to every executor.
+    entered = versioned.join(cat.rate_entries.hint("merge"), [*draft.ENTRY_KEY, "version"])
     current = saved(versions.on_current_maps(entered, cat.map_versions).select("target", "map_tier", *draft.ENTRY_KEY, "entry_id"), "current")
     cells = lambda entries: versions.element_cells(entries, cat.rate_elements, cat.rate_params)
     priced = cells(current).filter(C.tier_matches(F.col("map_tier"), F.col("tier"))).select("target", *draft.ENTRY_KEY, "tier").distinct()

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from small_catalogue import build, stored
-from ratebook.operators import draft
+from ratebook.operators import draft, reports
 
 
 @pytest.fixture
@@ -24,3 +24,10 @@ def test_draft_cells_are_not_copied_to_executors(cat):
 
 def test_mapping_targets_are_not_copied_to_executors(cat):
     assert "service" not in copied_by(draft.rate_mismatches(cat, cat.tariff_files))
+
+
+def test_lost_targets_do_not_copy_all_entries_to_executors(cat):
+    plan = reports.lost_targets(cat)._jdf.queryExecution().executedPlan().toString()
+    entry = ", ".join(rf"{key}#\d+L" for key in draft.ENTRY_KEY)
+    assert re.search(rf"SortMergeJoin \[{entry}, version", plan)
+    assert not re.search(rf"BroadcastHashJoin \[{entry}, version", plan)
