@@ -151,7 +151,7 @@ def moved_to_current_maps(cat, moves: DataFrame, user: str, now: dt.datetime) ->
     packs = (moves.filter("version > 0").select("pack_id", F.col("version").alias("source_version")).distinct()
              .join(versions.next_version(cat.pack_versions).withColumnRenamed("next_version", "version"), "pack_id"))
     to = moves.select("entry_id", F.struct("zone_map_version", "time_map_version").alias("to"))
-    moved = cat.rate_entries.join(to, "entry_id", "left").withColumns(
+    moved = cat.rate_entries.join(to.hint("merge"), "entry_id", "left").withColumns(
         {c: F.when(F.col("to").isNotNull(), F.col(f"to.{c}")).otherwise(F.col(c)) for c in ("zone_map_version", "time_map_version")})
     zones = _zones_for(cat.pack_zones, moves)
     added = copied_versions(cat.replace(rate_entries=moved.select(*cat.rate_entries.columns),

@@ -6,6 +6,7 @@ import pytest
 
 from small_catalogue import build, stored
 from ratebook.operators import draft, reports, upkeep
+from ratebook.sources.scratch import saved
 
 
 @pytest.fixture
@@ -37,3 +38,9 @@ def test_copying_versions_does_not_copy_whole_tables_to_executors(spark, cat):
     sources = spark.createDataFrame([(10, 1, 2)], "pack_id long, source_version int, version int")
     extended = cat.replace(pack_zones=cat.pack_zones.unionByName(cat.pack_zones))
     assert not copied_by(upkeep.copied_versions(extended, sources)["pack_zones"])
+
+
+def test_moved_entries_are_not_copied_to_executors(cat):
+    moves = saved(upkeep.moves_to_current_maps(cat), "moves")
+    drafts = upkeep.moved_to_current_maps(cat, moves, "u", None)["drafts"]
+    assert "entry_id" not in copied_by(drafts)
