@@ -44,3 +44,7 @@ def test_moved_entries_are_not_copied_to_executors(cat):
     moves = saved(upkeep.moves_to_current_maps(cat), "moves")
     drafts = upkeep.moved_to_current_maps(cat, moves, "u", None)["drafts"]
     assert "entry_id" not in copied_by(drafts)
+
+
+def test_orphans_are_found_without_copying_all_parents_to_executors(cat):
+    assert not copied_by(reports.catalogue_orphans(cat)) & {"entry_id", "element_id"}
