@@ -81,6 +81,12 @@ def test_xml_keeps_microseconds(spark, tmp_path):
     assert xml.import_xml_tables(spark, str(tmp_path), ["tariff_files"])["tariff_files"].first().loaded_at == moment
 
 
+def test_xml_documents_are_compressed(spark, tmp_path):
+    xml.export_xml_tables({"tariff_files": tables.empty_table(spark, "tariff_files").union(
+        spark.createDataFrame([(1, "f", None, None, 0, None)], schemas.TABLES["tariff_files"]))}, str(tmp_path))
+    assert {p.suffix for p in (tmp_path / "tariff_files").glob("part-*")} == {".gz"}
+
+
 def test_stream_reads_a_table_stored_as_folder_and_resumes(spark, tmp_path):
     cat = pending(build(spark))
     path, work = str(tmp_path / "tariff_files.parquet"), scratch.new_work_folder(spark, "stream")
