@@ -132,7 +132,8 @@ def draft_drift(cat) -> DataFrame:
 def catalogue_orphans(cat) -> DataFrame:
     """Child rows whose parent row is missing, for each parent-child link."""
     spark = cat.spark
-    headers = cat.pack_versions.select("pack_id", "version").distinct()
+    # Merged like the other parents, as headers grow with the catalogue too.
+    headers = cat.pack_versions.select("pack_id", "version").distinct().hint("merge")
     rows = [
         ("rate_entries", "pack_versions",
          cat.rate_entries.join(headers, ["pack_id", "version"], "left_anti")),

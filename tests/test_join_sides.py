@@ -48,3 +48,7 @@ def test_moved_entries_are_not_copied_to_executors(cat):
 
 def test_orphans_are_found_without_copying_all_parents_to_executors(cat):
     assert not copied_by(reports.catalogue_orphans(cat)) & {"entry_id", "element_id"}
+
+
+def test_orphans_are_found_without_copying_pack_headers_to_executors(cat):
+    assert not copied_by(reports.catalogue_orphans(cat))
