@@ -80,12 +80,14 @@ def line_status_summary(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per registered file: line counts, open lines, flagged lines per code, source keys."""
     def flagged(code):
         return F.count(F.when(F.col("status") == code, 1)).alias(f"flagged_{code}")
-    per_file = (lines.filter(F.col("file_id").isNotNull()).groupBy("file_id")
-                .agg(F.count("*").alias("lines"),
-                     F.count(F.when(C.is_open(), 1)).alias("open_lines"),
-                     flagged(10), flagged(20), flagged(30), flagged(40),
-                     F.count_distinct(F.struct("service", "destination")).alias("source_keys")))
-    counts = ["lines", "open_lines", "flagged_10", "flagged_20", "flagged_30", "flagged_40", "source_keys"]
+    key, counts = ["file_id", *schemas.SOURCE_KEY], ["lines", "open_lines", "flagged_10", "flagged_20", "flagged_30", "flagged_40"]
+    # Few keys repeat within a file: grouped before they are dealt out, they would fill a task's memory with its whole input.
+    per_key = (lines.filter(F.col("file_id").isNotNull()).select(*key, "status").repartition(*key).groupBy(*key)
+               .agg(F.count("*").alias("lines"),
+                    F.count(F.when(C.is_open(), 1)).alias("open_lines"),
+                    flagged(10), flagged(20), flagged(30), flagged(40)))
+    per_file = per_key.groupBy("file_id").agg(*[F.sum(c).alias(c) for c in counts], F.count("*").alias("source_keys"))
+    counts.append("source_keys")
     return (files.select("file_id").join(per_file, "file_id", "left")
             .select("file_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts]))
 
