@@ -5,7 +5,7 @@ import re
 import pytest
 
 from small_catalogue import build, stored
-from ratebook.operators import draft, reports, upkeep
+from ratebook.operators import draft, reports, upkeep, validate
 from ratebook.sources.scratch import saved
 
 
@@ -52,3 +52,8 @@ def test_orphans_are_found_without_copying_all_parents_to_executors(cat):
 
 def test_orphans_are_found_without_copying_pack_headers_to_executors(cat):
     assert not copied_by(reports.catalogue_orphans(cat))
+
+
+def test_validation_does_not_copy_source_keys_to_executors(cat):
+    shared = cat.tariff_mapping.limit(0)
+    assert "service" not in copied_by(validate.suspect_keys(cat.tariff_lines, cat.tariff_mapping, cat.tariff_files, shared))
