@@ -196,8 +196,9 @@ def price_history(cat) -> DataFrame:
     key = [*PRICE_KEY, "tier"]
     applied = applied_versions(cat.pack_versions)
     prices = (_cells(cat, cat.rate_entries.join(applied.select("pack_id", "version"), ["pack_id", "version"], "left_semi"))
-              .filter(F.col("slot") == C.price_slot("module_id"))
-              .groupBy(*key, "version").agg(F.max("value").alias("price"))
+              .filter(F.col("slot") == C.price_slot("module_id")).select(*key, "version", "value")
+              # Dealt out first: the cells hardly repeat, and a task that joins them has no room to group them as well.
+              .repartition(*key).groupBy(*key, "version").agg(F.max("value").alias("price"))
               .join(applied, ["pack_id", "version"]))
     in_time = Window.partitionBy(*key).orderBy("step")
     goes_on = ((F.lag("step").over(in_time) == F.col("step") - 1)

@@ -3,7 +3,7 @@
 import re
 
 from small_catalogue import build
-from ratebook.operators import reports
+from ratebook.operators import reports, upkeep
 
 
 def steps_from_last_table(df) -> list[str]:
@@ -15,3 +15,9 @@ def steps_from_last_table(df) -> list[str]:
 def test_lines_are_dealt_out_before_they_are_counted(spark):
     cat = build(spark)
     assert steps_from_last_table(reports.line_status_summary(cat.tariff_files, cat.tariff_lines))[0] == "Exchange"
+
+
+def test_prices_are_dealt_out_before_versions_are_grouped(spark):
+    plan = upkeep.price_history(build(spark))._jdf.queryExecution().executedPlan().toString()
+    below = plan.split("partial_max(value", 1)[1].splitlines()[1:]
+    assert re.search("Exchange|Join", "".join(below))[0] == "Exchange"
