@@ -20,7 +20,7 @@ from ratebook.functions import columns as C
 from ratebook.operators import draft, publish as publishing, resolve, validate
 from ratebook.sources.scratch import saved
 from ratebook.sources.store import APPEND, REPLACE
-from ratebook.sources.tables import Catalogue
+from ratebook.sources.tables import NEVER_COPIED, Catalogue
 
 DEFAULT_USER = "ratebook"
 # What a file's error_text says of each outcome, before the packs it reaches.
@@ -69,6 +69,7 @@ class ApplyResult:
     mismatches: DataFrame      # file_id, service, destination, pack_id, zone..., tier, tariff, value
     published: dict[str, DataFrame]
     winners: DataFrame         # file_id, element_id, slot, tier, rate each file gives draft cells
+    reached: Catalogue         # the state before, with the contents of the reached packs alone
     changes: dict              # what to commit to a store
 
 
@@ -127,6 +128,21 @@ def read_requests(cat: Catalogue, files: DataFrame) -> Requests:
                     saved(reach.select("file_id", "pack_id").distinct(), "reach"))
 
 
+def only_packs(cat: Catalogue, packs: DataFrame) -> Catalogue:
+    """``cat`` with the zones, entries, elements and price cells of ``packs`` (pack_id) alone.
+
+    Every step of applying files looks at these tables again. They are read whole once, here.
+    """
+    packs = packs.select("pack_id").distinct()
+    zones = saved(cat.pack_zones.join(packs, "pack_id", "left_semi"), "zones")
+    entries = saved(cat.rate_entries.join(packs, "pack_id", "left_semi"), "entries")
+    elements = saved(cat.rate_elements.join(entries.select("entry_id"), "entry_id", "left_semi"), "elements")
+    params = saved(cat.rate_params.join(elements.select("element_id"), "element_id", "left_semi"), "params")
+    part = {"pack_zones": zones, "rate_entries": entries, "rate_elements": elements, "rate_params": params}
+    return cat.replace(**{name: rows.select(*getattr(cat, name).columns).hint("merge") if name in NEVER_COPIED else rows
+                          for name, rows in part.items()}).sharing(cat, *LASTING, "latest_version")
+
+
 def judge(cat: Catalogue, requests: Requests, files: DataFrame) -> Judgement:
     """How each of ``files`` (file_id, effective_at) would end if it were applied to ``cat`` alone.
 
@@ -172,15 +188,17 @@ def stamp() -> Column:
     return F.unix_micros(F.current_timestamp()).alias("set_at")
 
 
-def publish(cat: Catalogue, packs: DataFrame, winners: DataFrame, user: str, now: dt.datetime) -> tuple[dict, dict]:
+def publish(cat: Catalogue, packs: DataFrame, winners: DataFrame, user: str, now: dt.datetime,
+            highest: tuple[int, int] | None = None) -> tuple[dict, dict]:
     """Publish the patched drafts of ``packs`` (file_id, pack_id, effective_at), each named once.
 
-    Returns the rows of every step and the changes to commit. ``winners`` are the files' rates.
+    Returns the rows of every step and the changes to commit. ``winners`` are the files' rates. ``highest``
+    is described at ``publish_plan``.
     """
     drafts = draft.draft_cells(cat).join(packs.select("pack_id"), "pack_id", "left_semi")
     winners = winners.join(packs.select("file_id").distinct(), "file_id", "left_semi").drop("file_id")
     patched = draft.patch_cells(drafts.select(*schemas.CELL_KEY, "value"), winners)
-    plan = publishing.publish_plan(cat, packs.select("pack_id", "effective_at"), patched, user, now)
+    plan = publishing.publish_plan(cat, packs.select("pack_id", "effective_at"), patched, user, now, highest)
     headers = draft.redate_drafts(cat.pack_versions, packs).unionByName(published_rows(plan, "headers"))
     changes = {table: (APPEND, published_rows(plan, step)) for step, table in PUBLISH_STEPS.items()}
     return plan, {**changes, "pack_versions": (REPLACE, headers), "draft_prices": (APPEND, draft_prices(cat, winners))}
@@ -206,13 +224,15 @@ def apply_files(cat: Catalogue, files: DataFrame, user: str = DEFAULT_USER, now:
     if ambiguous:
         raise resolve.AmbiguousCode(f"file {ambiguous.file_id}: several catalogue ids carry a code of "
                                     f"{ambiguous.service!r}, {ambiguous.destination!r}")
-    judgement = judge(cat, read_requests(cat, files), files)
+    requests, highest = read_requests(cat, files), publishing.highest_ids(cat)
+    cat = only_packs(cat, requests.reach)
+    judgement = judge(cat, requests, files)
     affected = judgement.affected
     add = affected.filter(F.col("action") == "ADD")
     winners = saved(file_winners(cat, files, add.select("file_id", "pack_id")), "winners")
     done = judgement.outcomes.filter(F.col("status") == C.PUBLISHED)
     packs = saved(affected.join(done, "file_id", "left_semi").select("file_id", "pack_id", "effective_at"), "publishing")
-    plan, changes = publish(cat, packs, winners, user, now)
+    plan, changes = publish(cat, packs, winners, user, now, highest)
     if packs.isEmpty():
         changes = {}
     new_versions = plan["headers"].select("pack_id", F.col("version").alias("new_version"))
@@ -224,7 +244,7 @@ def apply_files(cat: Catalogue, files: DataFrame, user: str = DEFAULT_USER, now:
                 .fillna(0, ["new_versions"]))
     mismatches = draft.rate_mismatches(cat, files, winners)
     return ApplyResult(judgement, outcomes, report, step_counts(cat, files, judgement, winners, packs, plan), mismatches, plan,
-                       winners, changes | outcome_changes(cat, judgement, judgement.outcomes))
+                       winners, cat, changes | outcome_changes(cat, judgement, judgement.outcomes))
 
 
 def step_counts(cat: Catalogue, files: DataFrame, judgement: Judgement, winners: DataFrame, packs: DataFrame,

@@ -26,7 +26,7 @@ def _prepared(store: Store, file_id: int | None, user: str, now: dt.datetime) ->
     folder = new_work_folder(store.spark, "publication")
     packs = result.judgement.affected.join(result.published["headers"].select("pack_id"), "pack_id", "left_semi")
     frames = {**result.published, "packs": packs, "outcomes": result.judgement.outcomes, "line_flags": result.changes["line_flags"][1],
-              "draft_prices": apply_plan.draft_prices(cat, result.winners.join(packs, "file_id", "left_semi"))}
+              "draft_prices": apply_plan.draft_prices(result.reached, result.winners.join(packs, "file_id", "left_semi"))}
     for name, rows in frames.items():
         rows.write.parquet(f"{folder}/{name}")
     return folder
