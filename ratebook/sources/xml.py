@@ -19,13 +19,15 @@ def chosen_tables(names, include=(), exclude=()) -> list[str]:
 def export_xml_tables(tables: dict[str, DataFrame], path: str, include=(), exclude=()) -> DataFrame:
     """Write each chosen table to ``<path>/<table>`` as XML; returns (table_name, row_count).
 
-    The documents are compressed, as tags take many times more room than the values.
+    The documents are compressed, as tags take many times more room than the values. Each document has its
+    rows in the order of their texts: these take most of the room that is left, and repeats pack best side by side.
     """
     spark = next(iter(tables.values())).sparkSession
     counts = []
     for name in chosen_tables(list(tables), include, exclude):
         df = tables[name]
-        df.write.mode("overwrite").option("rootTag", name).option("rowTag", ROW_TAG) \
+        texts = [column for column, kind in df.dtypes if kind == "string"]
+        (df.sortWithinPartitions(*texts) if texts else df).write.mode("overwrite").option("rootTag", name).option("rowTag", ROW_TAG) \
             .option("timestampNTZFormat", TIMESTAMP).option("compression", "gzip") \
             .xml(f"{path}/{name}")
         written = read_xml_table(spark, path, name)
