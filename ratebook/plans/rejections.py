@@ -49,7 +49,7 @@ def rejection_report(cat: Catalogue) -> DataFrame:
     requests = apply_plan.read_requests(cat, files)
     judgement = apply_plan.judge(cat, requests, files)
     later = judgement.affected.filter(F.col("action") == "ERR").select("file_id", "pack_id")
-    stale = (requests.keys.select(*key).join(cat.derived("source_packs", lambda: resolve.source_packs(cat)), list(schemas.SOURCE_KEY))
+    stale = (requests.keys.select(*key).join(resolve.known_source_packs(cat), list(schemas.SOURCE_KEY))
              .join(later, ["file_id", "pack_id"], "left_semi"))
     unheld = (draft.unheld_prices(cat, requests.prices, requests.rivals).join(judgement.unheld, key, "left_semi")
               .withColumnRenamed("value", "draft_value"))

@@ -6,6 +6,7 @@ import pytest
 
 from small_catalogue import build, stored
 from ratebook.operators import draft, reports, upkeep, validate
+from ratebook.plans import apply
 from ratebook.sources.scratch import saved
 
 
@@ -57,3 +58,11 @@ def test_orphans_are_found_without_copying_pack_headers_to_executors(cat):
 def test_validation_does_not_copy_source_keys_to_executors(cat):
     shared = cat.tariff_mapping.limit(0)
     assert "service" not in copied_by(validate.suspect_keys(cat.tariff_lines, cat.tariff_mapping, cat.tariff_files, shared))
+
+
+def test_packs_that_files_reach_are_not_copied_to_executors(cat):
+    files = cat.tariff_files.select("file_id", "effective_at")
+    requests = apply.read_requests(cat, files)
+    affected = apply.judge(cat, requests, files).affected
+    for rows in (requests.reach, affected):
+        assert not copied_by(cat.pack_versions.select("pack_id").join(rows, "pack_id"))
