@@ -29,6 +29,10 @@ CODE_KINDS = (
 LINK_KINDS = CODE_KINDS[:3]
 
 
+#: Keys that are no more than this are sent to every executor; they take a few MB each time.
+FEW_KEYS = 100_000
+
+
 class AmbiguousCode(RuntimeError):
     """A code that several catalogue ids carry was needed for a lookup."""
 
@@ -131,6 +135,23 @@ def reached_packs(cat, files: DataFrame) -> DataFrame:
             .select("file_id", "pack_id").distinct())
 
 
+def only(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """The ``rows`` whose columns ``on`` occur in ``keys``, which should be saved as it is counted first.
+
+    Few keys go to every executor, so that the rows, however many, stay where they are read.
+    """
+    keys = keys.select(*on)
+    return rows.join(F.broadcast(keys) if keys.count() <= FEW_KEYS else keys.hint("merge"), on, "left_semi")
+
+
+def pack_codes(cat, packs: DataFrame) -> DataFrame:
+    """Distinct (package_code, service_code, usage_code) of mapping rows that lead to ``packs`` (pack_id)."""
+    codes = versions.current_plan_links(cat.plan_links, cat.map_versions).join(packs, "pack_id", "left_semi")
+    for kind, code_col, id_col in LINK_KINDS:
+        codes = codes.join(codes_of(cat.catalogue_codes, kind, code_col, id_col), id_col)
+    return codes.select(*[code_col for _, code_col, _ in LINK_KINDS]).distinct()
+
+
 def source_packs(cat) -> DataFrame:
     """Distinct (service, destination, pack_id): the packs a source key reaches; several ids match each."""
     keyed = cat.tariff_mapping.select(*schemas.SOURCE_KEY, "package_code", "service_code", "usage_code").distinct()

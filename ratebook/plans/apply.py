@@ -129,18 +129,32 @@ def read_requests(cat: Catalogue, files: DataFrame) -> Requests:
 
 
 def only_packs(cat: Catalogue, packs: DataFrame) -> Catalogue:
-    """``cat`` with the zones, entries, elements and price cells of ``packs`` (pack_id) alone.
+    """``cat`` with the mapping, zones, entries, elements and price cells of ``packs`` (pack_id) alone.
 
     Every step of applying files looks at these tables again. They are read whole once, here.
     """
-    packs = packs.select("pack_id").distinct()
-    zones = saved(cat.pack_zones.join(packs, "pack_id", "left_semi"), "zones")
-    entries = saved(cat.rate_entries.join(packs, "pack_id", "left_semi"), "entries")
-    elements = saved(cat.rate_elements.join(entries.select("entry_id"), "entry_id", "left_semi"), "elements")
-    params = saved(cat.rate_params.join(elements.select("element_id"), "element_id", "left_semi"), "params")
-    part = {"pack_zones": zones, "rate_entries": entries, "rate_elements": elements, "rate_params": params}
+    packs = saved(packs.select("pack_id").distinct(), "packs")
+    codes = saved(resolve.pack_codes(cat, packs), "codes")
+    mapping = saved(resolve.only(cat.tariff_mapping, codes, codes.columns), "mapping")
+    zones = saved(resolve.only(cat.pack_zones, packs, ["pack_id"]), "zones")
+    entries = saved(resolve.only(cat.rate_entries, packs, ["pack_id"]), "entries")
+    elements = saved(resolve.only(cat.rate_elements, entries, ["entry_id"]), "elements")
+    params = saved(resolve.only(cat.rate_params, elements, ["element_id"]), "params")
+    part = {"tariff_mapping": mapping, "pack_zones": zones, "rate_entries": entries, "rate_elements": elements, "rate_params": params}
     return cat.replace(**{name: rows.select(*getattr(cat, name).columns).hint("merge") if name in NEVER_COPIED else rows
-                          for name, rows in part.items()}).sharing(cat, *LASTING, "latest_version")
+                          for name, rows in part.items()}).sharing(cat, "staged_services", "latest_version")
+
+
+def only_files(cat: Catalogue, files: DataFrame) -> Catalogue:
+    """``cat`` with the lines of ``files`` and the mapping of their source keys alone.
+
+    Which services any file stages is worked out before, as it decides which prices are reset.
+    """
+    cat.derived("staged_services", lambda: resolve.staged_services(cat.tariff_lines))
+    lines = saved(resolve.file_lines(cat.tariff_lines, files), "lines")
+    keys = saved(lines.select(*schemas.SOURCE_KEY).distinct(), "source-keys")
+    mapping = saved(resolve.only(cat.tariff_mapping, keys, list(schemas.SOURCE_KEY)), "mapping")
+    return cat.replace(tariff_lines=lines, tariff_mapping=mapping).sharing(cat, "staged_services", "latest_version")
 
 
 def judge(cat: Catalogue, requests: Requests, files: DataFrame) -> Judgement:
@@ -221,12 +235,15 @@ def apply_files(cat: Catalogue, files: DataFrame, user: str = DEFAULT_USER, now:
     """
     now = now or dt.datetime.now().replace(microsecond=0)
     files = saved(files.select("file_id", "effective_at"), "files")
-    ambiguous = resolve.ambiguous_keys(cat, files).first()
+    asked = only_files(cat, files)
+    ambiguous = resolve.ambiguous_keys(asked, files).first()
     if ambiguous:
         raise resolve.AmbiguousCode(f"file {ambiguous.file_id}: several catalogue ids carry a code of "
                                     f"{ambiguous.service!r}, {ambiguous.destination!r}")
-    requests, highest = read_requests(cat, files), publishing.highest_ids(cat)
-    cat = only_packs(cat, requests.reach)
+    highest = publishing.highest_ids(cat)
+    cat = only_packs(cat.replace(tariff_lines=asked.tariff_lines).sharing(asked, "staged_services", "latest_version"),
+                     resolve.source_packs(asked))
+    requests = read_requests(cat, files)
     judgement = judge(cat, requests, files)
     affected = judgement.affected
     add = affected.filter(F.col("action") == "ADD")
